@@ -1,0 +1,22 @@
+"""Join helpers shared by the operators."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookup tables at or below this many rows are broadcast; above it the planner
+# chooses (sort-merge join, or a runtime broadcast when AQE sees a small side).
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def bounded_broadcast(small: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``small`` for broadcast only after checking that it is small.
+
+    The check counts at most ``row_limit + 1`` rows, so it stays cheap even when
+    the table turns out to be large; a large table is returned unchanged and
+    joined by shuffle.
+    """
+    n = small.limit(row_limit + 1).count()
+    return F.broadcast(small) if n <= row_limit else small
+
