@@ -23,6 +23,7 @@ class FieldMapping:
     target: str
     source: str | None
     target_type: str = "string"
+    position: int = 0
 
 
 def _q(name: str) -> Column:
@@ -44,7 +45,7 @@ def field_mappings(field_map: DataFrame, max_rows: int = 10_000) -> list[FieldMa
     )
     if len(rows) > max_rows:
         raise ValueError(f"field map has more than {max_rows} rows")
-    return [FieldMapping(r[0], r[2], r[3] or "string") for r in rows]
+    return [FieldMapping(r[0], r[2], r[3] or "string", r[1]) for r in rows]
 
 
 def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
@@ -81,13 +82,16 @@ def cast_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[_q(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def conform_to_schema(df: DataFrame, mappings: Sequence[FieldMapping]) -> DataFrame:
+def conform_to_schema(
+    df: DataFrame, mappings: Sequence[FieldMapping], keep: Sequence[str] = ()
+) -> DataFrame:
     """Project ``df`` onto the target columns of ``mappings``, in their order.
 
     Each target takes its source column unchanged (cast when the target type
     is not a string); a mapping with no source gives a typed NULL. A source
     column missing from ``df`` is an error, so a drifted field map cannot
-    silently produce an all-NULL column.
+    silently produce an all-NULL column. Columns named in ``keep`` follow the
+    target columns unchanged (for reports that need to trace rows back).
     """
     have = set(df.columns)
     missing = [m.source for m in mappings if m.source is not None and m.source not in have]
@@ -102,6 +106,7 @@ def conform_to_schema(df: DataFrame, mappings: Sequence[FieldMapping]) -> DataFr
             out.append(_q(m.source).alias(m.target))
         else:
             out.append(_q(m.source).try_cast(dtype).alias(m.target))
+    out.extend(_q(k).alias(f"__keep_{k}") for k in keep)
     return df.select(*out)
 
 

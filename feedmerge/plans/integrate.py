@@ -193,6 +193,18 @@ def run_integration(
     return IntegrationJob(spark, new_work_dir(spark, job), spec).run(inputs)
 
 
+def conformed_rows(inputs: FeedInputs, keep: tuple[str, ...] = (), spec: FeedSpec = CAR_LISTINGS) -> DataFrame:
+    """Phases one to four as inside the whole job (with the stage cleaning),
+    without writing stages. Columns of ``keep`` (for example supplier and
+    listing_id) are carried along after the target columns, for reports."""
+    listings = clean_strings(feed_to_listings(inputs.feed, spec))
+    extracted = extract_consumption(normalize_listings(listings, inputs.codes, spec), spec)
+    conformed = clean_strings(
+        conform_to_schema(extracted, field_mappings(inputs.field_map), keep)
+    )
+    return conformed.withColumnsRenamed({f"__keep_{k}": k for k in keep})
+
+
 # ------------------------------------------------- queries over table folders
 
 
@@ -322,7 +334,8 @@ def _extract_sql(normalized: str) -> str:
     )
 
 
-def _conform_sql(extracted: str) -> str:
+def _conform_sql(extracted: str, keep: tuple[str, ...] = ()) -> str:
+    extra = "".join(f", {k}" for k in keep)
     return (
         "SELECT BodyTypeText AS carType, color, ConditionTypeText AS condition, "
         "NULL::VARCHAR AS currency, TransmissionTypeText AS drive, City AS city, "
@@ -330,7 +343,7 @@ def _conform_sql(extracted: str) -> str:
         "Km AS mileage, NULL::VARCHAR AS mileage_unit, model_text AS model, "
         "type_name AS model_variant, NULL::VARCHAR AS price_on_request, NULL::VARCHAR AS type, "
         "NULL::VARCHAR AS zip, FirstRegMonth AS manufacture_month, "
-        f"\"extracted-unit-ConsumptionTotalText\" AS fuel_consumption_unit FROM {extracted}"
+        f"\"extracted-unit-ConsumptionTotalText\" AS fuel_consumption_unit{extra} FROM {extracted}"
     )
 
 
@@ -402,3 +415,14 @@ STAGE_COUNTS_SQL = (
     "UNION ALL SELECT 'master', (SELECT count(*) FROM master_listings), 18 "
     "UNION ALL SELECT 'merged', (SELECT count(*) FROM m), 19"
 )
+
+
+def conformed_clean_ctes(keep: tuple[str, ...] = ()) -> str:
+    """CTEs up to the cleaned conformed rows (``src``) and cleaned master
+    (``tgt``); ``src`` carries the ``keep`` listing columns after the target."""
+    return (
+        f"l0 AS ({FEED_TO_LISTINGS_SQL}), l AS ({_clean_all('l0', _LISTING_COLS)}), "
+        f"n AS ({_normalize_sql('l')}), e AS ({_extract_sql('n')}), "
+        f"c0 AS ({_conform_sql('e', keep)}), "
+        f"src AS ({_clean_all('c0', _TARGET.split(', ') + list(keep))}), tgt AS ({_MASTER_CLEAN_SQL})"
+    )
