@@ -22,10 +22,12 @@ from feedmerge.plans.integrate import (
     feed_to_listings,
     normalize_listings,
     prepare_master,
+    FEED_TO_LISTINGS_SQL,
     _merge_sql,
+    _normalize_sql,
 )
 from feedmerge.plans.master_checks import cleaned_master, missing_key_parts
-from feedmerge.functions.text import last_token
+from feedmerge.functions.text import last_token, normalize_unit
 from feedmerge.sources.tables import read_color_codes, read_feed
 from feedmerge.spec import CAR_LISTINGS, FeedSpec
 
@@ -170,9 +172,10 @@ def merged_master_by_make_city(inputs: FeedInputs, spec: FeedSpec = SPEC) -> Dat
 def consumption_units(feed: DataFrame, codes: DataFrame, spec: FeedSpec = SPEC) -> DataFrame:
     """Raw consumption units and the label phase three gives each."""
     extracted = extract_consumption(normalize_listings(feed_to_listings(feed, spec), codes, spec), spec)
-    return extracted.groupBy(last_token(spec.quantity_column).alias("raw_unit")).agg(
-        F.first(F.col(f"`{spec.extracted_unit_column()}`")).alias("unit_label"),
-        F.count(F.lit(1)).alias("n_listings"),
+    return (
+        extracted.groupBy(last_token(spec.quantity_column).alias("raw_unit"))
+        .agg(F.count(F.lit(1)).alias("n_listings"))
+        .select("raw_unit", normalize_unit("raw_unit", spec.unit_rules).alias("unit_label"), "n_listings")
     )
 
 
@@ -347,3 +350,11 @@ FROM src
 WHERE city IS NOT NULL AND city NOT IN (SELECT city FROM master_listings WHERE city IS NOT NULL)
 GROUP BY city
 """
+
+CONSUMPTION_UNITS_SQL = f"""
+WITH l AS ({FEED_TO_LISTINGS_SQL}), n AS ({_normalize_sql('l')})
+SELECT split_part(ConsumptionTotalText, ' ', -1) AS raw_unit,
+  replace(replace(split_part(ConsumptionTotalText, ' ', -1), '/100', '_'), 'km', 'km_consumption') AS unit_label,
+  count(*) AS n_listings
+FROM n GROUP BY 1
+"""
