@@ -3,11 +3,13 @@
 Intermediate tables, stage outputs and streaming checkpoints go under the
 folder the cluster names in ``spark.checkpoint.dir``. It must be on shared
 storage (HDFS, object store, NFS) so that any executor, and a restarted job,
-sees the same files. The library never picks a machine-local folder itself.
+sees the same files. Only a local-mode session, which runs on one machine, falls
+back to a local folder when the setting is missing.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,12 +18,20 @@ from pyspark.sql import SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session has none, because a job that cuts lineage or
-    writes stage tables needs storage that outlives a lost executor.
+    A local-mode session without one gets a fresh local folder. On a cluster
+    the job raises instead, because a job that cuts lineage or writes stage
+    tables needs storage that every executor sees and that outlives a lost
+    executor.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A local-mode session runs on one machine, so a local folder is
+        # shared by all of its tasks; clusters must name shared storage.
+        root = tempfile.mkdtemp(prefix="feedmerge-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
