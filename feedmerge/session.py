@@ -86,3 +86,25 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
+
+
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the files under ``paths`` (names, sizes, modification times).
+
+    Used to key a restartable run: the same inputs give the same work folder,
+    so a restarted job finds its completed stages, while changed inputs start
+    a fresh run instead of reusing stale ones.
+    """
+    import hashlib
+
+    digest = hashlib.sha1()
+    for path in paths:
+        fs, hpath = _fs(spark, path)
+        it = fs.listFiles(hpath, True)
+        entries = []
+        while it.hasNext():
+            st = it.next()
+            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+        for e in sorted(entries):
+            digest.update(e.encode("utf-8"))
+    return digest.hexdigest()[:20]
