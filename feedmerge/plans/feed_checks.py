@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedmerge.functions.text import (
@@ -239,6 +239,20 @@ def _blank(c: str):
     return F.col(c).isNull() | (strip_whitespace(c) == "")
 
 
+def judge_reason(repeated: Column) -> Column:
+    """The quarantine reason of a row (NULL when clean); ``repeated`` marks a
+    copy of a line that was already judged."""
+    return (
+        F.when(repeated, F.lit("repeated_line"))
+        .when(_blank("listing_id"), F.lit("missing_id"))
+        .when(_blank("attribute_name"), F.lit("missing_attribute_name"))
+        .when(
+            F.col("make_text").isNull() & F.col("model_text").isNull(),
+            F.lit("missing_listing_fields"),
+        )
+    )
+
+
 def judge_feed_rows(feed: DataFrame) -> DataFrame:
     """Every feed row with a ``reason`` (NULL for a clean row).
 
@@ -249,18 +263,9 @@ def judge_feed_rows(feed: DataFrame) -> DataFrame:
     copy_no = F.row_number().over(
         Window.partitionBy("file_name", "line_no").orderBy("received_at", "sent_at")
     )
-    reason = (
-        F.when(F.col("__copy") > 1, F.lit("repeated_line"))
-        .when(_blank("listing_id"), F.lit("missing_id"))
-        .when(_blank("attribute_name"), F.lit("missing_attribute_name"))
-        .when(
-            F.col("make_text").isNull() & F.col("model_text").isNull(),
-            F.lit("missing_listing_fields"),
-        )
-    )
     return (
         feed.withColumn("__copy", copy_no)
-        .withColumn("reason", reason)
+        .withColumn("reason", judge_reason(F.col("__copy") > 1))
         .select(*FEED_COLUMNS, "reason")
     )
 

@@ -121,13 +121,17 @@ def _row_order(spec: FeedSpec) -> Column:
     return F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(spec.order_columns)])
 
 
-def state_delta(rows: DataFrame, spec: FeedSpec = SPEC) -> DataFrame:
+def state_delta(rows: DataFrame, new_pairs: DataFrame | None = None, spec: FeedSpec = SPEC) -> DataFrame:
     """Mergeable state of a set of feed rows: per listing, the latest
     ``(order, value)`` of each attribute and of the descriptive fields, the
-    latest ``sent_at`` and the number of distinct files."""
+    latest ``sent_at`` and the number of files not seen before.
+
+    ``new_pairs`` holds the (supplier, listing_id, file_name) pairs that are new
+    to the table; without it every file of ``rows`` counts as new.
+    """
     order = _row_order(spec)
     name, value = F.col(spec.name_column), F.col(spec.value_column)
-    return (
+    delta = (
         rows.where(F.col("listing_id").isNotNull())
         .groupBy(*ID)
         .agg(
@@ -142,6 +146,15 @@ def state_delta(rows: DataFrame, spec: FeedSpec = SPEC) -> DataFrame:
             F.count_distinct("file_name").alias("n_files"),
         )
     )
+    if new_pairs is None:
+        return delta
+    counts = new_pairs.groupBy(*ID).agg(F.count(F.lit(1)).alias("__new_files"))
+    return (
+        delta.drop("n_files")
+        .join(counts, ID, "left")
+        .withColumn("n_files", F.coalesce(F.col("__new_files"), F.lit(0)).cast("bigint"))
+        .drop("__new_files")
+    )
 
 
 def combine_states(old: DataFrame, delta: DataFrame, spec: FeedSpec = SPEC) -> DataFrame:
@@ -177,8 +190,9 @@ class ListingsTable:
     """A listings table maintained by upserts of feed files, with an applied-files log.
 
     Layout under ``root``: ``versions/v<N>/state`` (the whole table after the
-    N-th commit) and ``versions/v<N>/files`` (every file applied up to that
-    commit). A commit is written to a private folder and renamed into place,
+    N-th commit), ``versions/v<N>/files`` (every file applied up to that
+    commit) and ``versions/v<N>/pairs`` (every (supplier, listing_id, file)
+    seen, for exact file counts). A commit is written to a private folder and renamed into place,
     so a version is complete or absent. Restarting continues after the last
     complete version, and a file already applied is never applied again.
     """
@@ -217,29 +231,49 @@ class ListingsTable:
             raise ValueError("the listings table has no committed version yet")
         return state_view(state, self.spec)
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> bool:
-        """Apply the feed rows of files not applied yet as one commit.
-
-        ``version`` makes the commit idempotent for callers that number their
-        batches (a stream's batch id): a version that exists is skipped.
-        Returns whether a new version was committed.
+    def pairs(self) -> DataFrame | None:
+        v = self.latest_version()
+        if v == 0:
+            return None
+        return self.spark.read.parquet(f"{self.root}/versions/v{v}/pairs")
+
+    def upsert(
+        self, rows: DataFrame, version: int | None = None, skip_applied_files: bool = True
+    ) -> bool:
+        """Apply feed rows as one commit.
+
+        With ``skip_applied_files`` rows of files applied by earlier commits are
+        ignored, so re-delivering a whole file is a no-op. ``version`` makes the
+        commit idempotent for callers that number their batches (a stream's
+        batch id): a version that exists is skipped. File counts stay exact
+        when one file's rows arrive over several commits, through the log of
+        (supplier, listing_id, file_name) pairs. Returns whether a new version
+        was committed.
         """
         current = self.latest_version()
         if version is not None and version <= current:
             return False
         applied = self.applied_files()
-        if applied is not None:
+        if skip_applied_files and applied is not None:
             rows = rows.join(applied, "file_name", "left_anti")
         files = rows.select("file_name").distinct()
         if applied is not None:
             files = applied.unionByName(files).distinct()
-        delta = state_delta(rows, self.spec)
+        batch_pairs = rows.where(F.col("listing_id").isNotNull()).select(*ID, "file_name").distinct()
+        old_pairs = self.pairs()
+        new_pairs = batch_pairs
+        all_pairs = batch_pairs
+        if old_pairs is not None:
+            new_pairs = batch_pairs.join(old_pairs, ID + ["file_name"], "left_anti")
+            all_pairs = old_pairs.unionByName(new_pairs)
+        delta = state_delta(rows, new_pairs, self.spec)
         old = self.state()
         new_state = delta if old is None else combine_states(old, delta, self.spec)
         target = current + 1 if version is None else version
         attempt = f"{self.root}/versions/_attempts/v{target}-{uuid.uuid4().hex}"
         new_state.write.parquet(f"{attempt}/state")
         files.write.parquet(f"{attempt}/files")
+        all_pairs.write.parquet(f"{attempt}/pairs")
         rename_path(self.spark, attempt, f"{self.root}/versions/v{target}")
         return True
 
