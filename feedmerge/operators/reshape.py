@@ -18,14 +18,24 @@ from pyspark.sql import functions as F
 def earliest_value(
     value: Column, when: Column, order_by: Sequence[str] | None
 ) -> Column:
-    """Aggregate: the value of the earliest row (by ``order_by``) where ``when`` holds
-    and the value is not NULL; with no order, the least such value."""
+    """Aggregate: the value of the earliest row (by ``order_by``, NULLs last)
+    where ``when`` holds and the value is not NULL; with no order, the least
+    such value."""
     keep = when & value.isNotNull()
     if order_by:
-        return F.min_by(value, F.when(keep, F.struct(*[F.col(c) for c in order_by])))
+        return F.min_by(value, F.when(keep, nulls_last_key(order_by)))
     return F.min(F.when(keep, value))
 
 
+def nulls_last_key(order_by: Sequence[str]) -> Column:
+    """An ascending sort key over ``order_by`` that puts NULLs after every value
+    (a row with an unknown time is never the earliest)."""
+    parts = []
+    for i, c in enumerate(order_by):
+        parts += [F.col(c).isNull().alias(f"n{i}"), F.col(c).alias(f"v{i}")]
+    return F.struct(*parts)
+
+
 def latest_value(value: Column, when: Column, order_by: Sequence[str]) -> Column:
     """Aggregate: the value of the latest row where ``when`` holds and the value is not NULL."""
     keep = when & value.isNotNull()
@@ -48,6 +58,7 @@ def pivot_attributes(
     value: str,
     attributes: Sequence[str],
     order_by: Sequence[str] | None = None,
+    check_names: bool = True,
 ) -> DataFrame:
     """One row per distinct ``keys`` tuple (NULL forms its own group) and one
     column per declared attribute.
@@ -56,7 +67,8 @@ def pivot_attributes(
     exactly. Each column holds the value of the earliest such row with a
     non-NULL value, or NULL. Entities with no declared attribute still appear.
     """
-    _check_unique_names(list(keys) + list(attributes))
+    if check_names:
+        _check_unique_names(list(keys) + list(attributes))
     name_col = F.col(name)
     value_col = F.col(value)
     aggs = [
@@ -83,7 +95,10 @@ def pivot_discovered(
 
     Column names must be known to build the plan, so the distinct names are
     fetched first; their number is bounded by ``max_attributes`` and the job
-    fails above it instead of building an unbounded plan.
+    fails above it instead of building an unbounded plan. Names are kept
+    exactly, so ' City' and 'City' are two columns; names that differ only in
+    case also become separate columns, which Spark can only tell apart by
+    position unless ``spark.sql.caseSensitive`` is on.
     """
     names = [
         r[0]
@@ -97,20 +112,7 @@ def pivot_discovered(
     clashes = {k.lower() for k in keys} & {n.lower() for n in names}
     if clashes:
         raise ValueError(f"attribute names clash with entity columns: {sorted(clashes)}")
-    return pivot_attributes(df, keys, name, value, _dedupe_case(names), order_by)
-
-
-def _dedupe_case(names: list[str]) -> list[str]:
-    seen: dict[str, str] = {}
-    for n in names:
-        low = n.lower()
-        if low in seen:
-            raise ValueError(
-                f"attribute names {seen[low]!r} and {n!r} differ only in case; "
-                "Spark column names are case-insensitive"
-            )
-        seen[low] = n
-    return names
+    return pivot_attributes(df, keys, name, value, names, order_by, check_names=False)
 
 
 def _check_unique_names(names: list[str]) -> None:
