@@ -1,10 +1,11 @@
 """Phase one: reshape an attribute-per-row feed into one row per entity.
 
-The pivot is one hash-partitioned aggregation over the entity columns. Each
-attribute column is a conditional ``min_by``: the ordering expression is NULL
-for rows of other attributes and for NULL values, and ``min_by`` skips NULL
-orderings. Partial aggregation runs map-side, so a hot entity (for example many
-rows with a NULL listing id) is combined before the shuffle.
+The pivot is one aggregation over the entity columns. Each attribute column is
+the minimum of ``struct(order key, value)`` over the rows of that attribute
+(other rows give NULL, which ``min`` skips), so the value of the earliest row
+comes out with a single comparison per row and no per-row value of another
+attribute is carried. Partial aggregation runs map-side, so a hot entity (for
+example many rows with a NULL listing id) is combined before the shuffle.
 """
 
 from __future__ import annotations
@@ -23,7 +24,8 @@ def earliest_value(
     such value."""
     keep = when & value.isNotNull()
     if order_by:
-        return F.min_by(value, F.when(keep, nulls_last_key(order_by)))
+        pair = F.struct(nulls_last_key(order_by).alias("o"), value.alias("v"))
+        return F.min(F.when(keep, pair)).getField("v")
     return F.min(F.when(keep, value))
 
 
@@ -39,7 +41,8 @@ def nulls_last_key(order_by: Sequence[str]) -> Column:
 def latest_value(value: Column, when: Column, order_by: Sequence[str]) -> Column:
     """Aggregate: the value of the latest row where ``when`` holds and the value is not NULL."""
     keep = when & value.isNotNull()
-    return F.max_by(value, F.when(keep, F.struct(*[F.col(c) for c in order_by])))
+    pair = F.struct(F.struct(*[F.col(c) for c in order_by]).alias("o"), value.alias("v"))
+    return F.max(F.when(keep, pair)).getField("v")
 
 
 def first_per_group(
