@@ -15,6 +15,7 @@ import datetime as dt
 import uuid
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -191,7 +192,7 @@ class ListingsTable:
 
     Layout under ``root``: ``versions/v<N>/state`` (the whole table after the
     N-th commit), ``versions/v<N>/files`` (every file applied up to that
-    commit) and ``versions/v<N>/pairs`` (every (supplier, listing_id, file)
+    commit, when whole files are upserted) and ``versions/v<N>/pairs`` (every (supplier, listing_id, file)
     seen, for exact file counts). A commit is written to a private folder and renamed into place,
     so a version is complete or absent. Restarting continues after the last
     complete version, and a file already applied is never applied again.
@@ -221,7 +222,7 @@ class ListingsTable:
 
     def applied_files(self) -> DataFrame | None:
         v = self.latest_version()
-        if v == 0:
+        if v == 0 or not is_complete_table(self.spark, f"{self.root}/versions/v{v}/files"):
             return None
         return self.spark.read.parquet(f"{self.root}/versions/v{v}/files")
 
@@ -253,12 +254,15 @@ class ListingsTable:
         current = self.latest_version()
         if version is not None and version <= current:
             return False
-        applied = self.applied_files()
-        if skip_applied_files and applied is not None:
-            rows = rows.join(applied, "file_name", "left_anti")
-        files = rows.select("file_name").distinct()
-        if applied is not None:
-            files = applied.unionByName(files).distinct()
+        files = None
+        if skip_applied_files:
+            applied = self.applied_files()
+            if applied is not None:
+                rows = rows.join(applied, "file_name", "left_anti")
+            files = rows.select("file_name").distinct()
+            if applied is not None:
+                files = applied.unionByName(files).distinct()
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         batch_pairs = rows.where(F.col("listing_id").isNotNull()).select(*ID, "file_name").distinct()
         old_pairs = self.pairs()
         new_pairs = batch_pairs
@@ -272,8 +276,10 @@ class ListingsTable:
         target = current + 1 if version is None else version
         attempt = f"{self.root}/versions/_attempts/v{target}-{uuid.uuid4().hex}"
         new_state.write.parquet(f"{attempt}/state")
-        files.write.parquet(f"{attempt}/files")
+        if files is not None:
+            files.write.parquet(f"{attempt}/files")
         all_pairs.write.parquet(f"{attempt}/pairs")
+        rows.unpersist()
         rename_path(self.spark, attempt, f"{self.root}/versions/v{target}")
         return True
 

@@ -28,6 +28,8 @@ from feedmerge.plans.integrate import (
 )
 from feedmerge.plans.master_checks import cleaned_master, missing_key_parts
 from feedmerge.functions.text import last_token, normalize_unit
+from feedmerge.session import new_work_dir
+from feedmerge.sources.stages import StageStore
 from feedmerge.sources.tables import read_color_codes, read_feed
 from feedmerge.spec import CAR_LISTINGS, FeedSpec
 
@@ -56,14 +58,18 @@ def match_fanout(inputs: FeedInputs, spec: FeedSpec = SPEC) -> DataFrame:
     """Per match key on both sides: rows meeting, pairs, and merged match rows."""
     keys = list(spec.match_keys)
     sentinel = F.coalesce(F.col(spec.fill_column) == spec.sentinel, F.lit(False))
-    src = _keyed(conformed_rows(inputs, spec=spec), keys).groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n_source")
-    )
-    tgt = _keyed(prepare_master(inputs.master, spec), keys).groupBy(*keys).agg(
+    # Both the per-key counts and the merge read the conformed rows: write them
+    # once instead of running the pivot twice.
+    store = StageStore(inputs.feed.sparkSession, new_work_dir(inputs.feed.sparkSession, "match_fanout"))
+    conformed = store.materialize("conformed", conformed_rows(inputs, spec=spec))
+    master = prepare_master(inputs.master, spec)
+    src = _keyed(conformed, keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("n_source"))
+    tgt = _keyed(master, keys).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_target"), F.count_if(sentinel).alias("n_sentinel")
     )
+    merged = merge_into_target(conformed, master, spec.match_keys, spec.fill_column, spec.sentinel)
     matches = (
-        _merged(inputs, spec)
+        merged
         .where(F.col("action") == "match")
         .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("n_match_rows"))

@@ -25,3 +25,10 @@ def test_conformed_rows_run_without_python(spark, tables):
     plan = _plan(conformed_rows(FeedInputs.from_tables(spark, tables)))
     assert "Python" not in plan and "ArrowEval" not in plan
     assert "BroadcastHashJoin" in plan
+
+
+def test_top_lists_limit_each_group_before_the_shuffle(spark, tables):
+    from feedmerge.plans import listing_analytics as L
+
+    for query in [L.run_sample_listings_for_review, L.run_top_models_per_city, L.run_cheapest_listings_per_model]:
+        assert "WindowGroupLimit" in _plan(query(spark, tables))
