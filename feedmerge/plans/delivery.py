@@ -47,9 +47,11 @@ def late_rows_by_supplier(feed: DataFrame, late_after_micros: int = LATE_MICROS)
 
 def supplier_freshness(feed: DataFrame) -> DataFrame:
     """Latest export and arrival per supplier, exact median delay, files received."""
+    # Maxima and distinct files do not change with repeated lines, so only the
+    # median needs the de-duplicated lines.
     lines = feed.dropDuplicates(["file_name", "line_no"])
     delay_s = F.floor(micros_between("sent_at", "received_at") / F.lit(1_000_000)).cast("bigint")
-    base = lines.groupBy("supplier").agg(
+    base = feed.groupBy("supplier").agg(
         F.max("sent_at").alias("last_sent_at"),
         F.max("received_at").alias("last_received_at"),
         F.count_distinct("file_name").alias("n_files"),

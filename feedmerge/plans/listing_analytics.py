@@ -22,6 +22,7 @@ from feedmerge.functions.text import (
 from feedmerge.operators.reshape import pivot_attributes
 from feedmerge.operators.stats import lower_median, top_n_per_group
 from feedmerge.plans.integrate import FEED_TO_LISTINGS_SQL, feed_to_listings
+from feedmerge.session import reuse
 from feedmerge.sources.tables import read_events, read_feed
 from feedmerge.spec import CAR_LISTINGS, FeedSpec
 
@@ -120,8 +121,10 @@ def consumption_by_make(typed: DataFrame) -> DataFrame:
 def price_by_make_year(priced: DataFrame) -> DataFrame:
     """Asking-price count, exact median, minimum and maximum per brand and year."""
     groups = ["make", "first_reg_year"]
-    rows = priced.where(
-        F.col("price").isNotNull() & F.col("make").isNotNull() & F.col("first_reg_year").isNotNull()
+    rows = reuse(
+        priced.where(
+            F.col("price").isNotNull() & F.col("make").isNotNull() & F.col("first_reg_year").isNotNull()
+        ).select(*groups, "price")
     )
     stats = rows.groupBy(*groups).agg(
         F.count(F.lit(1)).alias("n_listings"),
@@ -144,6 +147,7 @@ def price_outliers(priced: DataFrame, min_group: int = 5, threshold: float = 3.0
         & F.col("model_text").isNotNull()
         & F.col("first_reg_year").isNotNull()
     )
+    peers = reuse(peers.select(*ENTITY, "make", "first_reg_year", "price"))
     big = peers.groupBy(*groups).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") >= min_group)
     peers = peers.join(big.select(*groups), groups, "left_semi")
     med = lower_median(peers, groups, "price", "group_median")

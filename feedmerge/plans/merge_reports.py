@@ -28,7 +28,7 @@ from feedmerge.plans.integrate import (
 )
 from feedmerge.plans.master_checks import cleaned_master, missing_key_parts
 from feedmerge.functions.text import last_token, normalize_unit
-from feedmerge.session import new_work_dir
+from feedmerge.session import new_work_dir, reuse
 from feedmerge.sources.stages import StageStore
 from feedmerge.sources.tables import read_color_codes, read_feed
 from feedmerge.spec import CAR_LISTINGS, FeedSpec
@@ -45,8 +45,9 @@ def _keyed(df: DataFrame, keys=KEYS) -> DataFrame:
 
 
 def _merged(inputs: FeedInputs, spec: FeedSpec = SPEC) -> DataFrame:
+    # The merge reads the conformed rows in three branches; compute them once.
     return merge_into_target(
-        conformed_rows(inputs, spec=spec).select(*spec.target_columns),
+        reuse(conformed_rows(inputs, spec=spec).select(*spec.target_columns)),
         prepare_master(inputs.master, spec),
         spec.match_keys,
         spec.fill_column,

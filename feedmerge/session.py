@@ -108,3 +108,15 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
         for e in sorted(entries):
             digest.update(e.encode("utf-8"))
     return digest.hexdigest()[:20]
+
+
+def reuse(df):
+    """Cut the lineage of a DataFrame that a job reads several times.
+
+    The rows are written once to the shared checkpoint folder (a reliable
+    checkpoint, not a local one), so later branches read them instead of
+    recomputing the plan, and a lost executor does not force a recomputation
+    from the source tables.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
