@@ -1,15 +1,21 @@
-"""Connected components of a bipartite graph (nodes linked through shared groups).
-
-Label propagation: every node starts with itself as label; each round a group
-takes the least label of its nodes and every node the least label of its
-groups. The labels stop changing after a number of rounds bounded by the
-component diameter, and each component ends with its least node as label.
-
-Each round is two aggregations and two joins. Aggregations combine map-side, so
-a group shared by very many nodes is reduced before the shuffle, and adaptive
-execution splits a skewed join partition. The label table is checkpointed to
-the shared checkpoint folder after every round, which keeps the plan (and the
-recomputation after a lost executor) the size of one round.
+"""Connected components of nodes linked through shared groups.
+
+Every group is first turned into a star around its least node (one edge per
+member, never one per pair of members). The components of the resulting graph
+are found with the alternating large-star / small-star rounds of Kiveris et
+al., "Connected Components in MapReduce and Beyond" (SoCC 2014):
+
+* large-star: each node links its larger neighbours to the least node of its
+  neighbourhood;
+* small-star: each node links itself and its not-larger neighbours to the least
+  of them.
+
+The number of rounds grows with the logarithm of the component size, not with
+its diameter, so long chains of linked listings converge quickly. Each round is
+one aggregation (least neighbour per node, combined map-side) and one join; a
+node with a huge neighbourhood is a skewed join key that adaptive execution
+splits. The edge table is checkpointed to the shared checkpoint folder every
+round, so the plan and any recomputation stay the size of one round.
 """
 
 from __future__ import annotations
@@ -20,26 +26,47 @@ from pyspark.sql import functions as F
 from feedmerge.session import checkpoint_root
 
 
+def _symmetric(edges: DataFrame) -> DataFrame:
+    """Both directions of every edge, without self loops or repeats."""
+    both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    return both.where(F.col("u") != F.col("v")).distinct()
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    least = edges.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m"))
+    out = edges.join(least, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return _symmetric(out)
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    # Each undirected edge is handled once, by its larger end.
+    lower = edges.where(F.col("v") < F.col("u"))
+    least = lower.groupBy("u").agg(F.min("v").alias("m"))
+    linked = lower.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    centres = least.select("u", F.col("m").alias("v"))
+    return _symmetric(linked.unionByName(centres))
+
+
 def connected_components(
-    edges: DataFrame, node: str, group: str, max_rounds: int = 200
+    edges: DataFrame, node: str, group: str, max_rounds: int = 100
 ) -> DataFrame:
     """(node, label) for every node of ``edges(node, group)``; the label is the
     least node of its component (any orderable type: string, struct, ...)."""
-    spark = edges.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(edges.sparkSession)
     links = edges.select(F.col(node).alias("n"), F.col(group).alias("g")).distinct()
-    links = links.checkpoint(eager=True)
-    labels = links.select("n").distinct().withColumn("label", F.col("n")).checkpoint(eager=True)
+    centre = links.groupBy("g").agg(F.min("n").alias("c"))
+    stars = links.join(centre, "g").select(F.col("n").alias("u"), F.col("c").alias("v"))
+    nodes = links.select(F.col("n").alias("u")).distinct().checkpoint(eager=True)
+    graph = _symmetric(stars).checkpoint(eager=True)
     for _ in range(max_rounds):
-        group_label = links.join(labels, "n").groupBy("g").agg(F.min("label").alias("gl"))
-        proposed = links.join(group_label, "g").groupBy("n").agg(F.min("gl").alias("pl"))
-        updated = (
-            labels.join(proposed, "n", "left")
-            .select("n", F.least("label", "pl").alias("label"), (F.col("pl") < F.col("label")).alias("changed"))
-            .checkpoint(eager=True)
+        after = _small_star(_large_star(graph)).checkpoint(eager=True)
+        changed = (
+            after.exceptAll(graph).limit(1).count() + graph.exceptAll(after).limit(1).count()
         )
-        changed = updated.where(F.col("changed")).limit(1).count()
-        labels = updated.drop("changed")
+        graph = after
         if changed == 0:
-            return labels.select(F.col("n").alias(node), "label")
+            least = graph.groupBy("u").agg(F.min("v").alias("m"))
+            return nodes.join(least, "u", "left").select(
+                F.col("u").alias(node), F.least(F.col("u"), F.col("m")).alias("label")
+            )
     raise RuntimeError(f"connected components did not converge within {max_rounds} rounds")

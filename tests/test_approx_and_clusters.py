@@ -86,3 +86,36 @@ def test_clusters_link_transitively(spark):
     assert got == [("S1", "A", "S1", "A", 3), ("S2", "B", "S1", "A", 3), ("S3", "C", "S1", "A", 3)]
     comps = sorted(tuple(r) for r in clusters.supplier_overlap_components(clusters.duplicate_car_clusters(typed)).collect())
     assert comps == [("S1", "S1", 3), ("S2", "S1", 3), ("S3", "S1", 3)]
+
+
+def test_components_of_long_chains_and_stars_match_union_find(spark):
+    import random
+
+    from feedmerge.operators.graph import connected_components
+
+    rng = random.Random(5)
+    links = []
+    # A chain of 60 groups (diameter 60), a star of 40 nodes and random pairs.
+    links += [(f"c{i:03d}", f"g{i}") for i in range(60)] + [(f"c{i + 1:03d}", f"g{i}") for i in range(60)]
+    links += [(f"s{i:03d}", "hub") for i in range(40)]
+    links += [(f"r{rng.randrange(50):03d}", f"x{rng.randrange(30)}") for _ in range(80)]
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    first = {}
+    for n, g in links:
+        find(n)
+        if g in first:
+            a, b = find(first[g]), find(n)
+            parent[max(a, b)] = min(a, b)
+        else:
+            first[g] = n
+    expected = sorted((n, find(n)) for n in parent)
+    edges = spark.createDataFrame(links, "node string, grp string")
+    got = sorted(tuple(r) for r in connected_components(edges, "node", "grp").collect())
+    assert got == expected
