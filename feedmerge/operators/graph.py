@@ -47,26 +47,33 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _symmetric(linked.unionByName(centres))
 
 
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when every component is a star around its least node: each node
+    either has no smaller neighbour (a centre) or exactly one neighbour, which
+    is smaller (a leaf). One aggregation over the edges, exact."""
+    per_node = edges.groupBy("u").agg(
+        F.count_if(F.col("v") < F.col("u")).alias("smaller"), F.count(F.lit(1)).alias("degree")
+    )
+    bad = per_node.where((F.col("smaller") > 0) & ((F.col("smaller") > 1) | (F.col("degree") > 1)))
+    return bad.limit(1).count() == 0
+
+
 def connected_components(
     edges: DataFrame, node: str, group: str, max_rounds: int = 100
 ) -> DataFrame:
     """(node, label) for every node of ``edges(node, group)``; the label is the
     least node of its component (any orderable type: string, struct, ...)."""
     checkpoint_root(edges.sparkSession)
-    links = edges.select(F.col(node).alias("n"), F.col(group).alias("g")).distinct()
+    links = edges.select(F.col(node).alias("n"), F.col(group).alias("g")).distinct().checkpoint(eager=True)
     centre = links.groupBy("g").agg(F.min("n").alias("c"))
     stars = links.join(centre, "g").select(F.col("n").alias("u"), F.col("c").alias("v"))
-    nodes = links.select(F.col("n").alias("u")).distinct().checkpoint(eager=True)
+    nodes = links.select(F.col("n").alias("u")).distinct()
     graph = _symmetric(stars).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        after = _small_star(_large_star(graph)).checkpoint(eager=True)
-        changed = (
-            after.exceptAll(graph).limit(1).count() + graph.exceptAll(after).limit(1).count()
-        )
-        graph = after
-        if changed == 0:
+    for _ in range(max_rounds + 1):
+        if _is_star_forest(graph):
             least = graph.groupBy("u").agg(F.min("v").alias("m"))
             return nodes.join(least, "u", "left").select(
                 F.col("u").alias(node), F.least(F.col("u"), F.col("m")).alias("label")
             )
+        graph = _small_star(_large_star(graph)).checkpoint(eager=True)
     raise RuntimeError(f"connected components did not converge within {max_rounds} rounds")

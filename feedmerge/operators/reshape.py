@@ -3,7 +3,7 @@
 The pivot is one aggregation over the entity columns. Each attribute column is
 the minimum of ``struct(order key, value)`` over the rows of that attribute
 (other rows give NULL, which ``min`` skips), so the value of the earliest row
-comes out with a single comparison per row and no per-row value of another
+comes out with a single comparison per row and no value of an undeclared
 attribute is carried. Partial aggregation runs map-side, so a hot entity (for
 example many rows with a NULL listing id) is combined before the shuffle.
 """
@@ -69,16 +69,29 @@ def pivot_attributes(
     A row counts for an attribute only when its name equals the attribute
     exactly. Each column holds the value of the earliest such row with a
     non-NULL value, or NULL. Entities with no declared attribute still appear.
+
+    Rows are first reduced to the keys, the attribute name and one
+    ``(order key, value)`` pair, NULL for undeclared attributes, so long values
+    of other attributes are never shuffled or sorted. When the input has fewer
+    partitions than the cluster has cores (a feed in a few large files), the
+    rows are hash-partitioned by ``keys`` first: the aggregation reuses that
+    partitioning, so it still shuffles once but sorts on every core.
     """
     if check_names:
         _check_unique_names(list(keys) + list(attributes))
-    name_col = F.col(name)
-    value_col = F.col(value)
-    aggs = [
-        earliest_value(value_col, name_col == F.lit(a), order_by).alias(a)
-        for a in attributes
-    ]
-    return df.groupBy(*[F.col(k) for k in keys]).agg(*aggs)
+    keep = F.col(name).isin(*attributes) & F.col(value).isNotNull()
+    if order_by:
+        pair = F.struct(nulls_last_key(order_by).alias("o"), F.col(value).alias("v"))
+    else:
+        pair = F.struct(F.col(value).alias("v"))
+    slim = df.select(
+        *[F.col(k) for k in keys], F.when(keep, F.col(name)).alias("__n"), F.when(keep, pair).alias("__p")
+    )
+    spark = df.sparkSession
+    if df.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
+        slim = slim.repartition(*[F.col(k) for k in keys])
+    aggs = [F.min(F.when(F.col("__n") == F.lit(a), F.col("__p"))).getField("v").alias(a) for a in attributes]
+    return slim.groupBy(*[F.col(k) for k in keys]).agg(*aggs)
 
 
 def discover_attributes(df: DataFrame, name: str) -> DataFrame:
