@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedmerge.operators.partitioning import spread_narrow_input
+
 
 def earliest_value(
     value: Column, when: Column, order_by: Sequence[str] | None
@@ -87,9 +89,7 @@ def pivot_attributes(
     slim = df.select(
         *[F.col(k) for k in keys], F.when(keep, F.col(name)).alias("__n"), F.when(keep, pair).alias("__p")
     )
-    spark = df.sparkSession
-    if df.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
-        slim = slim.repartition(*[F.col(k) for k in keys])
+    slim = spread_narrow_input(slim, keys)
     aggs = [F.min(F.when(F.col("__n") == F.lit(a), F.col("__p"))).getField("v").alias(a) for a in attributes]
     return slim.groupBy(*[F.col(k) for k in keys]).agg(*aggs)
 

@@ -21,6 +21,7 @@ from feedmerge.functions.text import (
 )
 from feedmerge.operators.joins import bounded_broadcast
 from feedmerge.operators.normalize import code_table
+from feedmerge.operators.partitioning import spread_narrow_input
 from feedmerge.operators.reshape import earliest_value, pivot_discovered
 from feedmerge.session import new_work_dir
 from feedmerge.sources.stages import StageStore
@@ -57,6 +58,7 @@ def attribute_conflicts(feed: DataFrame, spec: FeedSpec = SPEC) -> DataFrame:
         F.col(spec.name_column).isin(*spec.attributes) & F.col(spec.value_column).isNotNull()
     )
     value = F.col(spec.value_column)
+    rows = spread_narrow_input(rows, list(spec.entity_columns) + [spec.name_column])
     return (
         rows.groupBy(*spec.entity_columns, spec.name_column)
         .agg(

@@ -19,6 +19,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmerge.operators.partitioning import spread_narrow_input
 from feedmerge.operators.reshape import latest_value
 from feedmerge.operators.stats import utc_date
 from feedmerge.session import is_complete_table, list_names, new_work_dir, rename_path
@@ -47,8 +48,11 @@ def listing_state(feed: DataFrame, spec: FeedSpec = SPEC) -> DataFrame:
     order = list(spec.order_columns)
     name, value = F.col(spec.name_column), F.col(spec.value_column)
     latest_row = F.struct(*[F.col(c) for c in order])
+    rows = feed.where(F.col("listing_id").isNotNull()).select(
+        *ID, "make_text", "model_text", spec.name_column, spec.value_column, *order
+    )
     return (
-        feed.where(F.col("listing_id").isNotNull())
+        spread_narrow_input(rows, ID)
         .groupBy(*ID)
         .agg(
             F.max_by(F.col("make_text"), latest_row).alias("make_text"),
@@ -133,7 +137,7 @@ def state_delta(rows: DataFrame, new_pairs: DataFrame | None = None, spec: FeedS
     order = _row_order(spec)
     name, value = F.col(spec.name_column), F.col(spec.value_column)
     delta = (
-        rows.where(F.col("listing_id").isNotNull())
+        spread_narrow_input(rows.where(F.col("listing_id").isNotNull()), ID)
         .groupBy(*ID)
         .agg(
             F.max(F.struct(order.alias("o"), F.struct("make_text", "model_text").alias("v"))).alias("__desc"),
