@@ -42,9 +42,16 @@ def write_delimited(
     sep: str = ",",
     null_marker: str = NULL_MARKER,
     mode: str = "errorifexists",
+    num_files: int | None = None,
 ) -> None:
-    """Write ``df`` as a folder of UTF-8 delimited files with a header."""
+    """Write ``df`` as a folder of UTF-8 delimited files with a header.
+
+    Every task writes its own file; ``num_files`` asks for that many files
+    instead (a shuffle, so only for small outputs meant to be read by people).
+    """
     opts = _common(sep, null_marker) | {"quoteAll": "true", "emptyValue": '""', "lineSep": "\n"}
+    if num_files is not None:
+        df = df.repartition(num_files)
     df.write.mode(mode).options(**opts).csv(path)
 
 
