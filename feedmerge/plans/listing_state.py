@@ -25,6 +25,7 @@ from feedmerge.operators.stats import utc_date
 from feedmerge.session import is_complete_table, list_names, new_work_dir, rename_path
 from feedmerge.sources.tables import read_feed
 from feedmerge.spec import CAR_LISTINGS, FeedSpec
+from feedmerge.streaming.tables import BatchPartitionedTable
 
 SPEC = CAR_LISTINGS
 ID = ["supplier", "listing_id"]
@@ -192,20 +193,29 @@ def state_view(state: DataFrame, spec: FeedSpec = SPEC) -> DataFrame:
 
 
 class ListingsTable:
-    """A listings table maintained by upserts of feed files, with an applied-files log.
-
-    Layout under ``root``: ``versions/v<N>/state`` (the whole table after the
-    N-th commit), ``versions/v<N>/files`` (every file applied up to that
-    commit, when whole files are upserted) and ``versions/v<N>/pairs`` (every (supplier, listing_id, file)
-    seen, for exact file counts). A commit is written to a private folder and renamed into place,
-    so a version is complete or absent. Restarting continues after the last
-    complete version, and a file already applied is never applied again.
+    """A listings table kept up to date by upserts, with the logs that make
+    upserts exactly-once.
+
+    Layout under ``root``:
+
+    * ``versions/v<N>/state`` - the whole table after the N-th commit;
+    * ``versions/v<N>/files`` - every file applied up to that commit, when whole
+      files are upserted (a file is applied once, so per-commit file counts add
+      up exactly);
+    * ``pairs/batch=<N>`` - the (supplier, listing_id, file_name) pairs first
+      seen by commit N, when rows of one file may arrive over several commits
+      (a stream); each commit appends only its new pairs.
+
+    A version is written to a private folder and renamed into place, so it is
+    complete or absent. Restarting continues after the last complete version;
+    a re-run commit finds its pair partition already written and reuses it.
     """
 
     def __init__(self, spark: SparkSession, root: str, spec: FeedSpec = SPEC):
         self.spark = spark
         self.root = root.rstrip("/")
         self.spec = spec
+        self.pair_log = BatchPartitionedTable(spark, f"{self.root}/pairs")
 
     def _versions(self) -> list[int]:
         out = []
@@ -236,29 +246,25 @@ class ListingsTable:
             raise ValueError("the listings table has no committed version yet")
         return state_view(state, self.spec)
 
-    def pairs(self) -> DataFrame | None:
-        v = self.latest_version()
-        if v == 0:
-            return None
-        return self.spark.read.parquet(f"{self.root}/versions/v{v}/pairs")
-
     def upsert(
         self, rows: DataFrame, version: int | None = None, skip_applied_files: bool = True
     ) -> bool:
         """Apply feed rows as one commit.
 
-        With ``skip_applied_files`` rows of files applied by earlier commits are
-        ignored, so re-delivering a whole file is a no-op. ``version`` makes the
-        commit idempotent for callers that number their batches (a stream's
-        batch id): a version that exists is skipped. File counts stay exact
-        when one file's rows arrive over several commits, through the log of
-        (supplier, listing_id, file_name) pairs. Returns whether a new version
-        was committed.
+        With ``skip_applied_files`` the commit applies whole files: rows of files
+        applied by earlier commits are ignored, so re-delivering a file is a
+        no-op. Without it (stream batches, where one file's rows can span
+        batches) file counts are kept exact through the pair log. ``version``
+        makes the commit idempotent for callers that number their batches: a
+        version that exists is skipped. Returns whether a version was committed.
         """
         current = self.latest_version()
         if version is not None and version <= current:
             return False
+        target = current + 1 if version is None else version
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         files = None
+        new_pairs = None
         if skip_applied_files:
             applied = self.applied_files()
             if applied is not None:
@@ -266,23 +272,20 @@ class ListingsTable:
             files = rows.select("file_name").distinct()
             if applied is not None:
                 files = applied.unionByName(files).distinct()
-        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-        batch_pairs = rows.where(F.col("listing_id").isNotNull()).select(*ID, "file_name").distinct()
-        old_pairs = self.pairs()
-        new_pairs = batch_pairs
-        all_pairs = batch_pairs
-        if old_pairs is not None:
-            new_pairs = batch_pairs.join(old_pairs, ID + ["file_name"], "left_anti")
-            all_pairs = old_pairs.unionByName(new_pairs)
+        else:
+            batch_pairs = rows.where(F.col("listing_id").isNotNull()).select(*ID, "file_name").distinct()
+            earlier = self.pair_log.read(before_batch=target)
+            if earlier is not None:
+                batch_pairs = batch_pairs.join(earlier.select(*ID, "file_name"), ID + ["file_name"], "left_anti")
+            self.pair_log.write(target, batch_pairs)
+            new_pairs = self.pair_log.read().where(F.col("batch") == target).drop("batch")
         delta = state_delta(rows, new_pairs, self.spec)
         old = self.state()
         new_state = delta if old is None else combine_states(old, delta, self.spec)
-        target = current + 1 if version is None else version
         attempt = f"{self.root}/versions/_attempts/v{target}-{uuid.uuid4().hex}"
         new_state.write.parquet(f"{attempt}/state")
         if files is not None:
             files.write.parquet(f"{attempt}/files")
-        all_pairs.write.parquet(f"{attempt}/pairs")
         rows.unpersist()
         rename_path(self.spark, attempt, f"{self.root}/versions/v{target}")
         return True
