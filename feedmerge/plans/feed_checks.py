@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmerge.functions.text import (
@@ -21,7 +21,7 @@ from feedmerge.functions.text import (
 )
 from feedmerge.operators.joins import bounded_broadcast
 from feedmerge.operators.normalize import code_table
-from feedmerge.operators.partitioning import spread_narrow_input
+from feedmerge.operators.partitioning import repeat_rows, spread_narrow_input
 from feedmerge.operators.reshape import earliest_value, pivot_discovered
 from feedmerge.session import new_work_dir
 from feedmerge.sources.stages import StageStore
@@ -255,21 +255,33 @@ def judge_reason(repeated: Column) -> Column:
     )
 
 
-def judge_feed_rows(feed: DataFrame) -> DataFrame:
+def judge_feed_rows(feed: DataFrame, seen: DataFrame | None = None) -> DataFrame:
     """Every feed row with a ``reason`` (NULL for a clean row).
 
-    The first copy of a (file_name, line_no) is judged by the rules, every
-    further copy is a 'repeated_line'. Copies are numbered by a window over
-    (file_name, line_no), whose partitions are a handful of rows each.
+    The first copy of a (file_name, line_no) is judged by the rules and every
+    further copy is a 'repeated_line'; with ``seen`` (file_name, line_no pairs
+    judged earlier, for example by earlier stream batches) all copies of those
+    lines are repeated. Copies are collapsed by an aggregation that combines
+    map-side, so a line delivered very many times never sits whole in one task;
+    the repeated copies are then regenerated in chunks spread over tasks.
     """
-    copy_no = F.row_number().over(
-        Window.partitionBy("file_name", "line_no").orderBy("received_at", "sent_at")
-    )
-    return (
-        feed.withColumn("__copy", copy_no)
-        .withColumn("reason", judge_reason(F.col("__copy") > 1))
-        .select(*FEED_COLUMNS, "reason")
+    line = ["file_name", "line_no"]
+    variants = feed.groupBy(*FEED_COLUMNS).agg(F.count(F.lit(1)).alias("__n"))
+    order = F.struct("received_at", "sent_at", *FEED_COLUMNS)
+    first = variants.groupBy(*line).agg(F.min(order).alias("__first"))
+    rows = variants.join(first, line)
+    is_first = order.eqNullSafe(F.col("__first"))
+    if seen is not None:
+        earlier = seen.select(*line).distinct().withColumn("__seen", F.lit(True))
+        rows = rows.join(earlier, line, "left")
+        is_first = is_first & ~F.coalesce(F.col("__seen"), F.lit(False))
+    rows = rows.withColumn("__is_first", is_first)
+    judged = rows.where("__is_first").select(*FEED_COLUMNS, judge_reason(F.lit(False)).alias("reason"))
+    copies = rows.select(
+        *FEED_COLUMNS, (F.col("__n") - F.when(F.col("__is_first"), 1).otherwise(0)).alias("__copies")
     )
+    repeated = repeat_rows(copies, "__copies", line).withColumn("reason", F.lit("repeated_line"))
+    return judged.unionByName(repeated)
 
 
 def split_quarantine(feed: DataFrame) -> tuple[DataFrame, DataFrame]:

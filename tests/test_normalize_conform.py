@@ -44,3 +44,25 @@ def test_conform_orders_pads_and_rejects_unknown_sources(spark):
     assert tuple(out.collect()[0]) == ("b", None, "a")
     with pytest.raises(ValueError):
         conform_to_schema(df, [FieldMapping("z", "missing")])
+
+
+def test_quarantine_judges_one_copy_and_repeats_the_rest(spark):
+    from collections import Counter
+
+    from feedmerge.operators import partitioning
+    from feedmerge.plans.feed_checks import judge_feed_rows
+    from helpers import feed_rows
+
+    # Made-up deliveries: one line delivered 25 times, a line without id, a clean line.
+    rows = [("S1", "1", "BMW", "Km", "10", "f1", 1, 0, 1)] * 25
+    rows += [("S1", None, "BMW", "Km", "10", "f1", 2, 0, 1), ("S1", "2", "VW", "Km", "5", "f1", 3, 0, 1)]
+    feed = feed_rows(spark, rows)
+    got = Counter((r.line_no, r.reason) for r in judge_feed_rows(feed).collect())
+    assert got == {(1, None): 1, (1, "repeated_line"): 24, (2, "missing_id"): 1, (3, None): 1}
+    seen = spark.createDataFrame([("f1", 3)], "file_name string, line_no long")
+    got_seen = Counter((r.line_no, r.reason) for r in judge_feed_rows(feed, seen).collect())
+    assert got_seen[(3, "repeated_line")] == 1 and (3, None) not in got_seen
+
+    counts = spark.createDataFrame([("a", 25), ("b", 1), ("c", 0)], "k string, n long")
+    expanded = Counter(r.k for r in partitioning.repeat_rows(counts, "n", ["k"], chunk=10).collect())
+    assert expanded == {"a": 25, "b": 1}
