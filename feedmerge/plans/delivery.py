@@ -79,16 +79,30 @@ def new_listings_per_day(feed: DataFrame) -> DataFrame:
 
 
 def delivery_sessions(manifest: DataFrame, gap_micros: int = 6 * HOUR_MICROS) -> DataFrame:
-    """Announced files grouped into sessions split by quiet gaps longer than ``gap_micros``."""
-    w = Window.partitionBy("supplier").orderBy("exported_at", "file_name")
-    gap = micros_between(F.lag("exported_at").over(w), F.col("exported_at"))
-    starts = manifest.withColumn("__new", F.when(gap.isNull() | (gap > gap_micros), 1).otherwise(0))
+    """Announced files grouped into sessions split by quiet gaps longer than ``gap_micros``.
+
+    Files whose export times fall in the same ``gap_micros``-long time bucket are
+    never more than ``gap_micros`` apart, so a session can only break between
+    buckets. Files are first summarised per (supplier, bucket); the ordering
+    per supplier then sees at most one row per bucket, however many files a
+    supplier announces.
+    """
+    micros = F.unix_micros("exported_at")
+    buckets = manifest.groupBy("supplier", F.floor(micros / F.lit(gap_micros)).alias("__bucket")).agg(
+        F.min("exported_at").alias("__first"),
+        F.max("exported_at").alias("__last"),
+        F.count(F.lit(1)).alias("__files"),
+        F.sum("declared_rows").alias("__declared"),
+    )
+    w = Window.partitionBy("supplier").orderBy("__bucket")
+    gap = micros_between(F.lag("__last").over(w), F.col("__first"))
+    starts = buckets.withColumn("__new", F.when(gap.isNull() | (gap > gap_micros), 1).otherwise(0))
     sessions = starts.withColumn("__session", F.sum("__new").over(w))
     return sessions.groupBy("supplier", "__session").agg(
-        F.min("exported_at").alias("session_start"),
-        F.max("exported_at").alias("session_end"),
-        F.count(F.lit(1)).alias("n_files"),
-        F.coalesce(F.sum("declared_rows"), F.lit(0)).cast("bigint").alias("declared_rows"),
+        F.min("__first").alias("session_start"),
+        F.max("__last").alias("session_end"),
+        F.sum("__files").cast("bigint").alias("n_files"),
+        F.coalesce(F.sum("__declared"), F.lit(0)).cast("bigint").alias("declared_rows"),
     ).drop("__session")
 
 
