@@ -16,13 +16,14 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedmerge.operators.joins import BROADCAST_ROW_LIMIT
 from feedmerge.operators.partitioning import spread_narrow_input
 from feedmerge.operators.reshape import latest_value
 from feedmerge.operators.stats import utc_date
-from feedmerge.session import is_complete_table, list_names, new_work_dir, rename_path
+from feedmerge.session import is_complete_table, list_names, new_work_dir, rename_path, reuse
 from feedmerge.sources.tables import read_feed
 from feedmerge.spec import CAR_LISTINGS, FeedSpec
 from feedmerge.streaming.tables import BatchPartitionedTable
@@ -70,31 +71,107 @@ def state_as_of(feed: DataFrame, moment: dt.datetime, spec: FeedSpec = SPEC) ->
     return listing_state(feed.where(F.col("received_at") <= F.lit(moment)), spec)
 
 
-def attribute_history(feed: DataFrame, spec: FeedSpec = SPEC) -> DataFrame:
-    """Runs of equal consecutive values per listing attribute, as validity intervals."""
-    from pyspark.sql import Window
+def _runs_by_day(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """Runs for listing attributes with very many rows.
 
-    rows = feed.where(
-        F.col("listing_id").isNotNull()
-        & F.col(spec.name_column).isin(*spec.attributes)
-        & F.col(spec.value_column).isNotNull()
-    ).dropDuplicates(["file_name", "line_no"])
-    keys = ID + [spec.name_column]
-    w = Window.partitionBy(*keys).orderBy(*spec.order_columns)
-    prev = F.lag(spec.value_column).over(w)
-    starts = rows.withColumn("__prev", prev).where(
-        F.col("__prev").isNull() | (F.col("__prev") != F.col(spec.value_column))
+    The ordering work is split by UTC day of sent_at: runs are found and
+    numbered inside (listing attribute, day) partitions, and per-day summaries
+    (last value, number of run starts, first run start) stitch the days
+    together, so one listing attribute is spread over as many tasks as it has
+    days.
+    """
+    rows = rows.withColumn("day", utc_date("sent_at"))
+    in_day = Window.partitionBy(*keys, "day").orderBy(*order)
+    by_day = Window.partitionBy(*keys).orderBy("day")
+    rows = rows.withColumn("__prev", F.lag("value").over(in_day)).withColumn(
+        "__pos", F.row_number().over(in_day)
+    )
+    last_of_day = rows.groupBy(*keys, "day").agg(
+        F.max(F.struct(*[F.col(c) for c in order], F.col("value"))).getField("value").alias("__last")
+    )
+    carried = last_of_day.select(*keys, "day", F.lag("__last").over(by_day).alias("__carried"))
+    prev = F.when(F.col("__pos") == 1, F.col("__carried")).otherwise(F.col("__prev"))
+    starts = (
+        rows.join(carried, keys + ["day"])
+        .where(prev.isNull() | (prev != F.col("value")))
+        .withColumn("__k", F.row_number().over(in_day))
+        .withColumn("__next", F.lead("sent_at").over(in_day))
+    )
+    per_day = starts.groupBy(*keys, "day").agg(
+        F.count(F.lit(1)).alias("__n"), F.min(F.struct(*[F.col(c) for c in order])).alias("__first")
+    )
+    before = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    per_day = per_day.select(
+        *keys,
+        "day",
+        F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"),
+        F.lead(F.col("__first").getField("sent_at")).over(by_day).alias("__next_day"),
+    )
+    return starts.join(per_day, keys + ["day"]).select(
+        *ID,
+        "attribute_name",
+        (F.col("__offset") + F.col("__k")).cast("int").alias("seq"),
+        "value",
+        F.col("sent_at").alias("valid_from"),
+        F.coalesce(F.col("__next"), F.col("__next_day")).alias("valid_to"),
+    )
+
+
+def _runs_in_groups(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """Runs for ordinary listing attributes: one window per listing attribute."""
+    w = Window.partitionBy(*keys).orderBy(*order)
+    starts = rows.withColumn("__prev", F.lag("value").over(w)).where(
+        F.col("__prev").isNull() | (F.col("__prev") != F.col("value"))
     )
     return starts.select(
         *ID,
-        F.col(spec.name_column).alias("attribute_name"),
+        "attribute_name",
         F.row_number().over(w).cast("int").alias("seq"),
-        F.col(spec.value_column).alias("value"),
+        "value",
         F.col("sent_at").alias("valid_from"),
         F.lead("sent_at").over(w).alias("valid_to"),
     )
 
 
+def attribute_history(
+    feed: DataFrame, spec: FeedSpec = SPEC, hot_group_rows: int = 100_000
+) -> DataFrame:
+    """Runs of equal consecutive values per listing attribute, as validity intervals.
+
+    Rows (one per file line) are ordered by (sent_at, file_name, line_no)
+    within each supplier, listing and attribute; consecutive equal values form
+    a run. Listing attributes with more than ``hot_group_rows`` rows are
+    handled by the day-split path, all others by one window each, so a hot
+    listing never lands whole in one task and ordinary ones pay no extra
+    shuffles.
+    """
+    keys = ID + ["attribute_name"]
+    order = list(spec.order_columns)
+    declared = feed.where(
+        F.col("listing_id").isNotNull()
+        & F.col(spec.name_column).isin(*spec.attributes)
+        & F.col(spec.value_column).isNotNull()
+    ).select(
+        *ID,
+        F.col(spec.name_column).alias("attribute_name"),
+        F.col(spec.value_column).alias("value"),
+        *order,
+    )
+    rows = declared.dropDuplicates(["file_name", "line_no"])
+    # Group sizes before de-duplication: a cheap map-side count, and an upper
+    # bound that is all the hot/ordinary split needs.
+    sizes = declared.groupBy(*keys).agg(F.count(F.lit(1)).alias("__size"))
+    hot = reuse(sizes.where(F.col("__size") > hot_group_rows).select(*keys))
+    n_hot = hot.count()
+    if n_hot == 0:
+        return _runs_in_groups(rows, keys, order)
+    # At most (rows / hot_group_rows) keys; broadcast them when that is small.
+    hot = F.broadcast(hot) if n_hot <= BROADCAST_ROW_LIMIT else hot
+    cold = _runs_in_groups(rows.join(hot, keys, "left_anti"), keys, order)
+    heavy = _runs_by_day(rows.join(hot, keys, "left_semi"), keys, order)
+    return cold.unionByName(heavy)
+
+
 def listing_changes(
     feed: DataFrame, t1: dt.datetime, t2: dt.datetime, spec: FeedSpec = SPEC
 ) -> DataFrame:

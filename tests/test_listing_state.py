@@ -47,3 +47,18 @@ def test_stream_style_batches_split_a_file(spark, tmp_path):
     table.upsert(feed.where("line_no = 2"), version=2, skip_applied_files=False)
     assert not table.upsert(feed.where("line_no = 2"), version=2, skip_applied_files=False)
     assert _rows(table.table()) == _rows(listing_state(feed))
+
+
+def test_history_of_a_hot_listing_is_split_by_day(spark):
+    from feedmerge.plans.listing_state import attribute_history
+
+    # Made-up deliveries of one listing's Km over three days, with repeats and
+    # a change back to an earlier value; the small threshold forces the split.
+    values = ["10", "10", "20", "20", "20", "10", "30", "30", "10", "10"]
+    rows = [("S1", "1", "BMW", "Km", v, f"f{i}", 1, i * 600, i * 600 + 1) for i, v in enumerate(values)]
+    feed = feed_rows(spark, rows)
+    split = sorted(tuple(r) for r in attribute_history(feed, hot_group_rows=3).collect())
+    plain = sorted(tuple(r) for r in attribute_history(feed).collect())
+    assert split == plain
+    assert [r[4] for r in split] == ["10", "20", "10", "30", "10"]
+    assert [r[3] for r in split] == [1, 2, 3, 4, 5]
