@@ -17,6 +17,9 @@ def spread_narrow_input(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     grouping keys first lets the aggregation reuse the partitioning (still one
     shuffle) and sort on every core. Inputs that already span the cluster are
     left alone, keeping map-side partial aggregation.
+
+    Use it on scans (optionally filtered or projected): counting the partitions
+    of a plan that contains a shuffle would run that shuffle first.
     """
     if df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism:
         return df.repartition(*[F.col(k) for k in keys])
