@@ -258,24 +258,29 @@ def judge_reason(repeated: Column) -> Column:
 def judge_feed_rows(feed: DataFrame, seen: DataFrame | None = None) -> DataFrame:
     """Every feed row with a ``reason`` (NULL for a clean row).
 
-    The first copy of a (file_name, line_no) is judged by the rules and every
-    further copy is a 'repeated_line'; with ``seen`` (file_name, line_no pairs
-    judged earlier, for example by earlier stream batches) all copies of those
-    lines are repeated. Copies are collapsed by an aggregation that combines
-    map-side, so a line delivered very many times never sits whole in one task;
-    the repeated copies are then regenerated in chunks spread over tasks.
+    Rows equal in (file_name, line_no) are copies of one line: the first copy
+    is judged by the rules and every further copy is a 'repeated_line'; with
+    ``seen`` (lines judged earlier, for example by earlier stream batches) all
+    copies of those lines are repeated. Copies are collapsed by one aggregation
+    per line that combines map-side, so a line delivered very many times never
+    sits whole in one task; the repeated copies are then regenerated in chunks
+    spread over tasks. Pass a scan (optionally filtered) as ``feed``.
     """
     line = ["file_name", "line_no"]
-    variants = feed.groupBy(*FEED_COLUMNS).agg(F.count(F.lit(1)).alias("__n"))
-    order = F.struct("received_at", "sent_at", *FEED_COLUMNS)
-    first = variants.groupBy(*line).agg(F.min(order).alias("__first"))
-    rows = variants.join(first, line)
-    is_first = order.eqNullSafe(F.col("__first"))
+    others = [c for c in FEED_COLUMNS if c not in line]
+    per_line = spread_narrow_input(feed, line).groupBy(*line).agg(
+        F.count(F.lit(1)).alias("__n"), F.min(F.struct(*[F.col(c) for c in others])).alias("__row")
+    )
+    first_here = F.lit(True)
     if seen is not None:
         earlier = seen.select(*line).distinct().withColumn("__seen", F.lit(True))
-        rows = rows.join(earlier, line, "left")
-        is_first = is_first & ~F.coalesce(F.col("__seen"), F.lit(False))
-    rows = rows.withColumn("__is_first", is_first)
+        per_line = per_line.join(earlier, line, "left")
+        first_here = ~F.coalesce(F.col("__seen"), F.lit(False))
+    rows = per_line.select(
+        *[F.col(f"__row.{c}").alias(c) if c in others else F.col(c) for c in FEED_COLUMNS],
+        "__n",
+        first_here.alias("__is_first"),
+    )
     judged = rows.where("__is_first").select(*FEED_COLUMNS, judge_reason(F.lit(False)).alias("reason"))
     copies = rows.select(
         *FEED_COLUMNS, (F.col("__n") - F.when(F.col("__is_first"), 1).otherwise(0)).alias("__copies")
