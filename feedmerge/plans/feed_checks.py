@@ -226,7 +226,8 @@ def unmapped_colors(feed: DataFrame, codes: DataFrame, spec: FeedSpec = SPEC) ->
 
 def dedupe_feed_rows(feed: DataFrame) -> DataFrame:
     """One row per (file_name, line_no); copies of a line are identical."""
-    return feed.dropDuplicates(["file_name", "line_no"]).select(*FEED_COLUMNS)
+    line = ["file_name", "line_no"]
+    return spread_narrow_input(feed, line).dropDuplicates(line).select(*FEED_COLUMNS)
 
 
 QUARANTINE_REASONS = (
