@@ -25,7 +25,7 @@ from feedmerge.operators.master import clean_master
 from feedmerge.operators.merge import merge_into_target
 from feedmerge.operators.normalize import code_table, extract_quantity, normalize_values
 from feedmerge.operators.reshape import pivot_attributes
-from feedmerge.session import new_work_dir
+from feedmerge.session import new_work_dir, reuse
 from feedmerge.sources.stages import StageStore
 from feedmerge.sources.tables import (
     read_color_codes,
@@ -260,7 +260,8 @@ def conformed_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merged_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Phases one to five without cleaning between phases; a new merged table."""
     mappings = field_mappings(read_field_map(spark, tables_dir))
-    conformed = conform_listings(_extracted(spark, tables_dir), mappings)
+    # The merge reads the conformed rows in three branches: compute them once.
+    conformed = reuse(conform_listings(_extracted(spark, tables_dir), mappings))
     master = prepare_master(read_master_table(spark, tables_dir))
     return _single_stage(spark, "merged", merge_into_master(conformed, master))
 
