@@ -17,7 +17,6 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedmerge.operators.audit import merge_counts, stage_counts_table
 from feedmerge.operators.conform import FieldMapping, clean_strings, conform_to_schema, field_mappings

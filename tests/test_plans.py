@@ -32,3 +32,25 @@ def test_top_lists_limit_each_group_before_the_shuffle(spark, tables):
 
     for query in [L.run_sample_listings_for_review, L.run_top_models_per_city, L.run_cheapest_listings_per_model]:
         assert "WindowGroupLimit" in _plan(query(spark, tables))
+
+
+def test_broadcast_only_after_a_size_check(spark):
+    from feedmerge.operators.joins import bounded_broadcast
+
+    small = spark.createDataFrame([("a",), ("b",)], "k string")
+    big_side = spark.range(1000).selectExpr("IF(id % 2 = 0, 'a', 'c') AS k")
+    hinted = big_side.join(bounded_broadcast(small, row_limit=5), "k")
+    unhinted = big_side.join(bounded_broadcast(small, row_limit=1), "k")
+    assert "ResolvedHint" in hinted._jdf.queryExecution().analyzed().toString()
+    assert "ResolvedHint" not in unhinted._jdf.queryExecution().analyzed().toString()
+
+
+def test_narrow_inputs_are_spread_before_sorting(spark, tables):
+    from feedmerge.operators.partitioning import spread_narrow_input
+
+    feed = read_feed(spark, tables)
+    spread = spread_narrow_input(feed, ["supplier"])
+    if feed.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
+        assert "RepartitionByExpression" in spread._jdf.queryExecution().logical().toString()
+    wide = feed.repartition(spark.sparkContext.defaultParallelism * 2)
+    assert spread_narrow_input(wide, ["supplier"]) is wide
