@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from feedmerge.operators.joins import bounded_broadcast
 from feedmerge.operators.stats import DAY_MICROS, HOUR_MICROS, lower_median, micros_between, utc_date
+from feedmerge.session import reuse
 from feedmerge.sources.tables import read_feed, read_feed_files
 
 LATE_MICROS = DAY_MICROS
@@ -115,9 +116,11 @@ def approx_distinct_listings_per_supplier(
     recounted exactly (their rows are few, so the recount is cheap), which
     makes small counts exact.
     """
-    est = feed.groupBy("supplier").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.approx_count_distinct("listing_id", rsd).alias("__approx"),
+    est = reuse(
+        feed.groupBy("supplier").agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.approx_count_distinct("listing_id", rsd).alias("__approx"),
+        )
     )
     small = bounded_broadcast(est.where(F.col("__approx") <= exact_below).select("supplier"))
     exact = (
