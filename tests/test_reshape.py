@@ -59,3 +59,28 @@ def test_discovered_pivot_has_a_column_per_name(spark):
     )
     out = pivot_discovered(feed, ["supplier", "listing_id"], "attribute_name", "attribute_value", ["sent_at", "file_name", "line_no"])
     assert out.columns == ["supplier", "listing_id", "Doors", "Km"]
+
+
+def test_discovered_pivot_matches_brute_force(spark, tables):
+    from feedmerge.plans.feed_checks import run_pivot_all_attributes
+    from feedmerge.sources.tables import read_feed
+    from feedmerge.spec import CAR_LISTINGS as spec
+
+    rows = read_feed(spark, tables).collect()
+    names = sorted({r.attribute_name for r in rows if r.attribute_name is not None})
+    best = {}
+    for r in rows:
+        key = tuple(r[c] for c in spec.entity_columns)
+        best.setdefault(key, {})
+        if r.attribute_name is None or r.attribute_value is None:
+            continue
+        order = (r.sent_at, r.file_name, r.line_no)
+        held = best[key].get(r.attribute_name)
+        if held is None or order < held[0]:
+            best[key][r.attribute_name] = (order, r.attribute_value)
+    expected = sorted(
+        (key + tuple(best[key].get(n, (None, None))[1] for n in names) for key in best), key=repr
+    )
+    out = run_pivot_all_attributes(spark, tables)
+    assert out.columns == list(spec.entity_columns) + names
+    assert sorted((tuple(r) for r in out.collect()), key=repr) == expected
