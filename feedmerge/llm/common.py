@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -74,3 +74,36 @@ def window_hashes(hashes: np.ndarray, width: int, base: int = BASES[0]) -> np.nd
         out *= np.uint64(base)
         out += hashes[at : at + count]
     return out
+
+
+def matches(text: Column, pattern: str) -> Column:
+    """The leftmost non-overlapping matches of ``pattern`` in order, as an array of
+    (start, end, found): code points from 0, end exclusive. The pattern must not match the
+    empty string. Texts without a match are searched once only."""
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    steps = F.zip_with(
+        F.split(text, pattern, -1),  # what stands before, between and after the matches
+        found,
+        lambda gap, match: F.struct(F.char_length(gap).alias("gap"), match.alias("found")),
+    )
+    none = F.expr("cast(array() as array<struct<start: int, end: int, found: string>>)")
+
+    def step(state: Column, item: Column) -> Column:
+        start = state["at"] + item["gap"]
+        end = (start + F.coalesce(F.char_length(item["found"]), F.lit(0))).cast("int")
+        match = F.struct(start.cast("int").alias("start"), end.alias("end"), item["found"].alias("found"))
+        return F.struct(
+            end.alias("at"),
+            F.when(item["found"].isNull(), state["matches"]).otherwise(F.concat(state["matches"], F.array(match))).alias("matches"),
+        )
+
+    located = F.aggregate(steps, F.struct(F.lit(0).alias("at"), none.alias("matches")), step, lambda state: state["matches"])
+    return F.when(text.rlike(pattern), located).otherwise(none)
+
+
+def structs(values: Iterable[tuple], kind: pa.StructType) -> pa.Array:
+    """An Arrow array of structs from tuples."""
+    columns = list(zip(*values)) or [()] * kind.num_fields
+    return pa.StructArray.from_arrays(
+        [pa.array(column, kind.field(n).type) for n, column in enumerate(columns)], fields=list(kind)
+    )

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmerge.llm.common import NO_ID, in_batches, rows, utf8, write_once
+from feedmerge.llm.common import NO_ID, in_batches, rows, structs, utf8, write_once
 
 #: Keys in a shard, on average: its arrays take about 1 MB.
 SHARD_KEYS = 30_000
@@ -159,46 +159,46 @@ def probe(hashes: DataFrame, index: DataFrame, shards: int) -> DataFrame:
     )
 
 
-def drop_repeated_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
-    """Remove each repeated line from all documents but the one with the smallest doc_id.
-
-    Takes ``docs(doc_id, text)``; other columns are ignored. A line counts when its key has
-    at least ``min_chars`` code points and two or more documents hold it. Returns one row
-    per row of ``docs``: doc_id, text (the lines kept, joined by line breaks), n_lines,
-    n_dropped. NULL text is one empty line. Rows with the same doc_id count as one document,
-    and rows without an id as one document after all others. Repeats inside the document
-    that keeps a line stay.
-    """
+def without_repeated_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
+    """``docs(doc_id, text, ...)`` with all columns and ``lines``, a struct of text (the lines
+    kept), n_lines and n_dropped. See ``drop_repeated_lines``."""
     hashes = write_once(line_hashes(docs, min_chars), "line_hashes")
     index = build_index(hashes)
     first = index.select("shards").first()
     dropped = (
         probe(hashes, index.drop("shards"), first.shards if first else 1)
         .where("keeper < doc_id")
-        .groupBy("doc_id")
+        .groupBy(F.col("doc_id").alias("of_doc"))
         .agg(F.collect_list(F.struct("high", "low")).alias("dropped"))
     )
-    schema = pa.schema([("doc_id", pa.int64()), ("text", pa.string()), ("n_lines", pa.int64()), ("n_dropped", pa.int64())])
+    kind = pa.struct([("text", pa.string()), ("n_lines", pa.int64()), ("n_dropped", pa.int64())])
 
-    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def of_each() -> Iterator[tuple]:
-            for doc_id, text, gone in rows(batches):
-                lines, stay = text.split(b"\n"), None
+    @F.arrow_udf("text string, n_lines long, n_dropped long")
+    def keep(texts: pa.Array, dropped: pa.Array) -> pa.Array:
+        def kept() -> Iterator[tuple]:
+            for text, gone in zip(texts.to_pylist(), dropped.to_pylist()):
+                lines = stay = text.split(b"\n")
                 if gone:
                     gone = {np.array([pair["high"], pair["low"]], "<i8").tobytes() for pair in gone}
                     keys = (line_key(line, min_chars) for line in lines)
                     stay = [line for line, key in zip(lines, keys) if key is None or key_hash(key) not in gone]
-                yield (
-                    None if doc_id == NO_ID else doc_id,
-                    (text if stay is None else b"\n".join(stay)).decode("utf-8", "replace"),
-                    len(lines),
-                    0 if stay is None else len(lines) - len(stay),
-                )
+                yield b"\n".join(stay).decode("utf-8", "replace"), len(lines), len(lines) - len(stay)
 
-        return in_batches(of_each(), schema)
+        return structs(kept(), kind)
 
-    return (
-        docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), utf8("text").alias("text"))
-        .join(dropped, "doc_id", "left")
-        .mapInArrow(kept, "doc_id long, text string, n_lines long, n_dropped long")
+    return docs.join(dropped, F.coalesce(docs["doc_id"], F.lit(NO_ID)) == F.col("of_doc"), "left").select(
+        *(docs[name] for name in docs.columns), keep(utf8(docs["text"]), F.col("dropped")).alias("lines")
     )
+
+
+def drop_repeated_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
+    """Remove each repeated line from all documents but the one with the smallest doc_id.
+
+    Takes ``docs(doc_id, text)``; other columns are ignored. A line counts when its key has
+    at least ``min_chars`` code points and two or more documents hold it. Returns one row
+    per row of ``docs``: doc_id, text (the lines kept, joined by line breaks), n_lines,
+    n_dropped. NULL text is one empty line. Rows with the same doc_id count as one document,
+    and rows without an id as one document after all others. Repeats inside the document
+    that keeps a line stay.
+    """
+    return without_repeated_lines(docs.select("doc_id", "text"), min_chars).select("doc_id", "lines.*")

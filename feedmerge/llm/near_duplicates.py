@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmerge.llm.common import in_batches, rows, utf8, write_once
+from feedmerge.llm.common import NO_ID, in_batches, rows, utf8, write_once
 from feedmerge.operators.graph import connected_components
 
 SEED = 42
@@ -50,13 +50,13 @@ def simhash(text: bytes, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """(doc_id, fingerprint) for each row of ``docs(doc_id, text)``; NULL text is empty."""
-    schema = pa.schema([("doc_id", pa.int64()), ("fingerprint", pa.int64())])
+    """(doc_id, text_hash, fingerprint) for each row of ``docs(doc_id, text)``; NULL text is empty."""
 
-    def of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return in_batches(((doc_id, simhash(text, shingle_words)) for doc_id, text in rows(batches)), schema)
+    @F.arrow_udf("long")
+    def fingerprint(texts: pa.Array) -> pa.Array:
+        return pa.array([simhash(text, shingle_words) for text in texts.to_pylist()], pa.int64())
 
-    return docs.select("doc_id", utf8("text").alias("text")).mapInArrow(of_each, "doc_id long, fingerprint long")
+    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), fingerprint(utf8("text")).alias("fingerprint"))
 
 
 def linked_clusters(members: list[int], max_bits: int) -> Iterator[list[int]]:
@@ -125,9 +125,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
     """Group documents whose fingerprints are linked by steps of at most ``max_bits`` bits.
 
     Takes ``docs(doc_id, text)``; other columns are ignored. Returns one row per row of
-    ``docs``: doc_id, fingerprint (signed 64-bit), component_id (the smallest doc_id of
-    the group; the document's own where it has no partner). Empty and NULL texts have
-    fingerprint 0 and are grouped like any other. Rows without an id belong to their
+    ``docs``: doc_id, text_hash, fingerprint (signed 64-bit), component_id (the smallest
+    doc_id of the group; the document's own where it has no partner). Empty and NULL texts
+    have fingerprint 0 and are grouped like any other. Rows without an id belong to their
     group but never name it. An empty table gives an empty result.
     """
     prints = write_once(fingerprints(docs, shingle_words), "fingerprints")
@@ -136,4 +136,20 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
     labelled = distinct.join(labels, "fingerprint", "left").withColumn("label", F.coalesce("label", "fingerprint"))
     named = labelled.groupBy("label").agg(F.min("least_id").alias("component_id"))
     groups = write_once(labelled.join(named, "label").select("fingerprint", "component_id"), "fingerprint_groups")
-    return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return prints.join(groups, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component_id")
+
+
+def first_of_each_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
+    """``docs(doc_id, text, ...)`` with all columns, but only one row of each group: that of
+    the smallest doc_id. Rows without an id stay only where all of their group lack one."""
+    groups = near_duplicate_groups(docs, shingle_words, max_bits)
+    # a component without an id is known by its fingerprint
+    component = F.struct("component_id", F.when(F.col("component_id").isNull(), F.col("fingerprint")).alias("other"))
+    first = F.min(F.struct(F.coalesce("doc_id", F.lit(NO_ID)).alias("first_id"), F.col("text_hash").alias("first_hash")))
+    firsts = groups.groupBy(component.alias("component")).agg(first.alias("first")).select("first.*")
+    keyed = docs.withColumns({"_id": F.coalesce("doc_id", F.lit(NO_ID)), "_hash": F.xxhash64("text")})
+    return (
+        keyed.join(firsts, (F.col("_id") == F.col("first_id")) & (F.col("_hash") == F.col("first_hash")), "left_semi")
+        .dropDuplicates(["_id", "_hash"])
+        .select(*docs.columns)
+    )

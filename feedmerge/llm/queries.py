@@ -8,17 +8,44 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmerge.llm import line_duplicates, near_duplicates, packing, repeated_passages
+from feedmerge.llm import contamination, credentials, extraction, line_duplicates, near_duplicates, packing, privacy, quality, repeated_passages, urls
 from feedmerge.llm.common import write_once
 
 
+def find_secrets(spark: SparkSession, tables: str) -> DataFrame:
+    """Secrets in every document: counts by form, and where they are."""
+    found = credentials.find_secrets(spark.read.parquet(f"{tables}/documents.parquet"))
+    by_form = credentials.KINDS[:3]
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id",
+        *(F.size(F.filter("secrets", credentials.is_kind(kind))).cast("long").alias(f"n_{kind}") for kind in by_form),
+        F.sha2(listed(F.filter("secrets", credentials.is_kind(*by_form))), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def judge_urls(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether to crawl or keep each page, by its URL."""
+    return urls.judge_urls(spark.read.parquet(f"{tables}/pages.parquet"))
+
+
+def replace_personal_data(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document with surrogates for personal data."""
+    secret = os.environ.get("SURROGATE_KEY", "feedmerge")
+    return privacy.replace_personal_data(spark.read.parquet(f"{tables}/documents.parquet"), secret)
+
+
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """The near-duplicate group of every document, by SimHash."""
     groups = near_duplicates.near_duplicate_groups(spark.read.parquet(f"{tables}/documents.parquet"))
-    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def deduplicate_lines(spark: SparkSession, tables: str) -> DataFrame:
@@ -49,3 +76,21 @@ def deduplicate_passages(spark: SparkSession, tables: str) -> DataFrame:
     """Every document without the passages that an earlier document has."""
     kept = repeated_passages.drop_repeated_passages(spark.read.parquet(f"{tables}/documents.parquet"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def judge_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Quality signals of every document, and whether it is kept."""
+    judged = quality.judge_quality(spark.read.parquet(f"{tables}/documents.parquet"))
+    return judged.select("doc_id", *quality.SIGNALS, "base_failed", "kept", *quality.DISTANCES)
+
+
+def find_benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """The benchmark items that each document contains."""
+    read = spark.read.parquet
+    return contamination.find_leaks(read(f"{tables}/documents.parquet"), read(f"{tables}/benchmark.parquet"))
+
+
+def extract_articles(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every page, and its length."""
+    pages = extraction.extract_articles(spark.read.parquet(f"{tables}/pages.parquet"))
+    return pages.withColumn("n_chars", F.char_length("text").cast("long"))
