@@ -26,7 +26,7 @@ from feedmerge.llm.common import BASES, NO_ID, in_batches, rows, utf8, window_ha
 
 #: Windows that a task compares and packs at a time, and windows in a shard, on average.
 TASK_WINDOWS = 2_000_000
-SHARD_WINDOWS = 1_000_000
+SHARD_WINDOWS = 2_000_000
 
 #: Bytes of text that are restored together with their marks, on average.
 BLOCK_BYTES = 8_000_000
