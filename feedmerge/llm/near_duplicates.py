@@ -128,25 +128,24 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
     ``docs``: doc_id, text_hash, fingerprint (signed 64-bit), component_id (the smallest
     doc_id of the group; the document's own where it has no partner). Empty and NULL texts
     have fingerprint 0 and are grouped like any other. Rows without an id belong to their
-    group but never name it. An empty table gives an empty result.
+    group but never name it; ``label`` tells groups apart where rows share an id. An empty
+    table gives an empty result.
     """
     prints = write_once(fingerprints(docs, shingle_words), "fingerprints")
     distinct = write_once(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")), "distinct_fingerprints")
     labels = link_fingerprints(distinct.select("fingerprint"), max_bits)
     labelled = distinct.join(labels, "fingerprint", "left").withColumn("label", F.coalesce("label", "fingerprint"))
     named = labelled.groupBy("label").agg(F.min("least_id").alias("component_id"))
-    groups = write_once(labelled.join(named, "label").select("fingerprint", "component_id"), "fingerprint_groups")
-    return prints.join(groups, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component_id")
+    groups = write_once(labelled.join(named, "label").select("fingerprint", "label", "component_id"), "fingerprint_groups")
+    return prints.join(groups, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component_id", "label")
 
 
 def first_of_each_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """``docs(doc_id, text, ...)`` with all columns, but only one row of each group: that of
     the smallest doc_id. Rows without an id stay only where all of their group lack one."""
     groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    # a component without an id is known by its fingerprint
-    component = F.struct("component_id", F.when(F.col("component_id").isNull(), F.col("fingerprint")).alias("other"))
     first = F.min(F.struct(F.coalesce("doc_id", F.lit(NO_ID)).alias("first_id"), F.col("text_hash").alias("first_hash")))
-    firsts = groups.groupBy(component.alias("component")).agg(first.alias("first")).select("first.*")
+    firsts = groups.groupBy("label").agg(first.alias("first")).select("first.*")
     keyed = docs.withColumns({"_id": F.coalesce("doc_id", F.lit(NO_ID)), "_hash": F.xxhash64("text")})
     return (
         keyed.join(firsts, (F.col("_id") == F.col("first_id")) & (F.col("_hash") == F.col("first_hash")), "left_semi")
