@@ -83,7 +83,7 @@ def strip_decimal_suffix(c: ColumnOrName) -> Column:
     Only an optional minus sign, digits, a dot and zeros qualify; "3.5", "10"
     and "nan" stay as they are.
     """
-    return F.regexp_replace(_col(c), r"^(-?[0-9]+)\.0+$", "$1")
+    return F.regexp_replace(_col(c), r"^(-?[0-9]+)\.0+\z", "$1")
 
 
 def is_usable_text(c: ColumnOrName) -> Column:

@@ -24,14 +24,14 @@ def typed_master(df: DataFrame) -> DataFrame:
     any case. Surrounding spaces make a value not parse.
     """
     def to_int(c: str):
-        return F.when(F.col(c).rlike(r"^-?[0-9]+$"), F.col(c).try_cast("int"))
+        return F.when(F.col(c).rlike(r"^-?[0-9]+\z"), F.col(c).try_cast("int"))
 
     return df.withColumns(
         {
             "manufacture_year": to_int("manufacture_year"),
             "manufacture_month": to_int("manufacture_month"),
             "mileage": F.when(
-                F.col("mileage").rlike(r"^[0-9]+(\.[0-9]+)?$"), F.col("mileage").try_cast("double")
+                F.col("mileage").rlike(r"^[0-9]+(\.[0-9]+)?\z"), F.col("mileage").try_cast("double")
             ),
             "price_on_request": F.when(F.lower("price_on_request") == "true", F.lit(True)).when(
                 F.lower("price_on_request") == "false", F.lit(False)

@@ -15,9 +15,9 @@ join of all pairs, then ``distinct``) grows as source-rows x target-rows per
 key. Here only the distinct ``(key, fill)`` pairs of the source meet the
 target: a non-sentinel target row needs to know only that its key exists in the
 source, and a sentinel row needs only the distinct fill values of its key.
-Every intermediate is an aggregate with map-side partial aggregation, so hot
-keys are combined before the shuffle, and adaptive execution splits skewed join
-partitions or turns a small key side into a broadcast at run time.
+Key sets are aggregated with map-side combining and written before they are joined,
+so that adaptive execution can split the partition of a hot key, or broadcast a small
+key set, at run time.
 """
 
 from __future__ import annotations
@@ -27,8 +27,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedmerge.session import reuse
+
 _NEW = "__new_fill"
 _HIT = "__source_hit"
+_FILL = "__needs_fill"
 
 
 def _keyed(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -43,31 +46,9 @@ def distinct_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _keyed(df, keys).select(*keys).distinct()
 
 
-def source_only_rows(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Source rows whose key is in no target row (NULL keys never match)."""
-    return source.join(distinct_keys(target, keys), list(keys), "left_anti")
-
-
-def target_only_rows(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Target rows whose key is in no source row."""
-    return target.join(distinct_keys(source, keys), list(keys), "left_anti")
-
-
-def matched_rows(
-    source: DataFrame, target: DataFrame, keys: Sequence[str], carry: str, alias: str
-) -> DataFrame:
-    """Every matching (target, source) pair: the target columns plus the source's
-    ``carry`` column as ``alias``. Use for inspection on small inputs only: its
-    size is the product of both sides per key."""
-    src = _keyed(source, keys).select(*keys, F.col(carry).alias(alias))
-    return target.join(src, list(keys), "inner").select(*target.columns, alias)
-
-
-def fill_sentinel(df: DataFrame, column: str, sentinel: str, from_column: str) -> DataFrame:
-    """Take ``from_column`` where ``column`` equals ``sentinel`` exactly; NULL stays NULL."""
-    return df.withColumn(
-        column, F.when(F.col(column) == sentinel, F.col(from_column)).otherwise(F.col(column))
-    )
+def hit_keys(source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct keys of ``source``, marked as occurring in it."""
+    return distinct_keys(source, keys).withColumn(_HIT, F.lit(True))
 
 
 def source_fill_pairs(
@@ -77,6 +58,17 @@ def source_fill_pairs(
     return _keyed(source, keys).select(*keys, F.col(fill).alias(_NEW)).distinct()
 
 
+def flag_target_rows(
+    target: DataFrame, source_keys: DataFrame, keys: Sequence[str], fill: str, sentinel: str, action_column: str
+) -> DataFrame:
+    """``target`` with its action, 'match' or 'retain', and whether a match needs a fill value."""
+    hit = F.coalesce(F.col(_HIT), F.lit(False))
+    needs_fill = hit & F.coalesce(F.col(fill) == sentinel, F.lit(False))
+    return target.join(source_keys, list(keys), "left").select(
+        *target.columns, F.when(hit, "match").otherwise("retain").alias(action_column), needs_fill.alias(_FILL)
+    )
+
+
 def merge_into_target(
     source: DataFrame,
     target: DataFrame,
@@ -98,34 +90,19 @@ def merge_into_target(
         raise ValueError(f"source lacks target columns {missing}")
     source = source.select(*columns)
 
-    pairs = source_fill_pairs(source, keys, fill)
-    src_keys = pairs.select(*keys).distinct().withColumn(_HIT, F.lit(True))
+    # Written key sets: Spark splits a hot key only where a join's inputs come straight from a
+    # shuffle, not from an aggregation.
+    pairs = reuse(source_fill_pairs(source, keys, fill))
+    source_keys = reuse(hit_keys(pairs, keys))
+    target_keys = reuse(distinct_keys(target, keys))
 
-    inserted = (
-        source_only_rows(source, target, keys)
-        .select(*columns)
-        .withColumn(action_column, F.lit("insert"))
-    )
+    inserted = source.join(target_keys, keys, "left_anti").select(*columns, F.lit("insert").alias(action_column))
 
-    # One left join tells every target row whether its key occurs in the source.
-    flagged = target.join(src_keys, keys, "left")
-    hit = F.coalesce(F.col(_HIT), F.lit(False))
-    is_sentinel = F.coalesce(F.col(fill) == sentinel, F.lit(False))
-    retained = flagged.where(~hit).select(*columns).withColumn(action_column, F.lit("retain"))
-    kept = (
-        flagged.where(hit & ~is_sentinel)
-        .select(*columns)
-        .withColumn(action_column, F.lit("match"))
-    )
-    filled = (
-        flagged.where(hit & is_sentinel)
-        .drop(_HIT)
-        .join(pairs, keys, "inner")
-        .withColumn(fill, F.col(_NEW))
-        .select(*columns)
-        .withColumn(action_column, F.lit("match"))
-    )
-    return union_all(inserted, retained, kept, filled).distinct()
+    # Only matched rows with the sentinel go on to meet the source's fill values.
+    flagged = reuse(flag_target_rows(target, source_keys, keys, fill, sentinel, action_column))
+    kept = flagged.where(~F.col(_FILL)).drop(_FILL)
+    filled = flagged.where(_FILL).join(pairs, keys).withColumn(fill, F.col(_NEW)).select(*columns, action_column)
+    return union_all(inserted, kept, filled).distinct()
 
 
 def union_all(*dfs: DataFrame) -> DataFrame:
@@ -134,7 +111,3 @@ def union_all(*dfs: DataFrame) -> DataFrame:
     for d in dfs[1:]:
         out = out.unionByName(d)
     return out
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    return df.distinct()

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmerge.functions.text import clean_brand, first_token, last_token, normalize_unit
-from feedmerge.operators.joins import bounded_broadcast
 from feedmerge.spec import FeedSpec
 
 _LOOKUP_KEY = "__lookup_key"
@@ -37,10 +36,10 @@ def lookup_translate(
     The lookup key is the text before the first ``token_sep`` (the whole value
     with ``token_sep=None``), compared exactly and case-sensitively. A miss or a
     NULL gives NULL; a key listed twice gives two rows, as in any left join.
-    ``column`` is dropped and ``out`` is appended last. The code table is
-    broadcast after a size check, so the large side is never shuffled.
+    ``column`` is dropped and ``out`` is appended last. Spark
+    broadcasts the code table when its size in bytes allows.
     """
-    lookup = bounded_broadcast(
+    lookup = (
         codes.where(F.col(key).isNotNull()).select(
             F.col(key).alias(_LOOKUP_KEY), F.col(value).alias(_LOOKUP_VALUE)
         )

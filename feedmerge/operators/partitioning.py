@@ -8,24 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def spread_narrow_input(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Hash-partition ``df`` by ``keys`` when it has fewer partitions than the
-    cluster has cores.
-
-    A feed stored in a few large files is read by a few tasks, and a sort-based
-    aggregation would then sort everything in those tasks. Partitioning by the
-    grouping keys first lets the aggregation reuse the partitioning (still one
-    shuffle) and sort on every core. Inputs that already span the cluster are
-    left alone, keeping map-side partial aggregation.
-
-    Use it on scans (optionally filtered or projected): counting the partitions
-    of a plan that contains a shuffle would run that shuffle first.
-    """
-    if df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism:
-        return df.repartition(*[F.col(k) for k in keys])
-    return df
-
-
 def repeat_rows(df: DataFrame, count_col: str, keys: Sequence[str], chunk: int = 100_000) -> DataFrame:
     """Each row of ``df`` ``count_col`` times (rows with a count below 1 vanish).
 

@@ -10,12 +10,11 @@ example many rows with a NULL listing id) is combined before the shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmerge.operators.partitioning import spread_narrow_input
 
 
 def earliest_value(
@@ -61,7 +60,7 @@ def pivot_attributes(
     keys: Sequence[str],
     name: str,
     value: str,
-    attributes: Sequence[str],
+    attributes: Sequence[str] | Mapping[str, str],
     order_by: Sequence[str] | None = None,
     check_names: bool = True,
 ) -> DataFrame:
@@ -71,14 +70,13 @@ def pivot_attributes(
     A row counts for an attribute only when its name equals the attribute
     exactly. Each column holds the value of the earliest such row with a
     non-NULL value, or NULL. Entities with no declared attribute still appear.
+    ``attributes`` may also map each name to the name of its column.
 
     Rows are first reduced to the keys, the attribute name and one
     ``(order key, value)`` pair, NULL for undeclared attributes, so long values
-    of other attributes are never shuffled or sorted. When the input has fewer
-    partitions than the cluster has cores (a feed in a few large files), the
-    rows are hash-partitioned by ``keys`` first: the aggregation reuses that
-    partitioning, so it still shuffles once but sorts on every core.
+    of other attributes are never shuffled or sorted.
     """
+    columns = attributes if isinstance(attributes, Mapping) else {a: a for a in attributes}
     if check_names:
         _check_unique_names(list(keys) + list(attributes))
     keep = F.col(name).isin(*attributes) & F.col(value).isNotNull()
@@ -89,8 +87,7 @@ def pivot_attributes(
     slim = df.select(
         *[F.col(k) for k in keys], F.when(keep, F.col(name)).alias("__n"), F.when(keep, pair).alias("__p")
     )
-    slim = spread_narrow_input(slim, keys)
-    aggs = [F.min(F.when(F.col("__n") == F.lit(a), F.col("__p"))).getField("v").alias(a) for a in attributes]
+    aggs = [F.min(F.when(F.col("__n") == F.lit(a), F.col("__p"))).getField("v").alias(columns[a]) for a in attributes]
     return slim.groupBy(*[F.col(k) for k in keys]).agg(*aggs)
 
 
@@ -112,9 +109,9 @@ def pivot_discovered(
     Column names must be known to build the plan, so the distinct names are
     fetched first; their number is bounded by ``max_attributes`` and the job
     fails above it instead of building an unbounded plan. Names are kept
-    exactly, so ' City' and 'City' are two columns; names that differ only in
-    case also become separate columns, which Spark can only tell apart by
-    position unless ``spark.sql.caseSensitive`` is on.
+    exactly, so ' City' and 'City' are two columns. Where names differ only in
+    case, from each other or from an entity column, the later ones in order get
+    the suffix '_2', '_3' and so on, so that the result can be written as a table.
     """
     names = [
         r[0]
@@ -125,10 +122,17 @@ def pivot_discovered(
     ]
     if len(names) > max_attributes:
         raise ValueError(f"more than {max_attributes} attribute names; declare them instead")
-    clashes = {k.lower() for k in keys} & {n.lower() for n in names}
-    if clashes:
-        raise ValueError(f"attribute names clash with entity columns: {sorted(clashes)}")
-    return pivot_attributes(df, keys, name, value, names, order_by, check_names=False)
+    taken = {k.lower() for k in keys} | {n.lower() for n in names}
+    used = {k.lower() for k in keys}
+    columns = {}
+    for attribute in names:
+        column, number = attribute, 1
+        while column.lower() in used or number > 1 and column.lower() in taken:
+            number += 1
+            column = f"{attribute}_{number}"
+        used.add(column.lower())
+        columns[attribute] = column
+    return pivot_attributes(df, keys, name, value, columns, order_by, check_names=False)
 
 
 def _check_unique_names(names: list[str]) -> None:

@@ -9,9 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedmerge.operators.joins import bounded_broadcast
 from feedmerge.operators.stats import DAY_MICROS, HOUR_MICROS, lower_median, micros_between, utc_date
-from feedmerge.session import reuse
 from feedmerge.sources.tables import read_feed, read_feed_files
 
 LATE_MICROS = DAY_MICROS
@@ -107,31 +105,15 @@ def delivery_sessions(manifest: DataFrame, gap_micros: int = 6 * HOUR_MICROS) ->
     ).drop("__session")
 
 
-def approx_distinct_listings_per_supplier(
-    feed: DataFrame, rsd: float = 0.01, exact_below: int = 1000
-) -> DataFrame:
-    """Distinct listing ids per supplier, estimated with HyperLogLog++.
+def approx_distinct_listings_per_supplier(feed: DataFrame, log_entries: int = 14) -> DataFrame:
+    """Distinct listing ids per supplier, estimated with Theta sketches in one pass.
 
-    The sketch has a 1% standard error. Suppliers whose estimate is small are
-    recounted exactly (their rows are few, so the recount is cheap), which
-    makes small counts exact.
+    A sketch keeps 2**``log_entries`` hashes: counts below that are exact, larger ones have a
+    standard error under 1%.
     """
-    est = reuse(
-        feed.groupBy("supplier").agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.approx_count_distinct("listing_id", rsd).alias("__approx"),
-        )
-    )
-    small = bounded_broadcast(est.where(F.col("__approx") <= exact_below).select("supplier"))
-    exact = (
-        feed.join(small, "supplier", "left_semi")
-        .groupBy("supplier")
-        .agg(F.count_distinct("listing_id").alias("__exact"))
-    )
-    return est.join(exact, "supplier", "left").select(
-        "supplier",
-        "n_rows",
-        F.coalesce(F.col("__exact"), F.col("__approx")).cast("bigint").alias("approx_listings"),
+    sketch = F.theta_sketch_agg("listing_id", log_entries)
+    return feed.groupBy("supplier").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).alias("approx_listings")
     )
 
 

@@ -19,9 +19,8 @@ from feedmerge.functions.text import (
     first_token,
     strip_whitespace,
 )
-from feedmerge.operators.joins import bounded_broadcast
 from feedmerge.operators.normalize import code_table
-from feedmerge.operators.partitioning import repeat_rows, spread_narrow_input
+from feedmerge.operators.partitioning import repeat_rows
 from feedmerge.operators.reshape import earliest_value, pivot_discovered
 from feedmerge.session import new_work_dir
 from feedmerge.sources.stages import StageStore
@@ -58,7 +57,6 @@ def attribute_conflicts(feed: DataFrame, spec: FeedSpec = SPEC) -> DataFrame:
         F.col(spec.name_column).isin(*spec.attributes) & F.col(spec.value_column).isNotNull()
     )
     value = F.col(spec.value_column)
-    rows = spread_narrow_input(rows, list(spec.entity_columns) + [spec.name_column])
     return (
         rows.groupBy(*spec.entity_columns, spec.name_column)
         .agg(
@@ -205,7 +203,7 @@ def code_table_conflicts(codes: DataFrame) -> DataFrame:
 
 def unmapped_colors(feed: DataFrame, codes: DataFrame, spec: FeedSpec = SPEC) -> DataFrame:
     """Colour words (first token) that no code-table key translates."""
-    keys = bounded_broadcast(
+    keys = (
         codes.where(F.col("german").isNotNull()).select(F.col("german").alias("token")).distinct()
     )
     tokens = feed.where(
@@ -227,7 +225,7 @@ def unmapped_colors(feed: DataFrame, codes: DataFrame, spec: FeedSpec = SPEC) ->
 def dedupe_feed_rows(feed: DataFrame) -> DataFrame:
     """One row per (file_name, line_no); copies of a line are identical."""
     line = ["file_name", "line_no"]
-    return spread_narrow_input(feed, line).dropDuplicates(line).select(*FEED_COLUMNS)
+    return feed.dropDuplicates(line).select(*FEED_COLUMNS)
 
 
 QUARANTINE_REASONS = (
@@ -269,7 +267,7 @@ def judge_feed_rows(feed: DataFrame, seen: DataFrame | None = None) -> DataFrame
     """
     line = ["file_name", "line_no"]
     others = [c for c in FEED_COLUMNS if c not in line]
-    per_line = spread_narrow_input(feed, line).groupBy(*line).agg(
+    per_line = feed.groupBy(*line).agg(
         F.count(F.lit(1)).alias("__n"), F.min(F.struct(*[F.col(c) for c in others])).alias("__row")
     )
     first_here = F.lit(True)

@@ -26,6 +26,7 @@ from feedmerge.operators.normalize import code_table, extract_quantity, normaliz
 from feedmerge.operators.reshape import pivot_attributes
 from feedmerge.session import new_work_dir, reuse
 from feedmerge.sources.stages import StageStore
+from feedmerge.sources.delimited import scan_code_table, scan_feed_files
 from feedmerge.sources.tables import (
     read_color_codes,
     read_feed,
@@ -113,6 +114,13 @@ class FeedInputs:
             read_master_table(spark, tables_dir),
         )
 
+    @classmethod
+    def from_files(
+        cls, spark: SparkSession, feed_files: str, supplier: str, code_file: str, field_map: DataFrame, master: DataFrame
+    ) -> FeedInputs:
+        """A supplier's JSON Lines files and a ``;``-separated colour code table as delivered."""
+        return cls(scan_feed_files(spark, feed_files, supplier), scan_code_table(spark, code_file), field_map, master)
+
 
 @dataclass
 class IntegrationResult:

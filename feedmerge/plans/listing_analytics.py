@@ -35,20 +35,20 @@ def parse_year(c) -> F.Column:
     """Four digits between 1900 and 2100, after trimming; else NULL."""
     t = strip_whitespace(c)
     v = t.try_cast("int")
-    return F.when(t.rlike(r"^[0-9]{4}$") & v.between(1900, 2100), v)
+    return F.when(t.rlike(r"^[0-9]{4}\z") & v.between(1900, 2100), v)
 
 
 def parse_month(c) -> F.Column:
     """One or two digits with value 1 to 12 ('03' is 3); else NULL."""
     t = strip_whitespace(c)
     v = t.try_cast("int")
-    return F.when(t.rlike(r"^[0-9]{1,2}$") & v.between(1, 12), v)
+    return F.when(t.rlike(r"^[0-9]{1,2}\z") & v.between(1, 12), v)
 
 
 def parse_km(c) -> F.Column:
     """Mileage with thousands apostrophes and inner spaces removed, 1 to 18 digits."""
     t = F.regexp_replace(strip_whitespace(c), "['’ ]", "")
-    return F.when(t.rlike(r"^[0-9]{1,18}$"), t.try_cast("bigint"))
+    return F.when(t.rlike(r"^[0-9]{1,18}\z"), t.try_cast("bigint"))
 
 
 def parse_consumption(c) -> tuple[F.Column, F.Column]:
@@ -56,7 +56,7 @@ def parse_consumption(c) -> tuple[F.Column, F.Column]:
     read as a point, and the rest with all spaces removed."""
     t = strip_whitespace(c)
     token = F.regexp_replace(first_token(t), ",", ".")
-    value = F.when(token.rlike(r"^[0-9]+(\.[0-9]+)?$"), token.try_cast("double"))
+    value = F.when(token.rlike(r"^[0-9]+(\.[0-9]+)?\z"), token.try_cast("double"))
     unit = F.regexp_replace(rest_after_first(t), " ", "")
     return value, F.when(value.isNotNull() & (unit != ""), unit)
 
@@ -65,8 +65,8 @@ def parse_price(c) -> F.Column:
     """Asking price: 'CHF', white space and apostrophes removed, a trailing '.-'
     dropped; a bigint when only digits remain ('auf Anfrage' is NULL)."""
     t = F.regexp_replace(F.col(c) if isinstance(c, str) else c, "CHF|\\s|['’]", "")
-    t = F.regexp_replace(t, r"\.-$", "")
-    return F.when(t.rlike(r"^[0-9]+$"), t.try_cast("bigint"))
+    t = F.regexp_replace(t, r"\.-\z", "")
+    return F.when(t.rlike(r"^[0-9]+\z"), t.try_cast("bigint"))
 
 
 def typed_columns(spec: FeedSpec = SPEC) -> list:

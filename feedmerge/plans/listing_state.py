@@ -18,8 +18,6 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedmerge.operators.joins import BROADCAST_ROW_LIMIT
-from feedmerge.operators.partitioning import spread_narrow_input
 from feedmerge.operators.reshape import latest_value
 from feedmerge.operators.stats import utc_date
 from feedmerge.session import is_complete_table, list_names, new_work_dir, rename_path, reuse
@@ -53,7 +51,7 @@ def listing_state(feed: DataFrame, spec: FeedSpec = SPEC) -> DataFrame:
         *ID, "make_text", "model_text", spec.name_column, spec.value_column, *order
     )
     return (
-        spread_narrow_input(rows, ID)
+        rows
         .groupBy(*ID)
         .agg(
             F.max_by(F.col("make_text"), latest_row).alias("make_text"),
@@ -165,7 +163,6 @@ def attribute_history(
     if n_hot == 0:
         return _runs_in_groups(rows, keys, order)
     # At most (rows / hot_group_rows) keys; broadcast them when that is small.
-    hot = F.broadcast(hot) if n_hot <= BROADCAST_ROW_LIMIT else hot
     cold = _runs_in_groups(rows.join(hot, keys, "left_anti"), keys, order)
     heavy = _runs_by_day(rows.join(hot, keys, "left_semi"), keys, order)
     return cold.unionByName(heavy)

@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmerge.functions.text import clean_brand, first_token, strip_whitespace
-from feedmerge.operators.joins import bounded_broadcast
 from feedmerge.operators.reshape import pivot_attributes
 from feedmerge.plans.listing_analytics import parse_km, parse_month, parse_year
 from feedmerge.plans.master_checks import cleaned_master
+from feedmerge.session import reuse
 from feedmerge.sources.tables import read_color_codes, read_feed, read_master_table
 from feedmerge.spec import CAR_LISTINGS
 
@@ -94,9 +94,12 @@ def sentinel_mileage(feed: DataFrame, master: DataFrame, sentinel: str = SPEC.se
     """Predicted mileage for master rows whose mileage is the placeholder.
 
     The model learns kilometres from brand, model and vehicle age in months on
-    the feed's typed listings, then scores the master rows.
+    the feed's typed listings, then scores the master rows. For rows without a
+    readable year a second model uses brand and model alone.
     """
-    model = fit_mileage_model(mileage_training_rows(feed))
+    training = reuse(mileage_training_rows(feed))
+    by_age = fit_mileage_model(training)
+    by_name = _regression("km", ["make", "model"], []).fit(training)
     targets = cleaned_master(master).where(F.col("mileage") == sentinel).select(
         "workbook",
         "sheet_row",
@@ -105,7 +108,10 @@ def sentinel_mileage(feed: DataFrame, master: DataFrame, sentinel: str = SPEC.se
         parse_year("manufacture_year").alias("year"),
         parse_month("manufacture_month").alias("month"),
     )
-    scored = model.transform(targets.where("year IS NOT NULL").withColumn("age_months", _age_months("year", "month")))
+    columns = [*targets.columns, "prediction"]
+    dated = by_age.transform(targets.where("year IS NOT NULL").withColumn("age_months", _age_months("year", "month")))
+    undated = by_name.transform(targets.where("year IS NULL"))
+    scored = dated.select(*columns).unionByName(undated.select(*columns))
     return scored.select(
         "workbook",
         "sheet_row",
@@ -117,19 +123,21 @@ def sentinel_mileage(feed: DataFrame, master: DataFrame, sentinel: str = SPEC.se
     )
 
 
-def colour_votes(feed: DataFrame, codes: DataFrame, master: DataFrame) -> DataFrame:
+def colour_votes(feed: DataFrame, codes: DataFrame, master: DataFrame, least_share: float = 0.3) -> DataFrame:
     """English colour for each colour word missing from the code table.
 
-    Every feed listing with an untranslatable colour word votes with the colours
-    of the master rows sharing its city, brand, year and month. Both sides are
+    A word that the table has in another case is translated by it. For any other, every
+    feed listing with the word votes with the colours of the master rows sharing its
+    city, brand, model, year and month; where the best colour has less than
+    ``least_share`` of the votes, or nobody votes, no colour is suggested. Both sides are
     aggregated per key before they meet (master: colour counts per key; feed:
     word counts per key), so no pair of rows is ever built. The winning colour,
     its share of the votes and the number of votes are returned per word.
     """
-    keys = ["city", "make", "year", "month"]
-    known = bounded_broadcast(
-        codes.where(F.col("german").isNotNull()).select(F.col("german").alias("token")).distinct()
-    )
+    keys = ["city", "make", "model", "year", "month"]
+    known = codes.where("german is not null and english is not null")
+    exact = known.select(F.col("german").alias("token")).distinct()
+    any_case = known.groupBy(F.lower("german").alias("folded")).agg(F.min("english").alias("translated"))
     wide = pivot_attributes(
         feed, SPEC.entity_columns, SPEC.name_column, SPEC.value_column, SPEC.attributes, SPEC.order_columns
     )
@@ -139,11 +147,12 @@ def colour_votes(feed: DataFrame, codes: DataFrame, master: DataFrame) -> DataFr
             first_token(strip_whitespace("BodyColorText")).alias("token"),
             strip_whitespace("City").alias("city"),
             clean_brand(SPEC.make_column, SPEC.brand_rules).alias("make"),
+            strip_whitespace("model_text").alias("model"),
             strip_whitespace("FirstRegYear").alias("year"),
             strip_whitespace("FirstRegMonth").alias("month"),
         )
         .where(F.col("token") != "")
-        .join(known, "token", "left_anti")
+        .join(exact, "token", "left_anti")
         .groupBy("token", *keys)
         .agg(F.count(F.lit(1)).alias("n_listings"))
     )
@@ -154,6 +163,7 @@ def colour_votes(feed: DataFrame, codes: DataFrame, master: DataFrame) -> DataFr
             "color",
             "city",
             "make",
+            "model",
             F.col("manufacture_year").alias("year"),
             F.col("manufacture_month").alias("month"),
         )
@@ -169,11 +179,18 @@ def colour_votes(feed: DataFrame, codes: DataFrame, master: DataFrame) -> DataFr
         F.sum("votes").alias("n_votes"),
         F.max(F.struct("votes", F.col("color"))).alias("best"),
     )
-    return totals.select(
-        "token",
-        F.col("best.color").alias("english"),
-        (F.col("best.votes") / F.col("n_votes")).alias("confidence"),
-        F.col("n_votes").cast("bigint").alias("n_votes"),
+    share = F.col("best.votes") / F.col("n_votes")
+    by_case = F.col("translated").isNotNull()
+    return (
+        words.select("token", F.lower("token").alias("folded")).distinct()
+        .join(any_case, "folded", "left")
+        .join(totals, "token", "left")
+        .select(
+            "token",
+            F.when(by_case, F.col("translated")).when(share >= least_share, F.col("best.color")).alias("english"),
+            F.when(by_case, F.lit(1.0)).otherwise(share).alias("confidence"),
+            F.coalesce("n_votes", F.lit(0)).cast("bigint").alias("n_votes"),
+        )
     )
 
 

@@ -6,18 +6,21 @@ splits rows at embedded line breaks. These options avoid all of that:
 * every value is quoted and quotes are doubled (``escape='"'``), so commas,
   quotes, backslashes and line breaks survive;
 * NULL is written as a marker (the NUL character by default) and an empty
-  string as ``""``, so NULL, ``''`` and the text ``'null'`` stay distinct;
+  string as ``""``, so NULL, ``''`` and the text ``'null'`` stay distinct; a value
+  made only of markers gets one more, which the reader removes;
 * white space is never trimmed;
 * the reader parses multi-line records, with a declared schema.
 
-A value equal to the NULL marker itself would read back as NULL; callers whose
-data may contain it pass another ``null_marker``. Files are written by all
+Files are written by all
 tasks in parallel; multi-line files are read one task per file.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 NULL_MARKER = "\u0000"
@@ -52,6 +55,7 @@ def write_delimited(
     opts = _common(sep, null_marker) | {"quoteAll": "true", "emptyValue": '""', "lineSep": "\n"}
     if num_files is not None:
         df = df.repartition(num_files)
+    df = _marked(df, null_marker, lambda text: F.concat(F.lit(null_marker), text))
     df.write.mode(mode).options(**opts).csv(path)
 
 
@@ -64,15 +68,20 @@ def read_delimited(
 ) -> DataFrame:
     """Read a folder written by :func:`write_delimited` with a declared schema."""
     opts = _common(sep, null_marker) | {"multiLine": "true", "emptyValue": ""}
-    return spark.read.schema(schema).options(**opts).csv(path)
+    df = spark.read.schema(schema).options(**opts).csv(path)
+    return _marked(df, null_marker, lambda text: F.substring(text, len(null_marker) + 1, 2**31 - 1))
 
 
-def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, **options) -> DataFrame:
-    """Read plain header CSV files (for inputs not written by this library)."""
-    reader = spark.read.option("header", "true").option("encoding", "UTF-8")
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.options(**options).csv(path)
+def _marked(df: DataFrame, null_marker: str, change: Callable[[Column], Column]) -> DataFrame:
+    """``df`` with ``change`` applied to every text that consists of NULL markers only."""
+    return df.select(
+        *(
+            F.when((F.col(f"`{f.name}`") != "") & (F.replace(F.col(f"`{f.name}`"), F.lit(null_marker), F.lit("")) == ""), change(F.col(f"`{f.name}`")))
+            .otherwise(F.col(f"`{f.name}`")).alias(f.name)
+            if isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`")
+            for f in df.schema
+        )
+    )
 
 
 def scan_code_table(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
@@ -84,6 +93,37 @@ def scan_code_table(spark: SparkSession, path: str, sep: str = ";") -> DataFrame
     ).csv(path)
 
 
+RAW_FEED_COLUMNS = {
+    "ID": "listing_id",
+    "MakeText": "make_text",
+    "ModelText": "model_text",
+    "ModelTypeText": "model_type_text",
+    "TypeName": "type_name",
+    "TypeNameFull": "type_name_full",
+    "Attribute Names": "attribute_name",
+    "Attribute Values": "attribute_value",
+}
+
+
+def scan_feed_files(spark: SparkSession, path: str, supplier: str) -> DataFrame:
+    """Read a supplier's JSON Lines files as feed rows.
+
+    ``line_no`` rises with the lines of a file but counts bytes before a file's split, not
+    lines, so that large files are still read by many tasks. The time of a file is that of its
+    last change.
+    """
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in RAW_FEED_COLUMNS])
+    in_split = F.monotonically_increasing_id().bitwiseAND(F.lit(2**33 - 1))
+    return scan_json(spark, path, schema).select(
+        F.lit(supplier).alias("supplier"),
+        *(F.col(f"`{raw}`").alias(name) for raw, name in RAW_FEED_COLUMNS.items()),
+        F.col("_metadata.file_name").alias("file_name"),
+        (F.col("_metadata.file_block_start") + in_split + 1).alias("line_no"),
+        F.col("_metadata.file_modification_time").alias("sent_at"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+    )
+
+
 def scan_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read JSON Lines files with a declared schema (no inference pass)."""
     return spark.read.schema(schema).option("encoding", "UTF-8").json(path)

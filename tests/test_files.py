@@ -10,16 +10,18 @@ from feedmerge.sources.workbooks import iter_sheet_rows, read_workbooks, write_w
 # Made-up values chosen to break naive CSV and XML encodings.
 TRICKY = [None, "", " a ", "null", "NA", "line\nbreak", 'quo"te', "back\\slash", "comma,x", "ümlaut",
           "\\N", "  ", "\r\nx", '"', "tab\tx", "_x0041_", "ctl\x01char", "<&>"]
+# Values that look like the marker of NULL in delimited files; workbooks cannot hold them.
+MARKERS = ["\x00", "\x00\x00", "\x00a"]
 
 
-def _frame(spark):
+def _frame(spark, more=()):
     schema = T.StructType([T.StructField("i", T.StringType()), T.StructField("v", T.StringType())])
-    rows = [(str(i), v) for i, v in enumerate(TRICKY)] + [("dup", "same"), ("dup", "same")]
+    rows = [(str(i), v) for i, v in enumerate([*TRICKY, *more])] + [("dup", "same"), ("dup", "same")]
     return spark.createDataFrame(rows, schema)
 
 
 def test_csv_round_trip_is_exact(spark, tmp_path):
-    df = _frame(spark)
+    df = _frame(spark, MARKERS)
     folder = str(tmp_path / "csv")
     write_delimited(df.repartition(3), folder)
     back = read_delimited(spark, folder, df.schema)

@@ -24,7 +24,7 @@ def test_sentinel_rows_get_a_prediction(spark, tables):
 
     out = models.run_predict_sentinel_mileage(spark, tables)
     master = cleaned_master(read_master_table(spark, tables))
-    sentinel_rows = master.where("mileage = '0.0' AND manufacture_year RLIKE '^[0-9]{4}$'").count()
+    sentinel_rows = master.where("mileage = '0.0'").count()
     assert out.count() == sentinel_rows
     assert out.where("predicted_mileage < 0").count() == 0
 

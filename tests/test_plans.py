@@ -34,23 +34,27 @@ def test_top_lists_limit_each_group_before_the_shuffle(spark, tables):
         assert "WindowGroupLimit" in _plan(query(spark, tables))
 
 
-def test_broadcast_only_after_a_size_check(spark):
-    from feedmerge.operators.joins import bounded_broadcast
-
-    small = spark.createDataFrame([("a",), ("b",)], "k string")
-    big_side = spark.range(1000).selectExpr("IF(id % 2 = 0, 'a', 'c') AS k")
-    hinted = big_side.join(bounded_broadcast(small, row_limit=5), "k")
-    unhinted = big_side.join(bounded_broadcast(small, row_limit=1), "k")
-    assert "ResolvedHint" in hinted._jdf.queryExecution().analyzed().toString()
-    assert "ResolvedHint" not in unhinted._jdf.queryExecution().analyzed().toString()
-
-
-def test_narrow_inputs_are_spread_before_sorting(spark, tables):
-    from feedmerge.operators.partitioning import spread_narrow_input
-
-    feed = read_feed(spark, tables)
-    spread = spread_narrow_input(feed, ["supplier"])
-    if feed.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
-        assert "RepartitionByExpression" in spread._jdf.queryExecution().logical().toString()
-    wide = feed.repartition(spark.sparkContext.defaultParallelism * 2)
-    assert spread_narrow_input(wide, ["supplier"]) is wide
+def test_hot_merge_keys_are_split(spark):
+    """One key holds most rows: Spark must split its partition in the merge's joins."""
+    from feedmerge.operators.merge import flag_target_rows, hit_keys
+    from feedmerge.session import reuse
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        target = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 10 < 8, 'hot', string(id % 500)) as k", "string(id) as km")
+        source = spark.range(700).selectExpr("if(id = 0, 'hot', string(id)) as k")
+        flagged = flag_target_rows(target, reuse(hit_keys(source, ["k"])), ["k"], "km", "0", "action")
+        flagged.collect()
+        assert "skew=true" in flagged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)

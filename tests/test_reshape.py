@@ -84,3 +84,18 @@ def test_discovered_pivot_matches_brute_force(spark, tables):
     out = run_pivot_all_attributes(spark, tables)
     assert out.columns == list(spec.entity_columns) + names
     assert sorted((tuple(r) for r in out.collect()), key=repr) == expected
+
+
+def test_discovered_names_that_differ_in_case_can_be_written(spark, tmp_path):
+    feed = feed_rows(
+        spark,
+        [
+            ("S1", "1", "BMW", "BodyColorText", "rot", "f1", 1, 0, 1),
+            ("S1", "1", "BMW", "bodycolortext", "blau", "f1", 2, 0, 1),
+            ("S1", "1", "BMW", "Listing_Id", "x", "f1", 3, 0, 1),
+        ],
+    )
+    wide = pivot_discovered(feed, ["supplier", "listing_id"], "attribute_name", "attribute_value", ["line_no"])
+    wide.write.parquet(str(tmp_path / "wide"))
+    row = spark.read.parquet(str(tmp_path / "wide")).first().asDict()
+    assert row == {"supplier": "S1", "listing_id": "1", "BodyColorText": "rot", "Listing_Id_2": "x", "bodycolortext_2": "blau"}

@@ -46,3 +46,7 @@ def test_blank_and_usable(spark):
     values = [" a ", "", "  ", None, "null", " NULL ", "x"]
     assert _apply(spark, values, blank_to_null) == ["a", None, None, None, "null", "NULL", "x"]
     assert _apply(spark, values, is_usable_text) == [True, False, False, False, False, False, True]
+
+
+def test_a_final_line_break_is_part_of_the_value(spark):
+    assert _apply(spark, ["3.0\n", "3.0"], strip_decimal_suffix) == ["3.0\n", "3"]
