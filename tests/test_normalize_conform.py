@@ -23,8 +23,9 @@ def test_colour_lookup(spark):
 def test_colour_lookup_broadcasts(spark):
     codes = spark.createDataFrame([("rot", "Red")], "german string, english string")
     df = spark.range(10).selectExpr("id", "IF(id % 2 = 0, 'rot', 'x') AS BodyColorText")
-    plan = lookup_translate(df, codes, "BodyColorText", "german", "english", "color")._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan
+    translated = lookup_translate(df, codes, "BodyColorText", "german", "english", "color")
+    translated.collect()  # the size of a small code table may be known only at run time
+    assert "BroadcastHashJoin" in translated._jdf.queryExecution().executedPlan().toString()
 
 
 def test_split_value_unit(spark):
