@@ -2,6 +2,7 @@
 
 * ``sentinel_mileage``: a linear model of mileage from brand, model and
   registration date, applied to master rows holding the placeholder mileage.
+* ``price_estimates``: a linear model of asking prices, to flag mispriced listings.
 * ``colour_votes``: English colours for colour words the code table lacks, voted by
   the master rows that share the listing's other match-key parts.
 
@@ -14,7 +15,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmerge.functions.text import clean_brand, first_token, strip_whitespace
@@ -64,11 +65,10 @@ def _regression(label: str, categorical: list[str], numeric: list[str], reg: flo
     return Pipeline(stages=[*indexers, encoder, assembler, model])
 
 
-def _age_months(year: str, month: str):
+def _age_months(year: str | Column, month: str | Column) -> Column:
     """Months between the registration date and the start of the reference year."""
-    return ((F.lit(REFERENCE_YEAR) - F.col(year)) * 12 + (F.lit(1) - F.coalesce(F.col(month), F.lit(6)))).cast(
-        "double"
-    )
+    year, month = (F.col(c) if isinstance(c, str) else c for c in (year, month))
+    return ((F.lit(REFERENCE_YEAR) - year) * 12 + (F.lit(1) - F.coalesce(month, F.lit(6)))).cast("double")
 
 
 def mileage_training_rows(feed: DataFrame) -> DataFrame:
@@ -123,12 +123,12 @@ def sentinel_mileage(feed: DataFrame, master: DataFrame, sentinel: str = SPEC.se
     )
 
 
-def colour_votes(feed: DataFrame, codes: DataFrame, master: DataFrame, least_share: float = 0.3) -> DataFrame:
+def colour_votes(feed: DataFrame, codes: DataFrame, master: DataFrame, least_share: float = 0.5) -> DataFrame:
     """English colour for each colour word missing from the code table.
 
     A word that the table has in another case is translated by it. For any other, every
     feed listing with the word votes with the colours of the master rows sharing its
-    city, brand, model, year and month; where the best colour has less than
+    city, brand, model, year and month; where the best colour has no more than
     ``least_share`` of the votes, or nobody votes, no colour is suggested. Both sides are
     aggregated per key before they meet (master: colour counts per key; feed:
     word counts per key), so no pair of rows is ever built. The winning colour,
@@ -187,16 +187,72 @@ def colour_votes(feed: DataFrame, codes: DataFrame, master: DataFrame, least_sha
         .join(totals, "token", "left")
         .select(
             "token",
-            F.when(by_case, F.col("translated")).when(share >= least_share, F.col("best.color")).alias("english"),
+            F.when(by_case, F.col("translated")).when(share > least_share, F.col("best.color")).alias("english"),
             F.when(by_case, F.lit(1.0)).otherwise(share).alias("confidence"),
             F.coalesce("n_votes", F.lit(0)).cast("bigint").alias("n_votes"),
         )
     )
 
 
+# A price this many times above or below the estimate counts as wrong.
+MISPRICED_FACTOR = 2.5
+
+
+def price_features(feed: DataFrame, prices: DataFrame) -> DataFrame:
+    """One row per listing with an asking price: brand, model, age, mileage, power and
+    number of extras, and the logarithm of the price."""
+    identity = ["supplier", "listing_id"]
+    values = pivot_attributes(
+        feed, identity, SPEC.name_column, SPEC.value_column,
+        ("FirstRegMonth", "FirstRegYear", "Km", "Hp", "Properties"), SPEC.order_columns,
+    )
+    names = feed.groupBy(*identity).agg(
+        F.min(clean_brand(SPEC.make_column, SPEC.brand_rules)).alias("make"), F.min(strip_whitespace("model_text")).alias("model")
+    )
+    extras = F.when(F.col("Properties").isNull(), 0).otherwise(F.size(F.split("Properties", "[,;|]")))
+    return (
+        prices.where("asking_price > 0")
+        .join(values, identity)
+        .join(names, identity)
+        .select(
+            *identity, "asking_price", "make", "model",
+            _age_months(parse_year("FirstRegYear"), parse_month("FirstRegMonth")).alias("age_months"),
+            parse_km("Km").cast("double").alias("km"),
+            F.regexp_extract("Hp", "[0-9]+", 0).try_cast("double").alias("power"),
+            extras.cast("double").alias("extras"),
+            F.log(F.col("asking_price").cast("double")).alias("log_price"),
+        )
+    )
+
+
+def price_estimates(feed: DataFrame, prices: DataFrame) -> DataFrame:
+    """Estimated price of every listing with an asking price, and whether that price is off.
+
+    A linear model of the logarithm of the price is fitted twice: the second time without the
+    listings that the first one finds mispriced, so that wrong prices don't pull the estimate.
+    Unknown numbers are replaced by their average.
+    """
+    numeric = ["age_months", "km", "power", "extras"]
+    rows = reuse(price_features(feed, prices))
+    means = rows.agg(*(F.avg(c).alias(c) for c in numeric)).first().asDict()
+    rows = rows.fillna({name: mean if mean is not None else 0.0 for name, mean in means.items()})
+    off = F.abs(F.col("log_price") - F.col("prediction")) > F.log(F.lit(MISPRICED_FACTOR))
+    pipeline = _regression("log_price", ["make", "model"], numeric, reg=0.001)
+    first = pipeline.fit(rows).transform(rows)
+    final = pipeline.fit(first.where(~off).select(*rows.columns))
+    return final.transform(rows).select(
+        "supplier", "listing_id", "make", "model", "asking_price",
+        F.round(F.exp("prediction")).cast("bigint").alias("estimated_price"), off.alias("mispriced"),
+    )
+
+
 # ------------------------------------------------------------- queries
 
 
+def run_price_estimate_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return price_estimates(read_feed(spark, tables_dir), spark.read.parquet(f"{tables_dir}/asking_prices.parquet"))
+
+
 def run_predict_sentinel_mileage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sentinel_mileage(read_feed(spark, tables_dir), read_master_table(spark, tables_dir))
 

@@ -44,3 +44,11 @@ def test_colour_votes_follow_the_master(spark):
     master = spark.createDataFrame([master_row(2, "Red"), master_row(3, "Red"), master_row(4, "Blue")], MASTER_SCHEMA)
     got = [tuple(r) for r in models.colour_votes(feed, codes, master).collect()]
     assert got == [("hellrot", "Red", 2 / 3, 6)]
+
+
+def test_price_estimates_are_near_and_flag_wrong_prices(spark, data_dir):
+    out = models.run_price_estimate_model(spark, f"{data_dir}/sf0.01").toPandas()
+    ratio = (out["estimated_price"] / out["asking_price"]).where(lambda r: r > 1, out["asking_price"] / out["estimated_price"])
+    assert ratio.median() < 1.3
+    assert not out.duplicated(["supplier", "listing_id", "asking_price"]).any()
+    assert 0 < out["mispriced"].mean() < 0.1
