@@ -6,9 +6,6 @@ import random
 
 import pytest
 
-WHITE = " \t\n\x0b\x0c\r"
-
-
 def prose(seed: int, words: int, vocabulary: int = 400) -> str:
     """Made-up sentences that differ by seed."""
     draw = random.Random(seed)
