@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+
 def prose(seed: int, words: int, vocabulary: int = 400) -> str:
     """Made-up sentences that differ by seed."""
     draw = random.Random(seed)
