@@ -14,14 +14,14 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedmerge.operators.reshape import latest_value
 from feedmerge.operators.stats import utc_date
-from feedmerge.session import is_complete_table, list_names, new_work_dir, rename_path, reuse
-from feedmerge.sources.tables import read_feed
+from feedmerge.session import checkpoint_root, input_fingerprint, reuse
+from feedmerge.sources.stages import StageStore
+from feedmerge.sources.tables import read_feed, table_path
 from feedmerge.spec import CAR_LISTINGS, FeedSpec
 from feedmerge.streaming.tables import BatchPartitionedTable
 
@@ -196,199 +196,87 @@ def listing_changes(
 # ------------------------------------------------------------- upsert table
 
 
-def _row_order(spec: FeedSpec) -> Column:
-    return F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(spec.order_columns)])
+def _merged_columns(spec: FeedSpec) -> list[str]:
+    return ["__desc", *(f"__{a}" for a in spec.attributes), "last_sent_at"]
 
 
-def state_delta(rows: DataFrame, new_pairs: DataFrame | None = None, spec: FeedSpec = SPEC) -> DataFrame:
-    """Mergeable state of a set of feed rows: per listing, the latest
-    ``(order, value)`` of each attribute and of the descriptive fields, the
-    latest ``sent_at`` and the number of files not seen before.
+def state_delta(rows: DataFrame, spec: FeedSpec = SPEC) -> DataFrame:
+    """What each file of ``rows`` says about each listing: the latest ``(order, value)`` of
+    every attribute and of the descriptive fields, and the latest ``sent_at``.
 
-    ``new_pairs`` holds the (supplier, listing_id, file_name) pairs that are new
-    to the table; without it every file of ``rows`` counts as new.
+    Rows without a listing id are kept, as they tell that their file was applied.
     """
-    order = _row_order(spec)
+    order = F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(spec.order_columns)])
     name, value = F.col(spec.name_column), F.col(spec.value_column)
-    delta = (
-        rows.where(F.col("listing_id").isNotNull())
-        .groupBy(*ID)
-        .agg(
-            F.max(F.struct(order.alias("o"), F.struct("make_text", "model_text").alias("v"))).alias("__desc"),
-            *[
-                F.max(
-                    F.when((name == a) & value.isNotNull(), F.struct(order.alias("o"), value.alias("v")))
-                ).alias(f"__{a}")
-                for a in spec.attributes
-            ],
-            F.max("sent_at").alias("last_sent_at"),
-            F.count_distinct("file_name").alias("n_files"),
-        )
-    )
-    if new_pairs is None:
-        return delta
-    counts = new_pairs.groupBy(*ID).agg(F.count(F.lit(1)).alias("__new_files"))
-    return (
-        delta.drop("n_files")
-        .join(counts, ID, "left")
-        .withColumn("n_files", F.coalesce(F.col("__new_files"), F.lit(0)).cast("bigint"))
-        .drop("__new_files")
-    )
-
-
-def combine_states(old: DataFrame, delta: DataFrame, spec: FeedSpec = SPEC) -> DataFrame:
-    """Upsert ``delta`` into ``old`` by (supplier, listing_id).
-
-    Values keep their row order, so the later row wins whichever side it comes
-    from; file counts add up because each file is applied once.
-    """
-    o, d = old.alias("o"), delta.alias("d")
-    merged = ["__desc"] + [f"__{a}" for a in spec.attributes] + ["last_sent_at"]
-    return o.join(d, ID, "full").select(
-        *ID,
-        *[F.greatest(F.col(f"o.{c}"), F.col(f"d.{c}")).alias(c) for c in merged],
-        (F.coalesce(F.col("o.n_files"), F.lit(0)) + F.coalesce(F.col("d.n_files"), F.lit(0)))
-        .cast("bigint")
-        .alias("n_files"),
-    )
-
-
-def state_view(state: DataFrame, spec: FeedSpec = SPEC) -> DataFrame:
-    """The published columns of a mergeable state table."""
-    return state.select(
-        *ID,
-        F.col("__desc.v.make_text").alias("make_text"),
-        F.col("__desc.v.model_text").alias("model_text"),
-        *[F.col(f"__{a}.v").alias(a) for a in spec.attributes],
-        "last_sent_at",
-        "n_files",
+    return rows.groupBy(*ID, "file_name").agg(
+        F.max(F.struct(order.alias("o"), F.struct("make_text", "model_text").alias("v"))).alias("__desc"),
+        *[
+            F.max(F.when((name == a) & value.isNotNull(), F.struct(order.alias("o"), value.alias("v")))).alias(f"__{a}")
+            for a in spec.attributes
+        ],
+        F.max("sent_at").alias("last_sent_at"),
     )
 
 
 class ListingsTable:
-    """A listings table kept up to date by upserts, with the logs that make
-    upserts exactly-once.
-
-    Layout under ``root``:
-
-    * ``versions/v<N>/state`` - the whole table after the N-th commit;
-    * ``versions/v<N>/files`` - every file applied up to that commit, when whole
-      files are upserted (a file is applied once, so per-commit file counts add
-      up exactly);
-    * ``pairs/batch=<N>`` - the (supplier, listing_id, file_name) pairs first
-      seen by commit N, when rows of one file may arrive over several commits
-      (a stream); each commit appends only its new pairs.
-
-    A version is written to a private folder and renamed into place, so it is
-    complete or absent. Restarting continues after the last complete version;
-    a re-run commit finds its pair partition already written and reuses it.
+    """A listings table kept up to date by upserts.
+
+    An upsert appends what its files say about each listing (:func:`state_delta`), and reading
+    the table combines that. Later rows win by their own order, and files are counted by name.
+    So neither the order of upserts nor applying a file twice, in one commit or in several,
+    changes the table, and a commit costs as much as the rows it brings.
     """
 
     def __init__(self, spark: SparkSession, root: str, spec: FeedSpec = SPEC):
-        self.spark = spark
-        self.root = root.rstrip("/")
         self.spec = spec
-        self.pair_log = BatchPartitionedTable(spark, f"{self.root}/pairs")
-
-    def _versions(self) -> list[int]:
-        out = []
-        for n in list_names(self.spark, f"{self.root}/versions"):
-            if n.startswith("v") and n[1:].isdigit():
-                out.append(int(n[1:]))
-        return sorted(out)
-
-    def latest_version(self) -> int:
-        v = self._versions()
-        return v[-1] if v else 0
-
-    def state(self) -> DataFrame | None:
-        v = self.latest_version()
-        if v == 0:
-            return None
-        return self.spark.read.parquet(f"{self.root}/versions/v{v}/state")
-
-    def applied_files(self) -> DataFrame | None:
-        v = self.latest_version()
-        if v == 0 or not is_complete_table(self.spark, f"{self.root}/versions/v{v}/files"):
-            return None
-        return self.spark.read.parquet(f"{self.root}/versions/v{v}/files")
+        self.deltas = BatchPartitionedTable(spark, f"{root.rstrip('/')}/deltas")
+        self.landings = StageStore(spark, f"{root.rstrip('/')}/landings")
+
+    def upsert(self, rows: DataFrame, commit: int | None = None) -> None:
+        """Apply feed rows as one commit. Callers that number their commits can repeat one
+        after a failure: a commit that exists is skipped."""
+        number = max(self.deltas.batches(), default=-1) + 1 if commit is None else commit
+        self.deltas.write(number, state_delta(rows, self.spec))
 
     def table(self) -> DataFrame:
-        state = self.state()
-        if state is None:
-            raise ValueError("the listings table has no committed version yet")
-        return state_view(state, self.spec)
-
-    def upsert(
-        self, rows: DataFrame, version: int | None = None, skip_applied_files: bool = True
-    ) -> bool:
-        """Apply feed rows as one commit.
-
-        With ``skip_applied_files`` the commit applies whole files: rows of files
-        applied by earlier commits are ignored, so re-delivering a file is a
-        no-op. Without it (stream batches, where one file's rows can span
-        batches) file counts are kept exact through the pair log. ``version``
-        makes the commit idempotent for callers that number their batches: a
-        version that exists is skipped. Returns whether a version was committed.
-        """
-        current = self.latest_version()
-        if version is not None and version <= current:
-            return False
-        target = current + 1 if version is None else version
-        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-        files = None
-        new_pairs = None
-        if skip_applied_files:
-            applied = self.applied_files()
-            if applied is not None:
-                rows = rows.join(applied, "file_name", "left_anti")
-            files = rows.select("file_name").distinct()
-            if applied is not None:
-                files = applied.unionByName(files).distinct()
-        else:
-            batch_pairs = rows.where(F.col("listing_id").isNotNull()).select(*ID, "file_name").distinct()
-            earlier = self.pair_log.read(before_batch=target)
-            if earlier is not None:
-                batch_pairs = batch_pairs.join(earlier.select(*ID, "file_name"), ID + ["file_name"], "left_anti")
-            self.pair_log.write(target, batch_pairs)
-            new_pairs = self.pair_log.read().where(F.col("batch") == target).drop("batch")
-        delta = state_delta(rows, new_pairs, self.spec)
-        old = self.state()
-        new_state = delta if old is None else combine_states(old, delta, self.spec)
-        attempt = f"{self.root}/versions/_attempts/v{target}-{uuid.uuid4().hex}"
-        new_state.write.parquet(f"{attempt}/state")
-        if files is not None:
-            files.write.parquet(f"{attempt}/files")
-        rows.unpersist()
-        rename_path(self.spark, attempt, f"{self.root}/versions/v{target}")
-        return True
-
-    def upsert_files_in_arrival_order(self, feed: DataFrame, batch_days: int = 7) -> None:
-        """Apply the feed file by file in order of each file's first arrival.
-
-        Files are committed in groups covering ``batch_days`` UTC days of first
-        arrival: the result equals applying them one at a time, because the
-        upsert is order-insensitive, and the number of commits is bounded by
-        the time span, not by the number of files. The feed is landed once,
-        partitioned by batch, so each commit reads only its own files.
+        """The current state of every listing."""
+        deltas = self.deltas.read()
+        if deltas is None:
+            raise ValueError("the listings table has no commit yet")
+        state = deltas.where(F.col("listing_id").isNotNull()).groupBy(*ID).agg(
+            *(F.max(c).alias(c) for c in _merged_columns(self.spec)), F.count_distinct("file_name").alias("n_files")
+        )
+        return state.select(
+            *ID,
+            F.col("__desc.v.make_text").alias("make_text"),
+            F.col("__desc.v.model_text").alias("model_text"),
+            *[F.col(f"__{a}.v").alias(a) for a in self.spec.attributes],
+            "last_sent_at",
+            "n_files",
+        )
+
+    def upsert_new_files(self, feed: DataFrame, batch_days: int = 7) -> None:
+        """Apply the files of ``feed`` that were not applied yet, in order of first arrival.
+
+        A commit takes the files of ``batch_days`` UTC days of first arrival, so the number of
+        commits depends on the time span, not on the number of files. After a stop, the next
+        call continues with the first file that has no commit. The new files are landed once,
+        partitioned by commit, so that each commit reads only its own.
         """
-        landing = f"{self.root}/landing"
-        if not is_complete_table(self.spark, landing):
-            batch = F.floor(
-                F.unix_date(utc_date(F.min("received_at"))) / F.lit(batch_days)
-            ).cast("int")
-            first_arrival = feed.groupBy("file_name").agg(batch.alias("__batch"))
-            attempt = f"{self.root}/_attempts/landing-{uuid.uuid4().hex}"
-            feed.join(first_arrival, "file_name").write.partitionBy("__batch").parquet(attempt)
-            rename_path(self.spark, attempt, landing)
-        landed = self.spark.read.parquet(landing)
-        pending = landed.select("file_name", "__batch").distinct()
-        applied = self.applied_files()
+        period = F.floor(F.unix_date(utc_date(F.min("received_at"))) / F.lit(batch_days)).cast("int")
+        new = feed.groupBy("file_name").agg(period.alias("__period"))
+        applied = self.deltas.read()
         if applied is not None:
-            pending = pending.join(applied, "file_name", "left_anti")
-        batches = [r[0] for r in pending.select("__batch").distinct().orderBy("__batch").collect()]
-        for b in batches:
-            self.upsert(landed.where(F.col("__batch") == F.lit(b)).drop("__batch"))
+            new = new.join(applied.select("file_name").distinct(), "file_name", "left_anti")
+        new = reuse(new)
+        periods = [row[0] for row in new.select("__period").distinct().orderBy("__period").collect()]
+        if not periods:
+            return
+        name = f"landing-{uuid.uuid4().hex}"
+        landed = self.landings.materialize(name, feed.join(new, "file_name"), partition_by=["__period"])
+        for number in periods:
+            self.upsert(landed.where(F.col("__period") == number))
+        self.landings.remove(name)
 
 
 # ------------------------------------------------------------- queries
@@ -415,13 +303,12 @@ def run_listing_changes(
     return listing_changes(read_feed(spark, tables_dir), t1, t2)
 
 
-def run_upsert_listings_table(
-    spark: SparkSession, tables_dir: str, batch_days: int = 7
-) -> DataFrame:
-    """Build the listings table by upserting the feed's files in arrival order,
-    one commit per ``batch_days`` of arrivals."""
-    table = ListingsTable(spark, new_work_dir(spark, "upsert_listings_table"))
-    table.upsert_files_in_arrival_order(read_feed(spark, tables_dir), batch_days)
+def run_upsert_listings_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The listings table after upserting the feed's files in arrival order. Its folder depends
+    on the input files, so a second call continues where a stopped one ended."""
+    key = input_fingerprint(spark, [table_path(tables_dir, "supplier_feed")])
+    table = ListingsTable(spark, f"{checkpoint_root(spark)}/feedmerge/upsert_listings_table/{key}")
+    table.upsert_new_files(read_feed(spark, tables_dir))
     return table.table()
 
 

@@ -57,20 +57,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def is_complete_table(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a table whose write job committed."""
-    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
-
-
-def rename_path(spark: SparkSession, src: str, dst: str) -> None:
-    """Rename a folder in one file-system call (atomic on HDFS and local disks)."""
-    fs, hsrc = _fs(spark, src)
-    _, hdst = _fs(spark, dst)
-    parent = hdst.getParent()
-    if parent is not None and not fs.exists(parent):
-        fs.mkdirs(parent)
-    if not fs.rename(hsrc, hdst):
-        raise OSError(f"could not rename {src} to {dst}")
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, which happens in one step on every file system."""
+    fs, hpath = _fs(spark, path)
+    fs.create(hpath, True).close()
 
 
 def delete_path(spark: SparkSession, path: str) -> None:

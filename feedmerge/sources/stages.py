@@ -1,23 +1,28 @@
 """Stage tables: phase outputs persisted so that each is complete or absent.
 
-A stage is written to a private attempt folder and renamed into place once the
-Spark write job has committed (its ``_SUCCESS`` marker exists). A reader or a
-restarted job therefore never sees half a table, and a stage that is already
-complete is read back instead of being recomputed. Writing a stage also cuts the
+Every attempt to write a stage has a folder of its own, where it stays. Once the Spark write
+job has committed, an empty marker file that names the attempt publishes it. Creating one file
+is a single step on every storage system, object stores included, while renaming a folder is
+not. A reader or a restarted job therefore never sees half a table, and a stage that is
+already published is read back instead of being recomputed. Writing a stage also cuts the
 lineage of later phases, so a lost executor never recomputes earlier phases.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedmerge.session import is_complete_table, rename_path
+from feedmerge.session import create_marker, delete_path, list_names
 
 
 class StageStore:
-    """A folder of named stage tables (Parquet)."""
+    """A folder of named stage tables (Parquet), written by one job at a time.
+
+    Data lies in ``<root>/<name>/attempt=<id>``, markers in ``<root>/_published``.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -25,23 +30,38 @@ class StageStore:
         self.written: list[str] = []
         self.reused: list[str] = []
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+    def published(self) -> dict[str, str]:
+        """The folder of each complete stage, by name."""
+        markers = (marker.rpartition("@") for marker in list_names(self.spark, f"{self.root}/_published"))
+        return {name: f"{self.root}/{name}/attempt={attempt}" for name, _, attempt in markers}
 
     def is_complete(self, name: str) -> bool:
-        return is_complete_table(self.spark, self.path(name))
+        return name in self.published()
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        return self.spark.read.parquet(self.published()[name])
 
-    def materialize(self, name: str, df: DataFrame) -> DataFrame:
+    def materialize(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Persist ``df`` as stage ``name`` unless it is already complete; return
         the stored table."""
         if self.is_complete(name):
             self.reused.append(name)
             return self.read(name)
-        attempt = f"{self.root}/_attempts/{name}-{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(attempt)
-        rename_path(self.spark, attempt, self.path(name))
+        attempt = uuid.uuid4().hex
+        folder = f"{self.root}/{name}/attempt={attempt}"
+        try:
+            df.write.mode("errorifexists").partitionBy(*partition_by).parquet(folder)
+        except Exception:
+            delete_path(self.spark, folder)
+            raise
+        create_marker(self.spark, f"{self.root}/_published/{name}@{attempt}")
         self.written.append(name)
         return self.read(name)
+
+    def remove(self, name: str) -> None:
+        """Withdraw and delete a stage that this object wrote; others stay."""
+        if name in self.written:
+            folder = self.published()[name]
+            delete_path(self.spark, f"{self.root}/_published/{name}@{folder.rpartition('=')[2]}")
+            delete_path(self.spark, folder)
+            self.written.remove(name)

@@ -1,5 +1,6 @@
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from feedmerge.plans.listing_state import ListingsTable, listing_state
@@ -24,9 +25,9 @@ def test_upserts_in_any_order_equal_the_batch_state(spark, tmp_path):
         ],
     )
     table = ListingsTable(spark, str(tmp_path / "listings"))
-    assert table.upsert(feed.where(F.col("file_name") == "f2"))
-    assert table.upsert(feed.where(F.col("file_name") == "f1"))
-    assert table.upsert(feed)  # both files again: a no-op commit
+    table.upsert(feed.where(F.col("file_name") == "f2"))
+    table.upsert(feed.where(F.col("file_name") == "f1"))
+    table.upsert(feed)  # both files again change nothing
     got = table.table()
     expected = listing_state(feed)
     assert _rows(got) == _rows(expected)
@@ -43,12 +44,37 @@ def test_stream_style_batches_split_a_file(spark, tmp_path):
         ],
     )
     table = ListingsTable(spark, str(tmp_path / "listings"))
-    table.upsert(feed.where("line_no = 1"), version=1, skip_applied_files=False)
-    table.upsert(feed.where("line_no = 2"), version=2, skip_applied_files=False)
-    assert not table.upsert(feed.where("line_no = 2"), version=2, skip_applied_files=False)
+    table.upsert(feed.where("line_no = 1"), 1)
+    table.upsert(feed.where("line_no = 2"), 2)
+    table.upsert(feed.where("line_no = 2"), 2)
     assert _rows(table.table()) == _rows(listing_state(feed))
 
 
+def test_a_stopped_upsert_continues_with_the_first_file_not_applied(spark, tmp_path, monkeypatch):
+    day = 24 * 60
+    rows = [("S1", str(n % 3), "BMW", "Km", str(n), f"f{n}", 1, n * 10 * day, n * 10 * day) for n in range(4)]
+    feed = feed_rows(spark, [*rows, ("S1", None, "BMW", "Km", "5", "f9", 1, 50 * day, 50 * day)])
+    upsert, applied = ListingsTable.upsert, []
+
+    def stops_at_the_third(self, files):
+        if len(applied) == 2:
+            raise RuntimeError("made-up stop")
+        applied.append(sorted(row.file_name for row in files.select("file_name").distinct().collect()))
+        upsert(self, files)
+
+    monkeypatch.setattr(ListingsTable, "upsert", stops_at_the_third)
+    with pytest.raises(RuntimeError):
+        ListingsTable(spark, str(tmp_path)).upsert_new_files(feed)
+    assert applied == [["f0"], ["f1"]]
+    applied.clear()
+    monkeypatch.setattr(ListingsTable, "upsert", lambda self, files: (applied.append(files.count()), upsert(self, files)))
+    table = ListingsTable(spark, str(tmp_path))
+    table.upsert_new_files(feed)
+    assert applied == [1, 1, 1]
+    table.upsert_new_files(feed)
+    assert len(applied) == 3 and _rows(table.table()) == _rows(listing_state(feed))
+
+
 def test_history_of_a_hot_listing_is_split_by_day(spark):
     from feedmerge.plans.listing_state import attribute_history
 
