@@ -116,9 +116,11 @@ class FeedInputs:
 
     @classmethod
     def from_files(
-        cls, spark: SparkSession, feed_files: str, supplier: str, code_file: str, field_map: DataFrame, master: DataFrame
+        cls, spark: SparkSession, feed_files: str, code_file: str, field_map: DataFrame, master: DataFrame,
+        supplier: str | None = None,
     ) -> FeedInputs:
-        """A supplier's JSON Lines files and a ``;``-separated colour code table as delivered."""
+        """JSON Lines feed files and a ``;``-separated colour code table as delivered;
+        ``supplier`` names the sender where the lines don't."""
         return cls(scan_feed_files(spark, feed_files, supplier), scan_code_table(spark, code_file), field_map, master)
 
 
@@ -200,16 +202,21 @@ def run_integration(
     return IntegrationJob(spark, new_work_dir(spark, job), spec).run(inputs)
 
 
+def conform_cleaned(
+    listings: DataFrame, codes: DataFrame, field_map: DataFrame, keep: tuple[str, ...] = (), spec: FeedSpec = CAR_LISTINGS
+) -> DataFrame:
+    """Phases two to four on ``listings``, with the cleaning that the whole job does between
+    phases. Columns of ``keep`` follow the target columns; texts among them are cleaned too."""
+    extracted = extract_consumption(normalize_listings(clean_strings(listings), codes, spec), spec)
+    conformed = clean_strings(conform_to_schema(extracted, field_mappings(field_map), keep))
+    return conformed.withColumnsRenamed({f"__keep_{k}": k for k in keep})
+
+
 def conformed_rows(inputs: FeedInputs, keep: tuple[str, ...] = (), spec: FeedSpec = CAR_LISTINGS) -> DataFrame:
     """Phases one to four as inside the whole job (with the stage cleaning),
     without writing stages. Columns of ``keep`` (for example supplier and
     listing_id) are carried along after the target columns, for reports."""
-    listings = clean_strings(feed_to_listings(inputs.feed, spec))
-    extracted = extract_consumption(normalize_listings(listings, inputs.codes, spec), spec)
-    conformed = clean_strings(
-        conform_to_schema(extracted, field_mappings(inputs.field_map), keep)
-    )
-    return conformed.withColumnsRenamed({f"__keep_{k}": k for k in keep})
+    return conform_cleaned(feed_to_listings(inputs.feed, spec), inputs.codes, inputs.field_map, keep, spec)
 
 
 # ------------------------------------------------- queries over table folders
@@ -275,23 +282,9 @@ def merged_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------- reference SQL (DuckDB)
 
-_ATTRS = [
-    "BodyColorText",
-    "BodyTypeText",
-    "City",
-    "ConditionTypeText",
-    "ConsumptionTotalText",
-    "FirstRegMonth",
-    "FirstRegYear",
-    "Km",
-    "TransmissionTypeText",
-]
-_ENTITY = "supplier, listing_id, make_text, model_text, model_type_text, type_name, type_name_full"
-_TARGET = (
-    "carType, color, condition, currency, drive, city, country, make, manufacture_year, "
-    "mileage, mileage_unit, model, model_variant, price_on_request, type, zip, "
-    "manufacture_month, fuel_consumption_unit"
-)
+_ATTRS = list(CAR_LISTINGS.attributes)
+_ENTITY = ", ".join(CAR_LISTINGS.entity_columns)
+_TARGET = ", ".join(CAR_LISTINGS.target_columns)
 
 # Phase one: earliest non-NULL value per declared attribute.
 FEED_TO_LISTINGS_SQL = (
@@ -434,3 +427,12 @@ def conformed_clean_ctes(keep: tuple[str, ...] = ()) -> str:
         f"c0 AS ({_conform_sql('e', keep)}), "
         f"src AS ({_clean_all('c0', _TARGET.split(', ') + list(keep))}), tgt AS ({_MASTER_CLEAN_SQL})"
     )
+
+
+# The same phases over any ``l0`` of listings, keeping supplier and listing_id as delivered.
+CONFORMED_BY_LISTING_CTES = (
+    f"l AS (SELECT supplier, listing_id, {', '.join(f'{_clean(c)} AS {c}' for c in _LISTING_COLS[2:])} FROM l0), "
+    f"n AS ({_normalize_sql('l')}), e AS ({_extract_sql('n')}), "
+    f"c0 AS ({_conform_sql('e', ('supplier', 'listing_id'))}), "
+    f"src AS (SELECT supplier, listing_id, {', '.join(f'{_clean(c)} AS {c}' for c in _TARGET.split(', '))} FROM c0)"
+)

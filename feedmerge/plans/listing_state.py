@@ -13,8 +13,9 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedmerge.operators.reshape import latest_value
@@ -196,20 +197,26 @@ def listing_changes(
 # ------------------------------------------------------------- upsert table
 
 
-def _merged_columns(spec: FeedSpec) -> list[str]:
+def merged_columns(spec: FeedSpec) -> list[str]:
     return ["__desc", *(f"__{a}" for a in spec.attributes), "last_sent_at"]
 
 
-def state_delta(rows: DataFrame, spec: FeedSpec = SPEC) -> DataFrame:
+def state_values(described: Sequence[str], spec: FeedSpec = SPEC) -> list[Column]:
+    """The plain values of combined deltas: ``described`` fields, then the attributes."""
+    return [F.col(f"__desc.v.{c}").alias(c) for c in described] + [F.col(f"__{a}.v").alias(a) for a in spec.attributes]
+
+
+def state_delta(rows: DataFrame, spec: FeedSpec = SPEC, by: Sequence[str] = (*ID, "file_name")) -> DataFrame:
     """What each file of ``rows`` says about each listing: the latest ``(order, value)`` of
     every attribute and of the descriptive fields, and the latest ``sent_at``.
 
-    Rows without a listing id are kept, as they tell that their file was applied.
+    Taking the maximum of each column combines the rows of several files, or of several
+    listings. Rows without a listing id are kept, as they tell that their file was applied.
     """
     order = F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(spec.order_columns)])
     name, value = F.col(spec.name_column), F.col(spec.value_column)
-    return rows.groupBy(*ID, "file_name").agg(
-        F.max(F.struct(order.alias("o"), F.struct("make_text", "model_text").alias("v"))).alias("__desc"),
+    return rows.groupBy(*by).agg(
+        F.max(F.struct(order.alias("o"), F.struct("make_text", "model_text", "type_name").alias("v"))).alias("__desc"),
         *[
             F.max(F.when((name == a) & value.isNotNull(), F.struct(order.alias("o"), value.alias("v")))).alias(f"__{a}")
             for a in spec.attributes
@@ -244,16 +251,9 @@ class ListingsTable:
         if deltas is None:
             raise ValueError("the listings table has no commit yet")
         state = deltas.where(F.col("listing_id").isNotNull()).groupBy(*ID).agg(
-            *(F.max(c).alias(c) for c in _merged_columns(self.spec)), F.count_distinct("file_name").alias("n_files")
-        )
-        return state.select(
-            *ID,
-            F.col("__desc.v.make_text").alias("make_text"),
-            F.col("__desc.v.model_text").alias("model_text"),
-            *[F.col(f"__{a}.v").alias(a) for a in self.spec.attributes],
-            "last_sent_at",
-            "n_files",
+            *(F.max(c).alias(c) for c in merged_columns(self.spec)), F.count_distinct("file_name").alias("n_files")
         )
+        return state.select(*ID, *state_values(("make_text", "model_text"), self.spec), "last_sent_at", "n_files")
 
     def upsert_new_files(self, feed: DataFrame, batch_days: int = 7) -> None:
         """Apply the files of ``feed`` that were not applied yet, in order of first arrival.
@@ -317,7 +317,7 @@ def run_upsert_listings_table(spark: SparkSession, tables_dir: str) -> DataFrame
 _ORDER_DESC = "sent_at DESC, file_name DESC, line_no DESC"
 
 
-def _state_sql(where: str = "") -> str:
+def _state_sql(where: str = "", described: str = "make_text, model_text") -> str:
     cond = "listing_id IS NOT NULL" + (f" AND {where}" if where else "")
     attrs = ", ".join(
         f"first(attribute_value ORDER BY {_ORDER_DESC}) "
@@ -325,8 +325,9 @@ def _state_sql(where: str = "") -> str:
         for a in SPEC.attributes
     )
     return (
-        f"SELECT supplier, listing_id, first(make_text ORDER BY {_ORDER_DESC}) AS make_text, "
-        f"first(model_text ORDER BY {_ORDER_DESC}) AS model_text, {attrs}, "
+        f"SELECT supplier, listing_id, "
+        + ", ".join(f"first({c} ORDER BY {_ORDER_DESC}) AS {c}" for c in described.split(", "))
+        + f", {attrs}, "
         f"max(sent_at) AS last_sent_at, count(DISTINCT file_name) AS n_files "
         f"FROM supplier_feed WHERE {cond} GROUP BY supplier, listing_id"
     )
@@ -337,6 +338,7 @@ def _ts(moment: dt.datetime) -> str:
 
 
 LISTING_LATEST_STATE_SQL = _state_sql()
+NAMED_LISTING_STATE_SQL = _state_sql(described="make_text, model_text, type_name")
 UPSERT_LISTINGS_TABLE_SQL = LISTING_LATEST_STATE_SQL
 LISTING_STATE_AS_OF_SQL = _state_sql(f"received_at <= {_ts(AS_OF)}")
 

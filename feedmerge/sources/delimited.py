@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedmerge.spec import FEED_SCHEMA
+
 NULL_MARKER = "\u0000"
 
 
@@ -85,12 +87,11 @@ def _marked(df: DataFrame, null_marker: str, change: Callable[[Column], Column])
 
 
 def scan_code_table(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
-    """Read a delimited code table (``german;english`` with a header); blank
-    lines are skipped by the CSV reader."""
+    """Read a delimited code table (``german;english`` with a header). Blank lines are skipped;
+    quoted values may hold separators, line breaks and doubled quotes."""
     schema = T.StructType([T.StructField("german", T.StringType()), T.StructField("english", T.StringType())])
-    return spark.read.schema(schema).option("header", "true").option("sep", sep).option(
-        "encoding", "UTF-8"
-    ).csv(path)
+    options = {"header": "true", "sep": sep, "encoding": "UTF-8", "multiLine": "true", "escape": '"', "emptyValue": ""}
+    return spark.read.schema(schema).options(**options).csv(path)
 
 
 RAW_FEED_COLUMNS = {
@@ -105,23 +106,28 @@ RAW_FEED_COLUMNS = {
 }
 
 
-def scan_feed_files(spark: SparkSession, path: str, supplier: str) -> DataFrame:
-    """Read a supplier's JSON Lines files as feed rows.
+def scan_feed_files(spark: SparkSession, path: str, supplier: str | None = None) -> DataFrame:
+    """Read delivered JSON Lines files as feed rows.
 
-    ``line_no`` rises with the lines of a file but counts bytes before a file's split, not
-    lines, so that large files are still read by many tasks. The time of a file is that of its
-    last change.
+    Lines may carry supplier, file_name, line_no, sent_at and received_at under these names.
+    Where they don't, the supplier is ``supplier``, the file is the one read, and its times are
+    that of its last change. ``line_no`` then rises with the lines of a file but counts bytes
+    before a file's split, not lines, so that large files are still read by many tasks.
     """
-    schema = T.StructType([T.StructField(name, T.StringType()) for name in RAW_FEED_COLUMNS])
+    carried = [f for f in FEED_SCHEMA if f.name not in RAW_FEED_COLUMNS.values()]
+    schema = T.StructType([*(T.StructField(name, T.StringType()) for name in RAW_FEED_COLUMNS), *carried])
     in_split = F.monotonically_increasing_id().bitwiseAND(F.lit(2**33 - 1))
+    otherwise = {
+        "supplier": F.lit(supplier),
+        "file_name": F.col("_metadata.file_name"),
+        "line_no": F.col("_metadata.file_block_start") + in_split + 1,
+        "sent_at": F.col("_metadata.file_modification_time"),
+        "received_at": F.col("_metadata.file_modification_time"),
+    }
     return scan_json(spark, path, schema).select(
-        F.lit(supplier).alias("supplier"),
         *(F.col(f"`{raw}`").alias(name) for raw, name in RAW_FEED_COLUMNS.items()),
-        F.col("_metadata.file_name").alias("file_name"),
-        (F.col("_metadata.file_block_start") + in_split + 1).alias("line_no"),
-        F.col("_metadata.file_modification_time").alias("sent_at"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
-    )
+        *(F.coalesce(F.col(name), value).alias(name) for name, value in otherwise.items()),
+    ).select(*FEED_SCHEMA.names)
 
 
 def scan_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

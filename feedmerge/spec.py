@@ -163,6 +163,21 @@ MASTER_SCHEMA = T.StructType(
     + list(TARGET_SCHEMA.fields)
 )
 
+KEYED_MASTER_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType()) for c in CAR_LISTINGS.listing_id_columns] + list(TARGET_SCHEMA.fields)
+)
+
+MATCH_REVIEWS_SCHEMA = T.StructType(
+    [
+        T.StructField("supplier", T.StringType()),
+        T.StructField("listing_id", T.StringType()),
+        T.StructField("workbook", T.StringType()),
+        T.StructField("sheet_row", T.LongType()),
+        T.StructField("same_car", T.BooleanType()),
+        T.StructField("reviewed_at", T.TimestampType()),
+    ]
+)
+
 CODE_TABLE_SCHEMA = T.StructType(
     [
         T.StructField("german", T.StringType()),

@@ -19,7 +19,7 @@ def test_files_give_the_same_merge_as_tables(spark, tables, tmp_path):
     codes = [f"{row.german or ''};{row.english or ''}" for row in inputs.codes.collect()]
     (tmp_path / "codes.csv").write_text("\n".join(["german;english", *codes, "", ""]), "utf-8")
     raw = FeedInputs.from_files(
-        spark, str(tmp_path / "feed.jsonl"), "SUP-0007", str(tmp_path / "codes.csv"), inputs.field_map, inputs.master
+        spark, str(tmp_path / "feed.jsonl"), str(tmp_path / "codes.csv"), inputs.field_map, inputs.master, "SUP-0007"
     )
     as_table = FeedInputs(one, inputs.codes, inputs.field_map, inputs.master)
     merged = [Counter(map(tuple, merge_into_master(conformed_rows(i), i.master).collect())) for i in (raw, as_table)]
