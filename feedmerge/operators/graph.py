@@ -12,9 +12,10 @@ al., "Connected Components in MapReduce and Beyond" (SoCC 2014):
 
 The number of rounds grows with the logarithm of the component size, not with
 its diameter, so long chains of linked listings converge quickly. Each round is
-one aggregation (least neighbour per node, combined map-side) and one join; a
-node with a huge neighbourhood is a skewed join key that adaptive execution
-splits. The edge table is checkpointed to the shared checkpoint folder every
+one aggregation (least neighbour per node, combined map-side) and one join. The
+aggregate is written before it is joined, since adaptive execution splits the
+partition of a node with a huge neighbourhood only where both inputs come straight
+from a shuffle. The edge table is checkpointed to the shared checkpoint folder every
 round, so the plan and any recomputation stay the size of one round.
 """
 
@@ -33,7 +34,7 @@ def _symmetric(edges: DataFrame) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    least = edges.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m"))
+    least = edges.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m")).checkpoint()
     out = edges.join(least, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
     return _symmetric(out)
 
@@ -41,7 +42,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     # Each undirected edge is handled once, by its larger end.
     lower = edges.where(F.col("v") < F.col("u"))
-    least = lower.groupBy("u").agg(F.min("v").alias("m"))
+    least = lower.groupBy("u").agg(F.min("v").alias("m")).checkpoint()
     linked = lower.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
     centres = least.select("u", F.col("m").alias("v"))
     return _symmetric(linked.unionByName(centres))
@@ -64,16 +65,16 @@ def connected_components(
     """(node, label) for every node of ``edges(node, group)``; the label is the
     least node of its component (any orderable type: string, struct, ...)."""
     checkpoint_root(edges.sparkSession)
-    links = edges.select(F.col(node).alias("n"), F.col(group).alias("g")).distinct().checkpoint(eager=True)
-    centre = links.groupBy("g").agg(F.min("n").alias("c"))
+    links = edges.select(F.col(node).alias("n"), F.col(group).alias("g")).distinct().checkpoint()
+    centre = links.groupBy("g").agg(F.min("n").alias("c")).checkpoint()
     stars = links.join(centre, "g").select(F.col("n").alias("u"), F.col("c").alias("v"))
     nodes = links.select(F.col("n").alias("u")).distinct()
-    graph = _symmetric(stars).checkpoint(eager=True)
+    graph = _symmetric(stars).checkpoint()
     for _ in range(max_rounds + 1):
         if _is_star_forest(graph):
             least = graph.groupBy("u").agg(F.min("v").alias("m"))
             return nodes.join(least, "u", "left").select(
                 F.col("u").alias(node), F.least(F.col("u"), F.col("m")).alias("label")
             )
-        graph = _small_star(_large_star(graph)).checkpoint(eager=True)
+        graph = _small_star(_large_star(graph).checkpoint()).checkpoint()
     raise RuntimeError(f"connected components did not converge within {max_rounds} rounds")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from feedmerge.functions.text import strip_decimal_suffix
 from feedmerge.operators.master import clean_master
 from feedmerge.operators.normalize import code_table
-from feedmerge.plans.clusters import duplicate_car_clusters
+from feedmerge.plans.clusters import datable_listings, duplicate_car_clusters
 from feedmerge.plans.integrate import (
     CONFORMED_BY_LISTING_CTES,
     FEED_TO_LISTINGS_SQL,
@@ -27,7 +27,6 @@ from feedmerge.plans.integrate import (
     feed_to_listings,
     prepare_master,
 )
-from feedmerge.plans.listing_analytics import typed_listings
 from feedmerge.plans.listing_state import ID, NAMED_LISTING_STATE_SQL, merged_columns, state_delta, state_values
 from feedmerge.session import new_work_dir, reuse
 from feedmerge.sources.stages import StageStore
@@ -81,7 +80,7 @@ def one_record_per_car(feed: DataFrame) -> DataFrame:
     its least (supplier, listing_id).
     """
     listings = state_delta(feed.where(F.col("listing_id").isNotNull()), by=ID)
-    clusters = reuse(duplicate_car_clusters(typed_listings(feed)).drop("cluster_size"))
+    clusters = reuse(duplicate_car_clusters(datable_listings(feed)).drop("cluster_size"))
     cars = listings.join(clusters, ID, "left").groupBy(
         F.coalesce("cluster_supplier", "supplier").alias("car_supplier"), F.coalesce("cluster_id", "listing_id").alias("car_id")
     )

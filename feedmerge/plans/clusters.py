@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmerge.operators.graph import connected_components
-from feedmerge.plans.listing_analytics import typed_listings
+from feedmerge.plans.listing_analytics import only_attributes, typed_listings
+from feedmerge.session import reuse
 from feedmerge.sources.tables import read_feed
 
 MIN_KM = 1000
@@ -35,9 +36,17 @@ def listing_fingerprints(typed: DataFrame, min_km: int = MIN_KM) -> DataFrame:
     )
 
 
+def datable_listings(feed: DataFrame) -> DataFrame:
+    """Typed listings with the attributes that a fingerprint needs; others stay NULL."""
+    return typed_listings(only_attributes(feed, "FirstRegYear", "FirstRegMonth", "Km"))
+
+
 def duplicate_car_clusters(typed: DataFrame, min_km: int = MIN_KM) -> DataFrame:
     """Nodes in clusters of two or more, with the cluster's least node and size."""
-    labels = connected_components(listing_fingerprints(typed, min_km), "node", "fingerprint")
+    pairs = reuse(listing_fingerprints(typed, min_km))
+    # A fingerprint of one listing links nothing.
+    shared = reuse(pairs.groupBy("fingerprint").count().where("count > 1").select("fingerprint"))
+    labels = connected_components(pairs.join(shared, "fingerprint", "left_semi"), "node", "fingerprint")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (
         labels.join(sizes.where(F.col("cluster_size") >= 2), "label")
@@ -64,9 +73,9 @@ def supplier_overlap_components(clusters: DataFrame) -> DataFrame:
 
 
 def run_duplicate_car_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return duplicate_car_clusters(typed_listings(read_feed(spark, tables_dir)))
+    return duplicate_car_clusters(datable_listings(read_feed(spark, tables_dir)))
 
 
 def run_supplier_overlap_components(spark: SparkSession, tables_dir: str) -> DataFrame:
-    clusters = duplicate_car_clusters(typed_listings(read_feed(spark, tables_dir)))
+    clusters = duplicate_car_clusters(datable_listings(read_feed(spark, tables_dir)))
     return supplier_overlap_components(clusters)

@@ -81,6 +81,12 @@ def typed_columns(spec: FeedSpec = SPEC) -> list:
     ]
 
 
+def only_attributes(feed: DataFrame, *names: str) -> DataFrame:
+    """The feed rows of some attributes. For reports on listings that have these attributes,
+    other rows change nothing, and the filter reaches the scan."""
+    return feed.where(F.col(SPEC.name_column).isin(*names))
+
+
 def typed_listings(feed: DataFrame, spec: FeedSpec = SPEC) -> DataFrame:
     """Phase-one listings with typed year, month, mileage and consumption."""
     return feed_to_listings(feed, spec).select(*spec.entity_columns, *typed_columns(spec))
@@ -255,27 +261,27 @@ def run_typed_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_consumption_by_make(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return consumption_by_make(typed_listings(read_feed(spark, tables_dir)))
+    return consumption_by_make(typed_listings(only_attributes(read_feed(spark, tables_dir), "ConsumptionTotalText")))
 
 
 def run_price_by_make_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return price_by_make_year(priced_listings(read_feed(spark, tables_dir)))
+    return price_by_make_year(priced_listings(only_attributes(read_feed(spark, tables_dir), "FirstRegYear", PRICE_ATTRIBUTE)))
 
 
 def run_price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return price_outliers(priced_listings(read_feed(spark, tables_dir)))
+    return price_outliers(priced_listings(only_attributes(read_feed(spark, tables_dir), "FirstRegYear", PRICE_ATTRIBUTE)))
 
 
 def run_cheapest_listings_per_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cheapest_listings_per_model(priced_listings(read_feed(spark, tables_dir)))
+    return cheapest_listings_per_model(priced_listings(only_attributes(read_feed(spark, tables_dir), PRICE_ATTRIBUTE)))
 
 
 def run_top_models_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return top_models_per_city(feed_to_listings(read_feed(spark, tables_dir)))
+    return top_models_per_city(feed_to_listings(only_attributes(read_feed(spark, tables_dir), "City")))
 
 
 def run_approx_km_quantiles_by_make(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx_km_quantiles_by_make(typed_listings(read_feed(spark, tables_dir)))
+    return approx_km_quantiles_by_make(typed_listings(only_attributes(read_feed(spark, tables_dir), "Km")))
 
 
 def run_sample_listings_for_review(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,8 +3,7 @@
 from collections import defaultdict
 
 from feedmerge.plans.car_identity import merge_by_listing_id, one_record_per_car
-from feedmerge.plans.clusters import duplicate_car_clusters
-from feedmerge.plans.listing_analytics import typed_listings
+from feedmerge.plans.clusters import datable_listings, duplicate_car_clusters
 from feedmerge.plans.listing_state import listing_state
 from feedmerge.sources.tables import read_feed
 from feedmerge.spec import CAR_ATTRIBUTES, CAR_TARGET_COLUMNS, KEYED_MASTER_SCHEMA
@@ -23,7 +22,7 @@ def test_one_record_per_car(spark, tables):
     feed = read_feed(spark, tables).unionByName(feed_rows(spark, same_car))
     car_of = {
         (r.supplier, r.listing_id): (r.cluster_supplier, r.cluster_id)
-        for r in duplicate_car_clusters(typed_listings(feed)).collect()
+        for r in duplicate_car_clusters(datable_listings(feed)).collect()
     }
     rows, listings = defaultdict(list), defaultdict(set)
     for r in feed.where("listing_id is not null").collect():
