@@ -145,7 +145,11 @@ def price_by_make_year(priced: DataFrame) -> DataFrame:
 
 def price_outliers(priced: DataFrame, min_group: int = 5, threshold: float = 3.0) -> DataFrame:
     """Listings whose price is more than ``threshold`` median absolute deviations
-    from the median of comparable listings (same brand, model and year)."""
+    from the median of comparable listings (same brand, model and year).
+
+    Figures of a group are written before listings join them, so that Spark can split the
+    listings of a popular model.
+    """
     groups = ["make", "model_text", "first_reg_year"]
     peers = priced.where(
         F.col("price").isNotNull()
@@ -155,12 +159,12 @@ def price_outliers(priced: DataFrame, min_group: int = 5, threshold: float = 3.0
     )
     peers = reuse(peers.select(*ENTITY, "make", "first_reg_year", "price"))
     big = peers.groupBy(*groups).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") >= min_group)
-    peers = peers.join(big.select(*groups), groups, "left_semi")
-    med = lower_median(peers, groups, "price", "group_median")
+    peers = reuse(peers.join(reuse(big.select(*groups)), groups, "left_semi"))
+    med = reuse(lower_median(peers, groups, "price", "group_median"))
     dev = peers.join(med, groups).withColumn(
         "__dev", F.abs(F.col("price") - F.col("group_median"))
     )
-    mad = lower_median(dev, groups, "__dev", "group_mad")
+    mad = reuse(lower_median(dev, groups, "__dev", "group_mad"))
     return (
         dev.join(mad, groups)
         .where((F.col("group_mad") > 0) & (F.col("__dev") > F.col("group_mad") * threshold))

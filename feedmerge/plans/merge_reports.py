@@ -1,10 +1,10 @@
 """Reports about the merge: fan-out per key, match rates, fill candidates.
 
 They use the same inputs as the whole job (conformed listings after the stage
-cleaning, and the cleaned master), computed lazily without writing stages.
-Where a report needs per-key figures from both sides, each side is first
+cleaning, and the cleaned master). Where a report needs per-key figures from both sides, each side is first
 aggregated per key, so the join meets one row per key and side instead of
-every pair of rows.
+every pair of rows. Figures that listings or master rows join are written first,
+so that Spark can split the rows of a hot key.
 """
 
 from __future__ import annotations
@@ -146,7 +146,7 @@ def sentinel_fill_candidates(inputs: FeedInputs, spec: FeedSpec = SPEC) -> DataF
         F.count(F.lit(1)).alias("n_source"),
         (F.count_distinct(fill) + F.max(F.when(fill.isNull(), 1).otherwise(0))).alias("n_values"),
     )
-    return _sentinel_master(inputs, spec).join(per_key, keys, "inner").select(
+    return _sentinel_master(inputs, spec).join(reuse(per_key), keys, "inner").select(
         "workbook", "sheet_row", "n_source", F.col("n_values").cast("bigint").alias("n_values")
     )
 
@@ -162,7 +162,7 @@ def mileage_updates(inputs: FeedInputs, spec: FeedSpec = SPEC) -> DataFrame:
     )
     return (
         _sentinel_master(inputs, spec)
-        .join(candidates, keys, "inner")
+        .join(reuse(candidates), keys, "inner")
         .select("workbook", "sheet_row", "new_mileage")
         .distinct()
     )
@@ -200,7 +200,7 @@ def match_rate_by_supplier(inputs: FeedInputs, spec: FeedSpec = SPEC) -> DataFra
     for k in keys:
         keyed = keyed & F.col(k).isNotNull()
     return (
-        rows.join(master_keys, keys, "left")
+        rows.join(reuse(master_keys), keys, "left")
         .groupBy("supplier")
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
