@@ -45,13 +45,20 @@ BLOCKS = CONTAINERS | frozenset(
     " legend li ol p pre summary table tbody tfoot th thead title tr ul".split()
 )
 
-#: Elements, and words in class names, ids and roles, that mark what isn't the article.
+#: Elements that may lack an end tag: they end where one of these begins, or where what is around them ends.
+ENDED_BY = {"p": BLOCKS, "li": {"li"}, "tr": {"tr"}} | dict.fromkeys(("dt", "dd"), {"dt", "dd"}) | dict.fromkeys(("td", "th"), {"td", "th", "tr"})
+
+#: Elements, and words in class names, ids and roles, that mark what isn't the article. Names
+#: like "has-sidebar" describe what is around the article.
 BOILERPLATE = frozenset("head title nav footer aside form header".split())
 BOILERPLATE_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|footer|login|menu|modal|nav\w*"
-    r"|newsletter|notices?|popup|promo\w*|related|respond|share|sharing|sidebar|signup|social|sponsor\w*|subscribe)(?:$|[\s_-])",
+    r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bno[_-])(?<!\bwith[_-])"
+    r"(?:ads?|adsby\w*|advert\w*|banner|breadcrumbs?|comment\w*|complementary|consent|contentinfo|cookies?|dialog|disqus|footer"
+    r"|gdpr|login|masthead|menu|modal|nav\w*|newsletter|notices?|pagination|popup|promo\w*|recommended|related|respond|search"
+    r"|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|topbar)(?:$|[\s_-])",
     re.I,
 )
+HEADER_NAME = re.compile(r"(?:^|\s)(?:site|page|top)?[_-]?header(?:$|\s)", re.I)
 
 #: Longest group of blocks whose repetition is recognized.
 GROUP_BLOCKS = 6
@@ -66,7 +73,7 @@ def text_blocks(html: str) -> Iterator[tuple[str, str, str]]:
     ``path`` names the containers around a block. White space is single and trimmed.
     """
     path, tag, pending = [], "", []
-    skipped, depth = "", 0  # the boilerplate element being skipped, and how deep it nests itself
+    skipped: list[str] = []  # the boilerplate element being skipped, and what is open inside it
     at = 0
 
     def block() -> Iterator[tuple[str, str, str]]:
@@ -82,11 +89,20 @@ def text_blocks(html: str) -> Iterator[tuple[str, str, str]]:
         closes, name, attributes = markup[2], (markup[3] or "").lower(), markup[4]
         if not name:
             continue
+        if skipped and name in BLOCKS and name != "hr":
+            if closes and name in skipped:
+                del skipped[len(skipped) - 1 - skipped[::-1].index(name) :]
+                continue
+            if closes and (name in path or skipped[0] in ENDED_BY):
+                skipped.clear()
+            elif not closes:
+                if name in ENDED_BY.get(skipped[-1], ()):
+                    skipped.pop()
+                if skipped:
+                    skipped.append(name)
         if skipped:
-            if name == skipped:
-                depth += -1 if closes else 1
-                skipped = skipped if depth else ""
-        elif name == "br":
+            continue
+        if name == "br":
             pending.append(" ")
         elif name in BLOCKS:
             yield from block()
@@ -96,9 +112,10 @@ def text_blocks(html: str) -> Iterator[tuple[str, str, str]]:
                     del path[len(path) - 1 - path[::-1].index(name) :]
                 continue
             named = " ".join(a or b or c for a, b, c in NAMES.findall(attributes)) if "=" in attributes else ""
-            own_header = name == "header" and ("article" in path or "main" in path)
-            if name in BOILERPLATE and not own_header or named and name != "body" and BOILERPLATE_NAME.search(named):
-                skipped, depth = name, 1
+            page_header = (name == "header" or HEADER_NAME.search(named)) and "article" not in path and "main" not in path
+            by_name = named and name not in ("html", "body", "main", "hr") and BOILERPLATE_NAME.search(named)
+            if page_header or by_name or name in BOILERPLATE and name != "header":
+                skipped = [name]
             elif name in CONTAINERS:
                 path.append(name)
     if not skipped:
@@ -158,7 +175,7 @@ def align(one: list[Part], other: list[Part]) -> list[Part]:
 
 def article_path(wrapper: list[Part]) -> str:
     """Path of the innermost element around most of the text in slots, or around most text
-    where pages don't differ."""
+    where pages don't differ. An ``article`` or ``main`` element is taken whole."""
     within: dict[str, int] = defaultdict(int)
     slots = [part for part in wrapper if part.text is None] or wrapper
     for part in slots:
@@ -166,7 +183,9 @@ def article_path(wrapper: list[Part]) -> str:
         for depth in range(len(containers)):
             within["/".join(containers[: depth + 1])] += part.chars
     total = sum(part.chars for part in slots)
-    return max((path for path, chars in within.items() if chars > ARTICLE_SHARE * total), key=len, default="")
+    innermost = max((path for path, chars in within.items() if chars > ARTICLE_SHARE * total), key=len, default="").split("/")
+    whole = next((innermost.index(name) + 1 for name in ("article", "main") if name in innermost), len(innermost))
+    return "/".join(innermost[:whole])
 
 
 def article_text(html: str, path: str) -> str:
