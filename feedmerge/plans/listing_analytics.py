@@ -159,8 +159,7 @@ def price_outliers(priced: DataFrame, min_group: int = 5, threshold: float = 3.0
     )
     peers = reuse(peers.select(*ENTITY, "make", "first_reg_year", "price"))
     big = peers.groupBy(*groups).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") >= min_group)
-    peers = reuse(peers.join(reuse(big.select(*groups)), groups, "left_semi"))
-    med = reuse(lower_median(peers, groups, "price", "group_median"))
+    med = reuse(lower_median(peers, groups, "price", "group_median").join(big, groups, "left_semi"))
     dev = peers.join(med, groups).withColumn(
         "__dev", F.abs(F.col("price") - F.col("group_median"))
     )
