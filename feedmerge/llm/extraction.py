@@ -3,17 +3,17 @@
 A page is read as a stream of text blocks, each known by the elements around it. The streams
 of a host's pages are aligned one after the other into one union-free regular expression,
 the wrapper: blocks that follow each other repeatedly become a repeated group, a block that
-some pages lack becomes optional, and where texts differ the wrapper has a slot. The slots
-show where a host puts what changes from page to page, and the element around most of their
-text is the article. Tasks align the pages that they read; then the few partial wrappers of
+some pages lack becomes optional, and where texts differ the wrapper has a slot. Slots and
+optional blocks show where a host puts what changes from page to page, and the innermost element
+around all of it is the article. Tasks align the pages that they read; then the few partial wrappers of
 each host are aligned in the same way.
 """
 
 from __future__ import annotations
 
 import json
+import os
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import reduce
@@ -63,8 +63,8 @@ HEADER_NAME = re.compile(r"(?:^|\s)(?:site|page|top)?[_-]?header(?:$|\s)", re.I)
 #: Longest group of blocks whose repetition is recognized.
 GROUP_BLOCKS = 6
 
-#: Share of the changing text that the article's element must hold.
-ARTICLE_SHARE = 0.5
+#: Where ``main`` elements hold more than this share of the changing text, what is outside them isn't the article.
+MAIN_SHARE = 0.5
 
 
 def text_blocks(html: str) -> Iterator[tuple[str, str, str]]:
@@ -174,24 +174,23 @@ def align(one: list[Part], other: list[Part]) -> list[Part]:
 
 
 def article_path(wrapper: list[Part]) -> str:
-    """Path of the innermost element around most of the text in slots, or around most text
-    where pages don't differ. An ``article`` or ``main`` element is taken whole."""
-    within: dict[str, int] = defaultdict(int)
-    slots = [part for part in wrapper if part.text is None] or wrapper
-    for part in slots:
-        containers = part.blocks[0].split(" ")[0].split("/")
-        for depth in range(len(containers)):
-            within["/".join(containers[: depth + 1])] += part.chars
-    total = sum(part.chars for part in slots)
-    innermost = max((path for path, chars in within.items() if chars > ARTICLE_SHARE * total), key=len, default="").split("/")
-    whole = next((innermost.index(name) + 1 for name in ("article", "main") if name in innermost), len(innermost))
+    """Path of the innermost element around all text that changes from page to page, or around
+    all text where pages don't differ; empty if no element is around all of it. An ``article``
+    or ``main`` element is taken whole."""
+    changing = [part for part in wrapper if part.text is None or part.optional] or wrapper
+    places = [([block.split(" ")[0].split("/") for block in part.blocks], part.chars) for part in changing]
+    in_main = [(paths, chars) for paths, chars in places if all("main" in path for path in paths)]
+    if sum(chars for _, chars in in_main) > MAIN_SHARE * sum(chars for _, chars in places):
+        places = in_main
+    innermost = os.path.commonprefix([path for paths, _ in places for path in paths])
+    whole = next((depth for depth, name in enumerate(innermost, 1) if name in ("article", "main")), len(innermost))
     return "/".join(innermost[:whole])
 
 
 def article_text(html: str, path: str) -> str:
-    """The blocks inside ``path``, or all if the page has none there, joined by empty lines."""
+    """The blocks inside ``path``, or all if it is empty or the page has none there, joined by empty lines."""
     blocks = [(f"{around}/", text) for around, _, text in text_blocks(html)]
-    inside = [text for around, text in blocks if around.startswith(f"{path}/")]
+    inside = [text for around, text in blocks if path and around.startswith(f"{path}/")]
     return "\n\n".join(inside or [text for _, text in blocks])
 
 
