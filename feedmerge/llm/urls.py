@@ -1,8 +1,9 @@
 """Allow or block URLs by rules and, where none fits, by gradient-boosted trees.
 
 The trees see lexical features only: lengths, depth, share of digits, entropy, parameter
-counts, and how often labelled URLs under the same host suffix are blocked. All of it runs
-as SQL functions and Spark ML.
+counts, and how often labelled URLs under the same host suffix are blocked. A suffix whose
+labels all agree counts as unknown: a rule that names only its bad pages says nothing about the
+others. All of it runs as SQL functions and Spark ML.
 """
 
 from __future__ import annotations
@@ -78,21 +79,23 @@ def _entropy(text: Column) -> Column:
 
 def lexical_features(urls: DataFrame, suffixes: DataFrame, usual: float) -> DataFrame:
     """``urls(url, host, path)`` with a number for each of ``FEATURES``. ``suffixes`` holds the
-    blocked share of known host suffixes; ``usual`` is that of all labelled URLs."""
+    blocked share of known host suffixes; ``usual`` stands for that of others. The other features
+    leave the suffix out, as its letters would give it away."""
     url = F.coalesce("url", F.lit(""))
+    name = F.regexp_replace("host", r"[^.]*$", "")
     query = F.regexp_extract(url, r"\?([^#]*)", 1)
     return (
         urls.withColumn("suffix", _host_suffix(F.col("host")))
-        .join(F.broadcast(suffixes), "suffix", "left")  # no more rows than labelled URLs
+        .join(suffixes, "suffix", "left")
         .withColumns(
             {
                 "url_length": F.length(url).cast("double"),
-                "host_length": F.length("host").cast("double"),
+                "host_length": F.length(name).cast("double"),
                 "path_length": F.length("path").cast("double"),
                 "host_labels": F.size(F.split("host", r"\.")).cast("double"),
                 "depth": F.length(F.regexp_replace("path", "[^/]", "")).cast("double"),
                 "digit_ratio": F.length(F.regexp_replace(url, "[^0-9]", "")) / F.greatest(F.length(url), F.lit(1)),
-                "entropy": _entropy(F.concat("host", "path")),
+                "entropy": _entropy(F.concat(name, "path")),
                 "parameters": F.when(query == "", 0.0).otherwise(F.size(F.split(query, "&")).cast("double")),
                 "hyphens": F.length(F.regexp_replace("host", "[^-]", "")).cast("double"),
                 "has_fragment": F.instr(url, "#").cast("boolean").cast("double"),
@@ -103,32 +106,54 @@ def lexical_features(urls: DataFrame, suffixes: DataFrame, usual: float) -> Data
 
 
 class UrlModel(NamedTuple):
+    """Without ``trees``, ``usual`` is the answer for every URL."""
+
     trees: PipelineModel | None
-    suffixes: DataFrame
+    suffixes: DataFrame | None
     usual: float
 
 
+def suffix_shares(labelled: DataFrame) -> tuple[DataFrame, float]:
+    """(suffix, blocked_share) of the host suffixes with both labels, from all rows, and the share
+    that stands for other suffixes.
+
+    That is the share nearest to the usual one that some suffix has: with a value of their own,
+    the trees could tell the suffixes whose labels all agree, and block or allow them whole.
+    """
+    counts = write_once(
+        labelled.groupBy(_host_suffix(F.col("host")).alias("suffix"))
+        .agg(F.sum("blocked").alias("n_blocked"), F.count(F.lit(1)).alias("n"))
+        .where("n_blocked > 0 and n_blocked < n"),
+        "suffix_counts",
+    )
+    usual = counts.agg((F.sum("n_blocked") / F.sum("n")).alias("share")).first().share
+    if usual is None:
+        usual = 0.5
+    shares = counts.select("suffix", ((F.col("n_blocked") + 10 * usual) / (F.col("n") + 10)).alias("blocked_share"))
+    nearest = shares.agg(F.min_by("blocked_share", F.struct(F.abs(F.col("blocked_share") - usual), "suffix")).alias("share")).first().share
+    return shares, usual if nearest is None else nearest
+
+
 def train(labelled: DataFrame, most: int = TRAINING_URLS) -> UrlModel:
     """Grow trees from ``labelled(url, host, path, blocked)``, ``blocked`` being 0 or 1.
 
-    At most ``most`` distinct URLs are used, taken in the order of a hash. If all of them have
-    the same label there are no trees, and that label is the answer (0 if there are none).
+    At most ``most`` distinct URLs are used, taken in the order of a hash; the shares of suffixes
+    come from all rows. Both labels weigh the same, as their numbers follow from what the labels
+    were made for, not from how common bad URLs are. If all URLs have the same label there are no
+    trees, and that label is the answer (0 if there are none).
     """
     sample = write_once(
         labelled.groupBy("url", "host", "path").agg(F.max("blocked").cast("double").alias("blocked")).orderBy(F.xxhash64("url"), "url").limit(most),
         "labelled_urls",
     )
-    totals = sample.agg(F.avg("blocked").alias("share"), F.count(F.lit(1)).alias("n")).first()
-    usual = totals.share or 0.0
-    suffixes = (
-        sample.groupBy(_host_suffix(F.col("host")).alias("suffix"))
-        .agg(((F.sum("blocked") + 10 * usual) / (F.count(F.lit(1)) + 10)).alias("blocked_share"))
-    )
-    if usual in (0.0, 1.0):
-        return UrlModel(None, suffixes, usual)
+    share = sample.agg(F.avg("blocked").alias("share")).first().share or 0.0
+    if share in (0.0, 1.0):
+        return UrlModel(None, None, share)
+    suffixes, usual = suffix_shares(labelled)
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    rows = assembler.transform(lexical_features(sample, suffixes, usual)).select("features", "blocked").coalesce(1)
-    trees = GBTClassifier(labelCol="blocked", maxIter=10, maxDepth=4, stepSize=0.3, seed=1).fit(rows)
+    weight = F.when(F.col("blocked") == 1, 0.5 / share).otherwise(0.5 / (1 - share)).alias("weight")
+    rows = assembler.transform(lexical_features(sample, suffixes, usual)).select("features", "blocked", weight).coalesce(1)
+    trees = GBTClassifier(labelCol="blocked", weightCol="weight", maxIter=10, maxDepth=4, stepSize=0.3, seed=1).fit(rows)
     return UrlModel(PipelineModel([assembler, trees]), suffixes, usual)
 
 
