@@ -8,6 +8,7 @@ weighs for each whether the two sides agree, differ or don't say.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import chain, combinations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -30,10 +31,19 @@ ROW = ["workbook", "sheet_row"]
 NAMED = (*SPEC.match_keys, "model", "model_variant")
 COMPARED = (*NAMED, "km")
 
-#: Where both mileages are known, the same car has the same one. Where one isn't, a pair must
-#: agree in these columns to be scored.
+#: Where both mileages are known, the same car has the same one.
 BY_MILEAGE = ["model", "km"]
-BY_NAME = ["model", "model_variant", "city", "manufacture_year"]
+
+#: Where a side lacks the mileage, a pair must agree in other columns to be scored. Each entry
+#: names columns of which each is unknown on some side, and the columns that must agree then.
+BY_NAME = (
+    (("km",), ("model", "model_variant", "city", "manufacture_year")),
+    (("km", "city"), ("model", "model_variant", "manufacture_year", "manufacture_month")),
+    (("km", "city"), ("model", "model_variant", "manufacture_year", "color")),
+    (("km", "manufacture_year"), ("model", "model_variant", "city", "manufacture_month")),
+    (("km", "manufacture_year"), ("model", "model_variant", "city", "color")),
+    (("km", "city", "manufacture_year"), ("model", "model_variant", "manufacture_month", "color")),
+)
 
 
 def comparable(cars: DataFrame) -> DataFrame:
@@ -47,6 +57,27 @@ def _pairs(listings: DataFrame, rows: DataFrame, on: list[str]) -> DataFrame:
     return listings.join(renamed, reduce(lambda a, b: a & b, (F.col(c) == F.col(f"row_{c}") for c in on)))
 
 
+def _with_keys(cars: DataFrame, offers: bool) -> DataFrame:
+    """``cars`` once for each ``key`` by which ``BY_NAME`` pairs them.
+
+    A key holds the columns that agree, and which unknown columns one side asks of the other:
+    those that it knows itself. The other side offers every choice of those that it lacks, so
+    only pairs that ``BY_NAME`` allows have equal keys.
+    """
+    keys = []
+    for unknown, agreeing in BY_NAME:
+        complete = reduce(lambda a, b: a & b, (F.col(c).isNotNull() for c in agreeing))
+        values = F.array(F.lit(",".join(unknown)), F.lit(",".join(agreeing)), *agreeing)
+        if offers:
+            for lacking in chain.from_iterable(combinations(unknown, n) for n in range(len(unknown) + 1)):
+                fits = reduce(lambda a, b: a & b, (F.col(c).isNull() for c in lacking), complete)
+                keys.append(F.when(fits, F.struct(values.alias("agreeing"), F.lit(",".join(lacking)).alias("asked"))))
+        else:
+            asked = F.concat_ws(",", *(F.when(F.col(c).isNotNull(), F.lit(c)) for c in unknown))
+            keys.append(F.when(complete, F.struct(values.alias("agreeing"), asked.alias("asked"))))
+    return cars.withColumn("key", F.explode(F.array_compact(F.array(*keys))))
+
+
 def agreement(pairs: DataFrame) -> DataFrame:
     """``pairs`` with two numbers for each compared column: ``same_...`` and ``other_...``,
     both 0 where a side is NULL."""
@@ -90,9 +121,9 @@ def match_listings(listings: DataFrame, master: DataFrame, model: PipelineModel)
     by_mileage = reuse(master.where("km IS NOT NULL").groupBy(*COMPARED).agg(first).select("first.*", *COMPARED))
     has_km = F.col("km").isNotNull().alias("has_km")
     by_name = reuse(master.groupBy(*NAMED, has_km).agg(first).select("first.*", *NAMED, "has_km"))
-    unknown = F.lit(None).cast("double")
     sides = listings.select(*ID, *COMPARED)
-    named = _pairs(sides, by_name.withColumn("km", unknown), BY_NAME).where("km IS NULL OR NOT row_has_km").drop("row_has_km")
+    some_km = by_name.withColumn("km", F.when(F.col("has_km"), F.lit(0.0))).drop("has_km")  # never compared: such pairs lack a mileage
+    named = _pairs(_with_keys(sides, offers=False), _with_keys(some_km, offers=True), ["key"]).drop("key", "row_key")
     pairs = _pairs(sides, by_mileage, BY_MILEAGE).unionByName(named)
     best = (
         scored(agreement(pairs), model)

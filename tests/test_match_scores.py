@@ -48,3 +48,33 @@ def test_mistyped_city_and_look_alikes(spark, tables_and_reviews):
     )
     found = {r.listing_id: (r.sheet_row, r.same_car, r.key_matches) for r in got.collect()}
     assert found == {"1": (2, True, True), "2": (None, False, True), "3": (None, False, False)}
+
+
+def test_cars_without_mileage_and_city_or_year(spark, tables_and_reviews):
+    listings, master, reviews = tables_and_reviews
+    model = match_scores.fit_match_model(match_scores.reviewed_pairs(listings, master, reviews))
+    names = [*match_scores.NAMED, "mileage"]
+
+    def cars(ids, rows):
+        schema = ", ".join([*ids, *(f"{name} string" for name in names)])
+        return match_scores.comparable(spark.createDataFrame(rows, schema))
+
+    rows = [
+        ("m", 2, "Red", "Zug", "BMW", "2019", "3", "X1", "2.0 T", "41000"),
+        ("m", 3, "Red", "Bern", "BMW", None, "5", "X2", "2.0 T", None),
+        ("m", 4, "Blue", None, "BMW", "2018", "7", "X3", "2.0 T", "9000"),
+    ]
+    source = [
+        ("S", "no city", "Red", None, "BMW", "2019", None, "X1", "2.0 T", None),
+        ("S", "no year", None, "Zug", "BMW", None, "3", "X1", "2.0 T", None),
+        ("S", "row without year", "Red", "Bern", "BMW", "2020", None, "X2", "2.0 T", "100"),
+        ("S", "each lacks one", "Blue", "Chur", "BMW", None, "7", "X3", "2.0 T", None),
+        ("S", "both mileages", "Blue", None, "BMW", "2018", "7", "X3", "2.0 T", "100"),
+        ("S", "other year", "Red", None, "BMW", "2011", "3", "X1", "2.0 T", None),
+    ]
+    got = match_scores.match_listings(
+        cars(["supplier string", "listing_id string"], source), cars(["workbook string", "sheet_row long"], rows), model
+    )
+    assert {r.listing_id: r.sheet_row for r in got.collect()} == {
+        "no city": 2, "no year": 2, "row without year": 3, "each lacks one": 4, "both mileages": None, "other year": None
+    }
