@@ -33,6 +33,20 @@ RANKED_ROWS = 1_000_000
 #: How the byte-level tokenizer splits a text before it merges bytes.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+#: White space too long for the faster of two equal encoders, whose pattern search runs out of stack.
+LONG_SPACE = re.compile(r"\s{10000}")
+
+# A byte-level vocabulary writes each byte as a character: printable ones as themselves, the
+# others in order from code point 256.
+_SHOWN = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_HIDDEN = [byte for byte in range(256) if byte not in _SHOWN]
+_TO_BYTE = {chr(byte): byte for byte in _SHOWN} | {chr(256 + n): byte for n, byte in enumerate(_HIDDEN)}
+
+
+def token_bytes(token: str) -> bytes:
+    """The bytes that an entry of a byte-level vocabulary stands for."""
+    return bytes(_TO_BYTE[c] for c in token)
+
 
 class TokenIds(dict):
     """Token ids of texts, as little-endian 32-bit numbers, with a cache of words.
@@ -40,27 +54,23 @@ class TokenIds(dict):
     A byte-level tokenizer never merges across a space that stands before a word. The ids
     of a text are therefore those of its words, each with the space before it; the dict
     holds them by word. Texts with other white space after a space are split by pattern.
+    With ``plain``, the strings of special tokens are ordinary text.
     """
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer_json: str, plain: bool = False):
         import tiktoken
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        # The vocabulary writes each byte as a character: printable ones as themselves, the
-        # others in order from code point 256.
-        shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        hidden = [byte for byte in range(256) if byte not in shown]
-        to_byte = {chr(byte): byte for byte in shown} | {chr(256 + n): byte for n, byte in enumerate(hidden)}
+        self.tokenizer.encode_special_tokens = plain
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = [] if plain else added
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
-        ranks = {
-            bytes(to_byte[c] for c in token): rank for token, rank in vocabulary.items() if token not in self.special
-        }
+        ranks = {token_bytes(token): rank for token, rank in vocabulary.items() if token not in added}
         self.merges = tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def _encode(self, text: str) -> bytes:
-        if any(token in text for token in self.special):
+        if any(token in text for token in self.special) or (len(text) > 10_000 and LONG_SPACE.search(text)):
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         else:
             ids = self.merges.encode_ordinary(text)

@@ -11,8 +11,22 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmerge.llm import contamination, credentials, extraction, line_duplicates, near_duplicates, packing, privacy, quality, repeated_passages, urls
+from feedmerge.llm import (
+    alignment,
+    contamination,
+    credentials,
+    extraction,
+    line_duplicates,
+    near_duplicates,
+    packing,
+    privacy,
+    quality,
+    repeated_passages,
+    token_files,
+    urls,
+)
 from feedmerge.llm.common import write_once
+from feedmerge.session import new_work_dir
 
 
 def find_secrets(spark: SparkSession, tables: str) -> DataFrame:
@@ -94,3 +108,19 @@ def extract_articles(spark: SparkSession, tables: str) -> DataFrame:
     """The main text of every page, and its length."""
     pages = extraction.extract_articles(spark.read.parquet(f"{tables}/pages.parquet"))
     return pages.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def align_tokenizers(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer correspond in every document."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    aligned = alignment.align_tokens(spark.read.parquet(f"{tables}/documents.parquet"), tokenizer_file(), model, digest=True)
+    return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
+def write_token_ids(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's place in token files, and a checksum of its ids, as read back from them."""
+    path = new_work_dir(spark, "token_files")
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    token_files.write_token_files(docs, tokenizer_file("word_bpe_49k.json"), path)
+    return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
