@@ -19,6 +19,9 @@ and a lost executor leaves no half file.
 
 from __future__ import annotations
 
+import json
+import unicodedata
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,9 +30,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedmerge.llm.common import NO_ID, in_batches, rows, write_once
+from feedmerge.llm.packing import token_bytes
 
-#: Ids in a file on average, in bytes before they are coded, and the most documents in a file.
-FILE_IDS_BYTES = 128_000_000
+#: Average size of a file, and the most documents in one.
+FILE_BYTES = 64_000_000
 FILE_DOCUMENTS = 100_000
 
 #: Most words whose ids a Python worker keeps.
@@ -66,69 +70,113 @@ def decode_ids(control: np.ndarray, data: np.ndarray, count: int) -> np.ndarray:
     return ranks
 
 
+class PartIds(dict):
+    """Token ids of the parts of words (letters, a digit, signs), in bytes, with a byte that no text has as end mark."""
+
+    END = b"\xff"
+
+    def __init__(self, merges):
+        self.merges = merges
+
+    def __missing__(self, part: str) -> bytes:
+        found = array("I", self.merges._encode_single_piece(part.encode() + self.END)).tobytes()
+        if len(part) < 100:
+            self[part] = found
+        return found
+
+
 class WordIds(dict):
     """Token ids of texts as little-endian 32-bit numbers, with a cache of words.
 
     A tokenizer that drops white space encodes each word by itself. For any other, whole texts
-    are encoded.
+    are encoded. Byte-level tokenizers that lower-case and mark the ends of words have a faster
+    encoder with the same result.
     """
 
     def __init__(self, tokenizer_json: str):
+        import regex
+        import tiktoken
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         one, two, both = self._encode(["a", "b", "a b"])
         self.by_word = both == one + two
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        parts = json.loads(tokenizer_json)
+        steps = [step["type"] for name in ("normalizer", "pre_tokenizer") for step in (parts[name] or {}).get(f"{name}s", [{"type": None}])]
+        self.parts = self.merges = None
+        mark = parts["model"].get("end_of_word_suffix")
+        if mark and steps[:3] == ["NFC", "Replace", "Lowercase"]:
+            ranks = {}
+            for token, rank in self.tokenizer.get_vocab(with_added_tokens=False).items():
+                if token not in self.special:
+                    word = token.removesuffix(mark)
+                    ranks[token_bytes(word) + (PartIds.END if word != token else b"")] = rank
+            self.parts = regex.compile(parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+            self.merges = tiktoken.Encoding("words", pat_str=r"\S+", mergeable_ranks=ranks, special_tokens={})
+            self.part_ids = PartIds(self.merges)
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
         return [np.array(one.ids, "<u4").tobytes() for one in found]
 
-    def of(self, texts: list[str]) -> Iterator[bytes]:
-        if not self.by_word:
-            yield from self._encode(texts)
-            return
-        for text in texts:
-            words = text.split(" ")
-            if len(self) > CACHED_WORDS:
-                self.clear()
-            new = [*{word for word in words if word not in self}]
-            if new:
-                self.update(zip(new, self._encode(new)))
-            yield b"".join(map(self.__getitem__, words))
+    def __missing__(self, word: str) -> bytes:
+        # Only scripts whose letters all versions of Unicode agree on, and no letter whose lower
+        # case depends on its place.
+        plain = word.isascii() or (max(word) < "\u0590" and "Σ" not in word)
+        if self.merges and plain and not any(token in word for token in self.special):
+            normal = word if word.isascii() else unicodedata.normalize("NFC", word)
+            found = b"".join(map(self.part_ids.__getitem__, self.parts.findall(normal.lower())))
+        else:
+            found = self._encode([word])[0]
+        if len(word) < 100:
+            self[word] = found
+        return found
+
+    def of(self, text: str) -> bytes:
+        if len(self) > CACHED_WORDS:
+            self.clear()
+            if self.merges:
+                self.part_ids.clear()
+        return b"".join(map(self.__getitem__, text.split(" "))) if self.by_word else self._encode([text])[0]
 
 
 _LOADED: dict[str, WordIds] = {}
 
 
 def token_ids(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
-    """(doc_id, token_ids) of whole texts; ``end_id`` follows each document's ids. NULL text is empty."""
+    """(doc_id, count, control, data): the coded ids of whole texts, each followed by ``end_id``. NULL text is empty."""
     end = np.array([end_id], "<u4").tobytes()
-    schema = pa.schema([("doc_id", pa.int64()), ("token_ids", pa.binary())])
+    schema = pa.schema([("doc_id", pa.int64()), ("count", pa.int64()), ("control", pa.binary()), ("data", pa.binary())])
 
     def of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _LOADED.get(tokenizer_json) or _LOADED.setdefault(tokenizer_json, WordIds(tokenizer_json))
 
         def found() -> Iterator[tuple]:
-            for batch in batches:
-                doc_ids, texts = (column.to_pylist() for column in batch.columns)
-                for doc_id, ids in zip(doc_ids, encoder.of(texts)):
-                    yield doc_id, ids + end
+            for doc_id, text in rows(batches):
+                ids = np.frombuffer(encoder.of(text) + end, "<u4")
+                yield doc_id, len(ids), *encode_ids(ids)
 
         return in_batches(found(), schema)
 
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(of_each, "doc_id long, token_ids binary")
+    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
+        of_each, "doc_id long, count long, control binary, data binary"
+    )
+
+
+def _decoded(control: bytes, data: bytes, count: int) -> np.ndarray:
+    return decode_ids(np.frombuffer(control, np.uint8), np.frombuffer(data, np.uint8), count)
 
 
 def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(0, np.int64)
-    for (ids,) in rows(batches):
-        found = np.bincount(np.frombuffer(ids, "<u4"))
-        if len(found) > len(counts):
-            counts, found = found, counts
-        counts[: len(found)] += found
+    for count, control, data in rows(batches):
+        ids = _decoded(control, data, count)
+        if ids.max() >= len(counts):
+            counts = np.pad(counts, (0, int(ids.max()) + 1 - len(counts)))
+        np.add.at(counts, ids, 1)
     used = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["id", "count"])
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["id", "uses"])
 
 
 def write_token_files(docs: DataFrame, tokenizer_json: str, path: str, end_id: int = 1) -> None:
@@ -140,9 +188,9 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, path: str, end_id: i
     """
     spark = docs.sparkSession
     tokens = write_once(token_ids(docs, tokenizer_json, end_id), "token_ids")
-    used = tokens.select("token_ids").mapInArrow(_count_ids, "id long, count long").groupBy("id").agg(F.sum("count").alias("count"))
+    used = tokens.select("count", "control", "data").mapInArrow(_count_ids, "id long, uses long").groupBy("id").agg(F.sum("uses").alias("uses"))
     # One row for each id of the vocabulary in use, whatever the corpus.
-    by_use = used.orderBy(F.desc("count"), "id").limit(MOST_IDS + 1).collect()
+    by_use = used.orderBy(F.desc("uses"), "id").limit(MOST_IDS + 1).collect()
     if len(by_use) > MOST_IDS:
         raise ValueError(f"more than {MOST_IDS} different ids")
     ids = np.array([row.id for row in by_use], np.int64)
@@ -154,16 +202,15 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, path: str, end_id: i
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found() -> Iterator[tuple]:
-            for doc_id, ids in rows(batches):
-                control, data = encode_ids(ranks[np.frombuffer(ids, "<u4")])
-                header = np.array([(doc_id, len(ids) // 4, len(data))], HEADER).tobytes()
-                yield (header + control + data,)
+            for doc_id, count, control, data in rows(batches):
+                control, data = encode_ids(ranks[_decoded(control, data, count)])
+                yield (np.array([(doc_id, count, len(data))], HEADER).tobytes() + control + data,)
 
         return in_batches(found(), pa.schema([("record", pa.binary())]))
 
-    size = tokens.agg(F.sum(F.length("token_ids"))).first()[0] or 0
+    size = tokens.agg(F.sum(F.length("data"))).first()[0] or 0
     numbered = tokens.withColumn("doc_id", F.coalesce("doc_id", F.lit(NO_ID)))
-    in_order = numbered.repartitionByRange(size // FILE_IDS_BYTES + 1, "doc_id").sortWithinPartitions("doc_id")
+    in_order = numbered.repartitionByRange(size // FILE_BYTES + 1, "doc_id").sortWithinPartitions("doc_id")
     # A string column may hold any bytes: the text writer passes them on as they are.
     lines = in_order.mapInArrow(records, "record binary").select(F.col("record").cast("string").alias("value"))
     lines.write.option("maxRecordsPerFile", FILE_DOCUMENTS).text(f"{path}/tokens")

@@ -32,7 +32,7 @@ def test_words_give_the_tokenizers_ids(tokenizer):
     draw = random.Random(5)
     parts = [" ", "  ", "\n", "\t", " ", "a", "Don't", "ΣΑΣ", "42", "é", "é", "́", "日本", "🙂", "...", "<|endoftext|>", "\x1c"]
     texts = ["".join(draw.choice(parts) for _ in range(draw.randrange(12))) for _ in range(3000)]
-    for text, ids in zip(texts, encoder.of(texts)):
+    for text, ids in zip(texts, map(encoder.of, texts)):
         assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
@@ -53,7 +53,7 @@ def test_files_hold_every_document_in_order(spark, docs, no_docs, texts, tokeniz
 
 def test_files_follow_each_other(spark, tmp_path, monkeypatch):
     """Places run on over many files, and very long texts are kept whole."""
-    monkeypatch.setattr("feedmerge.llm.token_files.FILE_IDS_BYTES", 4000)
+    monkeypatch.setattr("feedmerge.llm.token_files.FILE_BYTES", 4000)
     monkeypatch.setattr("feedmerge.llm.token_files.FILE_DOCUMENTS", 7)
     rows = [(n, f"word{n} " * (n % 50)) for n in range(300)] + [(300, "long text " * 200_000), (301, " " * 1_000_000), (302, "x" * 300_000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
