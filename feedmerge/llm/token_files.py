@@ -8,10 +8,11 @@ looks up all control bytes in a table at once, which gives every id's place in t
 A folder of token files holds
 
 * ``ids``: a Parquet table (rank, id) of the ids in use;
-* ``tokens``: files with a record for each document, in ascending order of doc_id over the
-  files by number and within them. A record is a header (doc_id as 8 bytes, number of ids and
-  of data bytes as 4 bytes each, all little-endian), the control bytes, the data bytes and a
-  line feed.
+* ``tokens``: files of blocks. A block holds consecutive documents, in ascending order of doc_id
+  over the files by number and within them. It has a header (numbers of documents, control bytes
+  and data bytes), each document's doc_id and number of ids, all control bytes, all data bytes
+  and a line feed. Numbers are little-endian and take 8 bytes, numbers of ids 4. A document's
+  control bytes are its own.
 
 Spark writes and commits the files like a text table, so any store it can write to will do,
 and a lost executor leaves no half file.
@@ -29,12 +30,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedmerge.llm.common import NO_ID, in_batches, rows, write_once
+from feedmerge.llm.common import NO_ID, rows, write_once
 from feedmerge.llm.packing import token_bytes
 
-#: Average size of a file, and the most documents in one.
-FILE_BYTES = 64_000_000
-FILE_DOCUMENTS = 100_000
+#: Average size of a file, ids in a block, and the most blocks in a file.
+FILE_BYTES = 32_000_000
+BLOCK_IDS = 1_000_000
+FILE_BLOCKS = 100
 
 #: Most words whose ids a Python worker keeps.
 CACHED_WORDS = 1_000_000
@@ -42,32 +44,54 @@ CACHED_WORDS = 1_000_000
 #: Most ids that a vocabulary may have: the ids in use are sent to every task.
 MOST_IDS = 2_000_000
 
-HEADER = np.dtype([("doc_id", "<i8"), ("ids", "<u4"), ("size", "<u4")])
-
 #: The sizes of the four ids that each control byte describes.
-SIZES = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
+SIZES = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1).astype(np.uint8)
+
 
+def _controls(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Control bytes of each document, and the place of each id's size among them all, in pairs of bits."""
+    controls = -(-counts // 4)
+    gaps = 4 * (np.cumsum(controls) - controls) - (np.cumsum(counts) - counts)
+    return controls, np.arange(counts.sum()) + np.repeat(gaps, counts)
 
-def encode_ids(ranks: np.ndarray) -> tuple[bytes, bytes]:
-    """Control bytes and data bytes of numbers below 2**32."""
-    ranks = ranks.astype("<u4")
-    sizes = 1 + (ranks > 0xFF) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
-    padded = np.zeros(-(-len(ranks) // 4) * 4, np.uint8)
-    padded[: len(ranks)] = sizes - 1
-    control = (padded.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(axis=1, dtype=np.uint8)
-    used = np.arange(4) < sizes[:, None]
-    return control.tobytes(), ranks.view(np.uint8).reshape(-1, 4)[used].tobytes()
 
+def encode_ids(ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Code the ids, below 2**32, of documents that have ``counts`` of them.
 
-def decode_ids(control: np.ndarray, data: np.ndarray, count: int) -> np.ndarray:
-    """The ``count`` numbers that :func:`encode_ids` wrote."""
-    sizes = SIZES[control].ravel()[:count]
-    starts = np.cumsum(sizes) - sizes
-    ranks = data[starts].astype(np.uint32)
+    Returns the control bytes and the data bytes of all documents, and how many of each a document has.
+    """
+    ids = ids.astype("<u4")
+    sizes = 1 + (ids > 0xFF) + (ids > 0xFFFF) + (ids > 0xFFFFFF)
+    controls, places = _controls(counts)
+    pairs = np.zeros(4 * controls.sum(), np.uint8)
+    pairs[places] = sizes - 1
+    control = (pairs.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(axis=1, dtype=np.uint8)
+    data = ids.view(np.uint8).reshape(-1, 4)[np.arange(4) < sizes[:, None]]
+    ends = np.concatenate([[0], np.cumsum(sizes)])[np.cumsum(counts)]
+    return control, data, controls, np.diff(ends, prepend=0)
+
+
+def decode_ids(control: np.ndarray, data: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The ids that :func:`encode_ids` coded, of all documents."""
+    sizes = SIZES[control].ravel()[_controls(counts)[1]]
+    starts = np.cumsum(sizes, dtype=np.int64) - sizes
+    ids = data[starts].astype(np.uint32)
     for nth in range(1, 4):
         longer = np.flatnonzero(sizes > nth)
-        ranks[longer] |= data[starts[longer] + nth].astype(np.uint32) << np.uint32(8 * nth)
-    return ranks
+        ids[longer] |= data[starts[longer] + nth].astype(np.uint32) << np.uint32(8 * nth)
+    return ids
+
+
+def _binaries(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """An Arrow column that cuts ``values`` into pieces of ``sizes`` bytes."""
+    offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))]
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(sizes), buffers).cast(pa.binary())
+
+
+def _bytes(column: pa.Array) -> np.ndarray:
+    """The bytes of all values of a binary column, one after the other."""
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8)
 
 
 class PartIds(dict):
@@ -121,6 +145,9 @@ class WordIds(dict):
         return [np.array(one.ids, "<u4").tobytes() for one in found]
 
     def __missing__(self, word: str) -> bytes:
+        if word.isascii() and word.isalpha() and self.merges:
+            self[word] = found = self.part_ids[word.lower()]
+            return found
         # Only scripts whose letters all versions of Unicode agree on, and no letter whose lower
         # case depends on its place.
         plain = word.isascii() or (max(word) < "\u0590" and "Σ" not in word)
@@ -147,36 +174,50 @@ _LOADED: dict[str, WordIds] = {}
 def token_ids(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
     """(doc_id, count, control, data): the coded ids of whole texts, each followed by ``end_id``. NULL text is empty."""
     end = np.array([end_id], "<u4").tobytes()
-    schema = pa.schema([("doc_id", pa.int64()), ("count", pa.int64()), ("control", pa.binary()), ("data", pa.binary())])
+
+    def coded(doc_ids: list[int], ids: list[bytes]) -> pa.RecordBatch:
+        counts = np.array([len(one) // 4 for one in ids])
+        control, data, controls, sizes = encode_ids(np.frombuffer(b"".join(ids), "<u4"), counts)
+        columns = [pa.array(doc_ids, pa.int64()), pa.array(counts), _binaries(control, controls), _binaries(data, sizes)]
+        return pa.RecordBatch.from_arrays(columns, ["doc_id", "count", "control", "data"])
 
     def of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _LOADED.get(tokenizer_json) or _LOADED.setdefault(tokenizer_json, WordIds(tokenizer_json))
-
-        def found() -> Iterator[tuple]:
-            for doc_id, text in rows(batches):
-                ids = np.frombuffer(encoder.of(text) + end, "<u4")
-                yield doc_id, len(ids), *encode_ids(ids)
-
-        return in_batches(found(), schema)
+        doc_ids, ids, size = [], [], 0
+        for doc_id, text in rows(batches):
+            doc_ids.append(doc_id)
+            ids.append(encoder.of(text) + end)
+            size += len(ids[-1])
+            if size >= 4 * BLOCK_IDS:
+                yield coded(doc_ids, ids)
+                doc_ids, ids, size = [], [], 0
+        if ids:
+            yield coded(doc_ids, ids)
 
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
         of_each, "doc_id long, count long, control binary, data binary"
     )
 
 
-def _decoded(control: bytes, data: bytes, count: int) -> np.ndarray:
-    return decode_ids(np.frombuffer(control, np.uint8), np.frombuffer(data, np.uint8), count)
+def _decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Runs of documents with about as many ids as a block, and their ids."""
+    for batch in batches:
+        blocks = np.cumsum(batch["count"].to_numpy()) // BLOCK_IDS
+        cuts = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(blocks)]
+        for first, last in zip(cuts, cuts[1:]):
+            if first < last:
+                run = batch.slice(first, last - first)
+                yield run, decode_ids(_bytes(run["control"]), _bytes(run["data"]), run["count"].to_numpy())
 
 
 def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(0, np.int64)
-    for count, control, data in rows(batches):
-        ids = _decoded(control, data, count)
-        if ids.max() >= len(counts):
-            counts = np.pad(counts, (0, int(ids.max()) + 1 - len(counts)))
-        np.add.at(counts, ids, 1)
-    used = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["id", "uses"])
+    uses = np.zeros(0, np.int64)
+    for _, ids in _decoded(batches):
+        found = np.bincount(ids, minlength=len(uses))
+        found[: len(uses)] += uses
+        uses = found
+    used = np.flatnonzero(uses)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(uses[used])], ["id", "uses"])
 
 
 def write_token_files(docs: DataFrame, tokenizer_json: str, path: str, end_id: int = 1) -> None:
@@ -200,31 +241,36 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, path: str, end_id: i
     ranks = np.zeros(ids.max(initial=0) + 1, np.uint32)
     ranks[ids] = np.arange(len(ids))
 
-    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def found() -> Iterator[tuple]:
-            for doc_id, count, control, data in rows(batches):
-                control, data = encode_ids(ranks[_decoded(control, data, count)])
-                yield (np.array([(doc_id, count, len(data))], HEADER).tobytes() + control + data,)
-
-        return in_batches(found(), pa.schema([("record", pa.binary())]))
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run, ids in _decoded(batches):
+            counts = run["count"].to_numpy()
+            control, data, *_ = encode_ids(ranks[ids], counts)
+            header = np.array([len(counts), len(control), len(data)], "<i8")
+            parts = header, run["doc_id"].to_numpy().astype("<i8"), counts.astype("<u4"), control, data
+            yield pa.RecordBatch.from_arrays([pa.array([b"".join(part.tobytes() for part in parts)])], ["block"])
 
     size = tokens.agg(F.sum(F.length("data"))).first()[0] or 0
     numbered = tokens.withColumn("doc_id", F.coalesce("doc_id", F.lit(NO_ID)))
     in_order = numbered.repartitionByRange(size // FILE_BYTES + 1, "doc_id").sortWithinPartitions("doc_id")
     # A string column may hold any bytes: the text writer passes them on as they are.
-    lines = in_order.mapInArrow(records, "record binary").select(F.col("record").cast("string").alias("value"))
-    lines.write.option("maxRecordsPerFile", FILE_DOCUMENTS).text(f"{path}/tokens")
-
-
-def _records(content: bytes) -> Iterator[tuple[int, int, int, int]]:
-    """(doc_id, number of ids, where control bytes start, where data bytes start) of each record."""
-    at = 0
-    while at < len(content):
-        doc_id, count, size = np.frombuffer(content, HEADER, 1, at)[0].item()
-        control = at + HEADER.itemsize
-        data = control + -(-count // 4)
-        yield doc_id, count, control, data
-        at = data + size + 1
+    lines = in_order.mapInArrow(blocks, "block binary").select(F.col("block").cast("string").alias("value"))
+    lines.write.option("maxRecordsPerFile", FILE_BLOCKS).text(f"{path}/tokens")
+
+
+def _blocks(files: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """(path, doc_ids, counts, control bytes, data bytes) of each block in files of (path, content)."""
+    for batch in files:
+        for path, content in zip(*batch.columns):
+            content, at = content.as_buffer(), 0
+            while at < len(content):
+                documents, controls, size = np.frombuffer(content, "<i8", 3, at).tolist()
+                at += 24
+                found = [str(path)]
+                for kind, number in (("<i8", documents), ("<u4", documents), ("u1", controls), ("u1", size)):
+                    found.append(np.frombuffer(content, kind, number, at))
+                    at += found[-1].nbytes
+                yield tuple(found)
+                at += 1
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -234,27 +280,27 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.format("binaryFile").load(f"{path}/tokens").select("path", "content")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name, content in rows(batches):
-            total = sum(one[1] for one in _records(content))
-            yield pa.RecordBatch.from_arrays([pa.array([name]), pa.array([total])], ["path", "total"])
+        for name, _, counts, *_ in _blocks(batches):
+            yield pa.RecordBatch.from_arrays([pa.array([name]), pa.array([int(counts.sum())])], ["path", "total"])
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def found() -> Iterator[tuple]:
-            for name, content in rows(batches):
-                start, values = 0, np.frombuffer(content, np.uint8)
-                for doc_id, count, control, data in _records(content):
-                    ranks = decode_ids(values[control:data], values[data:], count)
-                    yield name, None if doc_id == NO_ID else doc_id, start, count, ids[ranks].tobytes()
-                    start += count
-
-        fields = [("path", pa.string()), ("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64()), ("token_ids", pa.binary())]
-        return in_batches(found(), pa.schema(fields))
+        now, start = None, 0
+        for name, doc_ids, counts, control, data in _blocks(batches):
+            now, start = name, start if name == now else 0
+            counts = counts.astype(np.int64)
+            found = ids[decode_ids(control, data, counts)]
+            starts = start + np.cumsum(counts) - counts
+            start += int(counts.sum())
+            columns = [pa.array([name] * len(counts)), pa.array(doc_ids, mask=doc_ids == NO_ID), pa.array(starts), pa.array(counts)]
+            columns.append(_binaries(found.view(np.uint8), 4 * counts))
+            yield pa.RecordBatch.from_arrays(columns, ["path", "doc_id", "start", "n_tokens", "token_ids"])
 
     # Files are numbered by task and, within a task, in the order of writing.
     number = F.regexp_extract("path", r"part-(\d+)-[^/]*-c(\d+)[^/]*$", 1).cast("long")
     part = F.regexp_extract("path", r"part-(\d+)-[^/]*-c(\d+)[^/]*$", 2).cast("long")
     earlier = Window.orderBy(number, part).rowsBetween(Window.unboundedPreceding, -1)
     # One row a file of many megabytes: few enough for one task.
-    before = files.mapInArrow(count, "path string, total long").select("path", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("before"))
+    totals = files.mapInArrow(count, "path string, total long").groupBy("path").agg(F.sum("total").alias("total"))
+    before = totals.select("path", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("before"))
     documents = files.mapInArrow(decode, "path string, doc_id long, start long, n_tokens long, token_ids binary")
     return documents.join(before, "path").select("doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "token_ids")

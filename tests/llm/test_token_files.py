@@ -19,11 +19,14 @@ def tokenizer():
 
 def test_numbers_of_every_size_come_back():
     draw = np.random.default_rng(3)
-    for count in [*range(10), 1000]:
-        numbers = draw.integers(0, 2 ** draw.choice([1, 8, 9, 16, 17, 24, 25, 32], count)).astype(np.uint32)
-        control, data = (np.frombuffer(part, np.uint8) for part in encode_ids(numbers))
-        assert len(control) == -(-count // 4)
-        assert decode_ids(control, data, count).tolist() == numbers.tolist()
+    for documents in (0, 1, 2, 50):
+        counts = draw.integers(0, 9, documents)
+        numbers = draw.integers(0, 2 ** draw.choice([1, 8, 9, 16, 17, 24, 25, 32], counts.sum())).astype(np.uint32)
+        control, data, controls, sizes = encode_ids(numbers, counts)
+        assert controls.tolist() == [-(-count // 4) for count in counts] and len(control) == controls.sum()
+        widths = [max(1, -(-int(number).bit_length() // 8)) for number in numbers]
+        assert sizes.tolist() == [sum(widths[end - count : end]) for end, count in zip(np.cumsum(counts), counts)]
+        assert decode_ids(control, data, counts).tolist() == numbers.tolist()
 
 
 def test_words_give_the_tokenizers_ids(tokenizer):
@@ -54,7 +57,8 @@ def test_files_hold_every_document_in_order(spark, docs, no_docs, texts, tokeniz
 def test_files_follow_each_other(spark, tmp_path, monkeypatch):
     """Places run on over many files, and very long texts are kept whole."""
     monkeypatch.setattr("feedmerge.llm.token_files.FILE_BYTES", 4000)
-    monkeypatch.setattr("feedmerge.llm.token_files.FILE_DOCUMENTS", 7)
+    monkeypatch.setattr("feedmerge.llm.token_files.FILE_BLOCKS", 2)
+    monkeypatch.setattr("feedmerge.llm.token_files.BLOCK_IDS", 100)
     rows = [(n, f"word{n} " * (n % 50)) for n in range(300)] + [(300, "long text " * 200_000), (301, " " * 1_000_000), (302, "x" * 300_000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
     write_token_files(docs, tokenizer_file("word_bpe_49k.json"), str(tmp_path / "files"))
