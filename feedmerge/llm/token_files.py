@@ -299,8 +299,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     number = F.regexp_extract("path", r"part-(\d+)-[^/]*-c(\d+)[^/]*$", 1).cast("long")
     part = F.regexp_extract("path", r"part-(\d+)-[^/]*-c(\d+)[^/]*$", 2).cast("long")
     earlier = Window.orderBy(number, part).rowsBetween(Window.unboundedPreceding, -1)
-    # One row a file of many megabytes: few enough for one task.
+    # One row a file of many megabytes: few enough for one task. Written, so that Spark knows the size and can broadcast it.
     totals = files.mapInArrow(count, "path string, total long").groupBy("path").agg(F.sum("total").alias("total"))
-    before = totals.select("path", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("before"))
+    before = write_once(totals.select("path", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("before")), "file_starts")
     documents = files.mapInArrow(decode, "path string, doc_id long, start long, n_tokens long, token_ids binary")
     return documents.join(before, "path").select("doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "token_ids")
