@@ -30,12 +30,11 @@ from feedmerge.llm.packing import TokenIds, token_bytes
 CHUNK_LINKS = 4_000_000
 
 
-def stretches(a: list[int], b: list[int]) -> Iterator[tuple[int, int, int, int, list[tuple[int, int]] | None]]:
+def stretches(a: list[int], b: list[int]) -> Iterator[tuple[int, int, int, int, bool]]:
     """Cut two rising lists of token ends, which have the same last element, into groups.
 
-    Yields (first, end, first, end, links): tokens of ``a`` and tokens of ``b``. With links of
-    None each token is a group with its counterpart; otherwise all are one group, and the links
-    are its pairs of overlapping tokens.
+    Yields (first, end, first, end, one_to_one): tokens of ``a`` and tokens of ``b``. One to one,
+    each token is a group with its counterpart; otherwise all are one group.
     """
     i = j = 0
     while i < len(a):
@@ -50,19 +49,26 @@ def stretches(a: list[int], b: list[int]) -> Iterator[tuple[int, int, int, int,
                 step //= 2
         i, j = min(i, len(a)), min(j, len(b))
         if i > first:
-            yield first, i, other, j, None
+            yield first, i, other, j, True
         if i == len(a):
             return
         first, other = i, j
-        links = []
-        while True:
-            links.append((i, j))
-            end, other_end = a[i], b[j]
-            i += end <= other_end
-            j += other_end <= end
-            if end == other_end:
-                break
-        yield first, i, other, j, links
+        end, other_end = a[i], b[j]
+        while end != other_end:
+            if end < other_end:
+                i += 1
+                end = a[i]
+            else:
+                j += 1
+                other_end = b[j]
+        i, j = i + 1, j + 1
+        yield first, i, other, j, False
+
+
+def overlapping(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of tokens whose bytes overlap. Cut at all ends, each piece belongs to one token of each."""
+    ends = np.union1d(a_ends, b_ends)
+    return np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends)
 
 
 class Aligner:
@@ -99,18 +105,14 @@ class Aligner:
             return nothing
         b_ids = np.array(b_list, np.int64)
         a_names, b_names = ([*map(self.names.__getitem__, ids)] for ids in (a_list, b_list))
-        groups, a_links, b_links = [], [], []
-        a_ends, b_ends = np.cumsum(self.a_sizes[a_ids]).tolist(), np.cumsum(self.b_sizes[b_ids]).tolist()
-        for first, end, other, other_end, links in stretches(a_ends, b_ends):
-            if links is None:
+        a_ends, b_ends = np.cumsum(self.a_sizes[a_ids]), np.cumsum(self.b_sizes[b_ids])
+        groups: list[str] = []
+        for first, end, other, other_end, one_to_one in stretches(a_ends.tolist(), b_ends.tolist()):
+            if one_to_one:
                 groups += map("|".join, zip(a_names[first:end], b_names[other:other_end]))
-                a_links += range(first, end)
-                b_links += range(other, other_end)
             else:
                 groups.append(",".join(a_names[first:end]) + "|" + ",".join(b_names[other:other_end]))
-                for i, j in links:
-                    a_links.append(i)
-                    b_links.append(j)
+        a_links, b_links = overlapping(a_ends, b_ends)
         linked = (a_ids[a_links].astype(np.int64) << 32) | b_ids[b_links]
         return len(a_list), len(b_list), len(groups), linked, ";".join(groups)
 

@@ -4,12 +4,13 @@ import os
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from feedmerge.llm import alignment
-from feedmerge.llm.alignment import align_tokens, stretches
+from feedmerge.llm.alignment import align_tokens, overlapping, stretches
 from feedmerge.llm.packing import token_bytes
 from feedmerge.llm.queries import tokenizer_file
 
@@ -27,15 +28,13 @@ def test_stretches_cut_at_every_common_end():
         share = draw.choice([0.1, 0.5, 0.9, 1])
         a = sorted({total, *(n for n in range(1, total) if draw.random() < share)})
         b = sorted({total, *(n for n in range(1, total) if draw.random() < share)})
-        groups, links = [], set()
-        for first, end, other, other_end, pairs in stretches(a, b):
-            if pairs is None:
+        groups = []
+        for first, end, other, other_end, one_to_one in stretches(a, b):
+            if one_to_one:
                 assert end - first == other_end - other
                 groups += [((n,), (n - first + other,)) for n in range(first, end)]
-                links |= {(n, n - first + other) for n in range(first, end)}
             else:
                 groups.append((tuple(range(first, end)), tuple(range(other, other_end))))
-                links |= set(pairs)
         cuts = sorted(set(a) & set(b))
         expected = [
             (tuple(n for n, end in enumerate(a) if low < end <= high), tuple(n for n, end in enumerate(b) if low < end <= high))
@@ -43,7 +42,7 @@ def test_stretches_cut_at_every_common_end():
         ]
         assert groups == expected
         spans_a, spans_b = list(zip([0, *a], a)), list(zip([0, *b], b))
-        assert links == {
+        assert set(zip(*(side.tolist() for side in overlapping(np.array(a), np.array(b))))) == {
             (i, j) for i, (s, e) in enumerate(spans_a) for j, (t, f) in enumerate(spans_b) if s < f and t < e
         }
 
