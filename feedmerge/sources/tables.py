@@ -15,6 +15,8 @@ from feedmerge.spec import (
     FEED_SCHEMA,
     FIELD_MAP_SCHEMA,
     MASTER_SCHEMA,
+    RAW_LINES_SCHEMA,
+    RESALE_FEED_SCHEMA,
 )
 
 
@@ -27,6 +29,16 @@ def read_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(FEED_SCHEMA).parquet(table_path(tables_dir, "supplier_feed"))
 
 
+def read_resale_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed feed of resellers: feed rows with the number of the physical car."""
+    return spark.read.schema(RESALE_FEED_SCHEMA).parquet(table_path(tables_dir, "resale_feed"))
+
+
+def read_raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered lines whose text isn't split into columns yet."""
+    return spark.read.schema(RAW_LINES_SCHEMA).parquet(table_path(tables_dir, "raw_lines"))
+
+
 def read_feed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The delivery manifest: one row per announced feed file."""
     return spark.read.schema(FEED_FILES_SCHEMA).parquet(table_path(tables_dir, "feed_files"))

@@ -140,6 +140,18 @@ FEED_SCHEMA = T.StructType(
     ]
 )
 
+RESALE_FEED_SCHEMA = T.StructType([*FEED_SCHEMA.fields, T.StructField("chassis_no", T.LongType())])
+
+RAW_LINES_SCHEMA = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("line", T.StringType()),
+        T.StructField("sent_at", T.TimestampType()),
+        T.StructField("received_at", T.TimestampType()),
+    ]
+)
+
 FEED_FILES_SCHEMA = T.StructType(
     [
         T.StructField("file_name", T.StringType()),
