@@ -26,6 +26,9 @@ CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}"
 #: Characters that the sliding window holds.
 WINDOW = 20
 
+#: Windows that are judged in one go. Long tokens are cut into pieces that overlap by a window.
+PIECE_WINDOWS = 200
+
 #: (kind, characters of the whole token, bits of entropy per character in some window):
 #: the first class that fits a token judges it. 20 random hexadecimal digits have 3.3 bits on
 #: average, 20 random letters and digits 4.1; words and numbers written out have less.
@@ -41,7 +44,7 @@ ALLOWED = (
     r"(?i)example|placeholder|changeme|xxxx",
     r"(.)\1{7}",
     r"^[0-9+/_=-]+$",
-    r"^([A-Za-z]+|[0-9]+)([-_/=+]+([A-Za-z]+|[0-9]+))*$",
+    r"^(?:[A-Za-z]++|[0-9]++)(?:[-_/=+]++(?:[A-Za-z]++|[0-9]++))*+$",
 )
 
 #: Kinds in the order in which spans with the same start are listed.
@@ -49,7 +52,17 @@ KINDS = ("assign", "access", "hex", *(kind for kind, _, _ in CLASSES))
 
 
 def peak_entropy(token: Column, window: int = WINDOW) -> Column:
-    """Highest Shannon entropy, in bits per character, of any window in ``token``.
+    """Highest Shannon entropy, in bits per character, of any window in ``token``."""
+    pieces = F.sequence(F.lit(0), F.floor((F.char_length(token) - window) / PIECE_WINDOWS).cast("int"))
+
+    def of_piece(number: Column) -> Column:
+        return _peak_entropy(F.substring(token, number * PIECE_WINDOWS + 1, F.lit(PIECE_WINDOWS + window - 1)), window)
+
+    return F.array_max(F.transform(pieces, of_piece))
+
+
+def _peak_entropy(token: Column, window: int) -> Column:
+    """The same for a short token.
 
     For a window of w characters that holds character c n(c) times, the entropy is
     log2(w) - sum(n(c) * log2(n(c))) / w. When the window moves by one, only the counts of

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedmerge.functions.text import is_usable_text, strip_whitespace
+from feedmerge.plans.listing_analytics import parse_km
 from feedmerge.session import reuse
 from feedmerge.sources.tables import read_resale_feed
 from feedmerge.spec import CAR_LISTINGS
@@ -76,8 +79,50 @@ def fuse_resold_cars(feed: DataFrame) -> DataFrame:
     return choices.groupBy("chassis_no").agg(*values)
 
 
+def rising_fit(values: np.ndarray) -> np.ndarray:
+    """The series that never falls with the least sum of squared differences from ``values``.
+
+    Neighbours that violate the order are pooled into their mean, which may violate the order
+    with the pool before, and so on.
+    """
+    pools: list[list[float]] = []  # sum and size
+    for value in values.tolist():
+        pools.append([value, 1])
+        while len(pools) > 1 and pools[-2][0] * pools[-1][1] > pools[-1][0] * pools[-2][1]:
+            total, size = pools.pop()
+            pools[-1][0] += total
+            pools[-1][1] += size
+    return np.repeat([total / size for total, size in pools], [size for _, size in pools])
+
+
+def odometer_rollbacks(feed: DataFrame) -> DataFrame:
+    """All readings of cars whose mileage falls from one reading to the next.
+
+    ``fall`` is how much a reading is below the one before it, else 0. ``fitted_km`` is the
+    nearest series that never falls. Lines that arrived twice count once. Only cars with a fall
+    reach Python; a task holds the readings of a car, a few for each reseller that had it.
+    """
+    line = ["file_name", "line_no"]
+    read = feed.where(F.col("chassis_no").isNotNull() & (F.col("attribute_name") == "Km")).withColumn("km", parse_km("attribute_value"))
+    readings = read.where("km is not null").select("chassis_no", *line, "sent_at", "km").dropDuplicates(line)
+    in_time = Window.partitionBy("chassis_no").orderBy("sent_at", *line)
+    falls = readings.withColumn("fall", F.greatest(F.coalesce(F.lag("km").over(in_time) - F.col("km"), F.lit(0)), F.lit(0)))
+    fallen = falls.withColumn("most", F.max("fall").over(Window.partitionBy("chassis_no"))).where("most > 0").drop("most")
+
+    def fit(car: pd.DataFrame) -> pd.DataFrame:
+        car = car.sort_values(["sent_at", *line])
+        return car.assign(fitted_km=rising_fit(car["km"].to_numpy()))
+
+    columns = "chassis_no long, file_name string, line_no long, sent_at timestamp, km long, fall long, fitted_km double"
+    return fallen.groupBy("chassis_no").applyInPandas(fit, columns)
+
+
 # ------------------------------------------------------------- queries
 
 
+def run_odometer_rollbacks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return odometer_rollbacks(read_resale_feed(spark, tables_dir))
+
+
 def run_fuse_resold_cars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fuse_resold_cars(read_resale_feed(spark, tables_dir))
