@@ -3,35 +3,38 @@
 Sets are searched by size. A set that holds a key is no minimal key. A set whose number of
 different rows can't be large enough is left out as well: it has at most as many as one of its
 columns times the rest of the set, whose number is known from the size before. What remains is
-counted in one pass over the rows for each size.
+counted among a part of the rows first: rows that repeat there repeat in the whole table too, which
+rules out most sets for certain. Only sets that are left are counted among all rows.
 """
 
 from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmerge.session import reuse
 
 #: Sets counted in one pass; more are dealt to several.
-SETS_A_PASS = 500
+SETS_A_PASS = 2000
 
+#: Sets of columns are counted among every 64th row, then every 8th, then all.
+SHARES = (64, 8, 1)
 
-def _distinct_counts(rows: DataFrame, columns: list[str], sets: list[tuple[int, ...]]) -> dict[tuple[int, ...], int]:
-    """The number of different rows in each set of columns; NULL equals NULL."""
+
+def _distinct_counts(rows: DataFrame, sets: list[tuple[int, ...]]) -> dict[tuple[int, ...], int]:
+    """The number of different rows in each set of columns, from ``rows(a, b)``: hashes of the values."""
     counts = {}
     for first in range(0, len(sets), SETS_A_PASS):
         part = sets[first : first + SETS_A_PASS]
-        # Two hashes of 64 bits stand for the values, so that long texts aren't shuffled for each set.
-        values = [F.struct(*(F.col(f"`{columns[at]}`").isNull(), F.col(f"`{columns[at]}`"))) for at in range(len(columns))]
-        hashed = [
-            F.struct(F.lit(number).alias("set"), F.xxhash64(*(values[at] for at in one)).alias("a"), F.xxhash64(F.lit(7), *(values[at] for at in reversed(one))).alias("b"))
-            for number, one in enumerate(part)
-        ]
-        found = rows.select(F.inline(F.array(*hashed))).distinct().groupBy("set").count().collect()
-        counts |= {part[row["set"]]: row["count"] for row in found}
+
+        def hashed(one: Column, number: Column) -> Column:
+            a, b = (F.xxhash64(F.transform(one, lambda at: F.get(name, at))) for name in ("a", "b"))
+            return F.struct(number.alias("set"), a.alias("a"), b.alias("b"))
+
+        found = rows.select(F.inline(F.transform(F.lit([list(one) for one in part]), hashed))).distinct().groupBy("set").count()
+        counts |= {part[row["set"]]: row["count"] for row in found.collect()}
     return counts
 
 
@@ -42,7 +45,13 @@ def minimal_keys(df: DataFrame, columns: list[str], most_columns: int = 5, most_
     set is a key if it is at most ``most_repeats``, and minimal if no smaller set in it is a key.
     An empty table has no keys.
     """
-    rows = reuse(df.select(*(F.col(f"`{c}`") for c in columns)).distinct())
+    rows = df.select(*(F.col(f"`{c}`") for c in columns)).distinct()
+
+    def hashes(seed: int) -> Column:
+        return F.array(*(F.xxhash64(F.lit(seed), F.col(f"`{c}`").isNull(), F.col(f"`{c}`")) for c in columns))
+
+    # Two hashes of 64 bits stand for a value, so that long texts aren't shuffled for each set.
+    rows = reuse(rows.select(hashes(1).alias("a"), hashes(2).alias("b")))
     n_rows = rows.count()
     if not n_rows:
         return []
@@ -55,17 +64,20 @@ def minimal_keys(df: DataFrame, columns: list[str], most_columns: int = 5, most_
     before: dict[tuple[int, ...], int] = {(): 1}
     for size in range(1, min(most_columns, len(columns)) + 1):
         found_keys = [set(one) for one, _ in keys]
-        open_sets, bounds = [], {}
+        most: dict[tuple[int, ...], int] = {}  # different rows that a set can have
         for one in combinations(range(len(columns)), size):
-            if any(key <= set(one) for key in found_keys):
-                continue
-            bound = min((before[one[:at] + one[at + 1 :]] * single.get((one[at],), n_rows) for at in range(size)), default=n_rows)
-            bounds[one] = min(bound, n_rows)
-            # A column of one value never helps; small sets are counted all the same, for the bounds of larger ones.
-            if size <= 2 or is_key(bounds[one]):
-                open_sets.append(one)
-        counted = _distinct_counts(rows, columns, open_sets)
-        keys += [(one, count) for one, count in counted.items() if is_key(count)]
-        before = bounds | counted
-        single = single or counted
+            if not any(key <= set(one) for key in found_keys):
+                most[one] = min(n_rows, *(before[one[:at] + one[at + 1 :]] * single.get((one[at],), n_rows) for at in range(size)))
+        # Small sets are counted in full all the same, for the bounds of larger ones.
+        small = size <= 2
+        still_open = [one for one in most if small or is_key(most[one])]
+        for share in (1,) if small else SHARES:
+            some = rows.where(F.pmod(F.xxhash64("a"), F.lit(share)) == 0)
+            n_some = n_rows if share == 1 else some.count()
+            for one, count in _distinct_counts(some, still_open).items():
+                most[one] = min(most[one], n_rows - (n_some - count))
+            still_open = [one for one in still_open if is_key(most[one])]
+        keys += [(one, most[one]) for one in still_open]
+        before = most
+        single = single or most
     return [([columns[at] for at in one], 1 - count / n_rows) for one, count in keys]

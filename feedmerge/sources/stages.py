@@ -14,6 +14,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from feedmerge.session import create_marker, delete_path, list_names
 
@@ -38,15 +39,17 @@ class StageStore:
     def is_complete(self, name: str) -> bool:
         return name in self.published()
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.published()[name])
+    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """A complete stage. With ``schema``, a partitioned one may be empty, thus without files."""
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(self.published()[name])
 
     def materialize(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Persist ``df`` as stage ``name`` unless it is already complete; return
         the stored table."""
         if self.is_complete(name):
             self.reused.append(name)
-            return self.read(name)
+            return self.read(name, df.schema)
         attempt = uuid.uuid4().hex
         folder = f"{self.root}/{name}/attempt={attempt}"
         try:
@@ -56,7 +59,7 @@ class StageStore:
             raise
         create_marker(self.spark, f"{self.root}/_published/{name}@{attempt}")
         self.written.append(name)
-        return self.read(name)
+        return self.read(name, df.schema)
 
     def remove(self, name: str) -> None:
         """Withdraw and delete a stage that this object wrote; others stay."""

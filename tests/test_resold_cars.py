@@ -1,12 +1,14 @@
-"""Trust between suppliers against a plain computation, and against planted truths."""
+"""Trust between suppliers and falling mileages against plain computations, and against planted truths."""
 
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from feedmerge.plans.resold_cars import CLAIMED, fuse_resold_cars, latest_claims, trusted_values
+from feedmerge.plans.listing_analytics import parse_km
+from feedmerge.plans.resold_cars import CLAIMED, fuse_resold_cars, latest_claims, odometer_rollbacks, rising_fit, trusted_values
 from feedmerge.sources.tables import read_resale_feed
 
 
@@ -57,3 +59,35 @@ def test_trust_finds_more_truths_than_the_latest_value(spark):
 def test_no_claims(spark, tables):
     assert fuse_resold_cars(read_resale_feed(spark, tables).limit(0)).count() == 0
     assert latest_claims(read_resale_feed(spark, tables).where("chassis_no is null")).count() == 0
+
+
+def plain_fit(values):
+    """The highest of the lowest means of the stretches around each place."""
+    size = len(values)
+    return [max(min(sum(values[a:b]) / (b - a) for b in range(at + 1, size + 1)) for a in range(at + 1)) for at in range(size)]
+
+
+def test_the_nearest_series_that_never_falls():
+    draw = random.Random(3)
+    for _ in range(300):
+        values = [draw.randrange(20) for _ in range(draw.randint(1, 12))]
+        assert rising_fit(np.array(values)).tolist() == pytest.approx(plain_fit(values))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_falling_mileages(spark, data_dir, folder):
+    feed = read_resale_feed(spark, f"{data_dir}/{folder}")
+    cars = defaultdict(dict)
+    for r in feed.where("attribute_name = 'Km' and chassis_no is not null").withColumn("km", parse_km("attribute_value")).where("km is not null").collect():
+        cars[r.chassis_no][r.file_name, r.line_no] = (r.sent_at, r.file_name, r.line_no, r.km)
+    expected = {}
+    for car, readings in cars.items():
+        readings = sorted(readings.values())
+        km = [r[3] for r in readings]
+        falls = [0] + [max(a - b, 0) for a, b in zip(km, km[1:])]
+        if any(falls):
+            expected |= {(car, *r[1:], fall): pytest.approx(fit) for r, fall, fit in zip(readings, falls, plain_fit(km))}
+    got = odometer_rollbacks(feed.unionByName(feed.limit(50))).collect()
+    assert len(got) == len(expected) > 0
+    assert {(r.chassis_no, r.file_name, r.line_no, r.km, r.fall): r.fitted_km for r in got} == expected
+    assert odometer_rollbacks(feed.limit(0)).count() == 0
