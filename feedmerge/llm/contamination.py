@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 #: Edits allowed, as a share of an item's characters.
 ERROR_RATE = 0.05
 
-#: Shorter items also occur by chance and are not searched for.
+#: Shorter items resemble other texts by chance. They are found as whole words without edits only.
 LEAST_CHARS = 30
 
 #: Characters of benchmark items that a pass over the documents searches for.
@@ -67,10 +67,11 @@ def least_distance(item: str, text: str) -> int:
 class ItemFinder:
     """Finds the items of a block in texts."""
 
-    def __init__(self, items: list[tuple[int, str]], error_rate: float):
+    def __init__(self, items: list[tuple[int, str]], error_rate: float, least_chars: int):
         import ahocorasick
 
-        self.items = [(item_id, text, int(error_rate * len(text))) for item_id, text in items]
+        self.least_chars = least_chars
+        self.items = [(item_id, text, int(error_rate * len(text)) if len(text) >= least_chars else 0) for item_id, text in items]
         starts: dict[str, list[tuple[int, int]]] = {}
         for n, (_, text, budget) in enumerate(self.items):
             for start, piece in pieces(text, budget):
@@ -92,6 +93,8 @@ class ItemFinder:
                 if least.get(n) == 0 or (n, begin) in tried:
                     continue
                 tried.add((n, begin))
+                if len(item) < self.least_chars and (text[max(0, begin - 1) : begin].isalnum() or text[end + 1 : end + 2].isalnum()):
+                    continue
                 passage = text[max(0, begin - budget) : begin + len(item) + budget]
                 distance = 0 if item in passage else least_distance(item, passage)
                 if distance <= budget:
@@ -100,13 +103,13 @@ class ItemFinder:
             yield self.items[n][0], distance
 
 
-def item_blocks(benchmark: DataFrame, least_chars: int, block_chars: int) -> Iterator[list[tuple[int, str]]]:
+def item_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[int, str]]]:
     """The normalized items in blocks of bounded size, however large the benchmark is."""
     block: list[tuple[int, str]] = []
     size = 0
     for row in benchmark.select("item_id", "text").where("text is not null").distinct().toLocalIterator():
         text = normalize(row.text)
-        if len(text) < least_chars:
+        if not text:
             continue
         if size + len(text) > block_chars and block:
             yield block
@@ -129,7 +132,7 @@ def with_leaks(
 
         @F.arrow_udf("array<struct<item_id: long, edits: int>>")
         def leaks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            finder = ItemFinder(block, error_rate)
+            finder = ItemFinder(block, error_rate, least_chars)
             for texts in batches:
                 found = ([{"item_id": item, "edits": edits} for item, edits in finder.find(text)] for text in texts.to_pylist())
                 yield pa.array(list(found), kind)
@@ -137,7 +140,7 @@ def with_leaks(
         return leaks(F.coalesce(F.col("text"), F.lit("")))
 
     none = F.expr("cast(array() as array<struct<item_id: long, edits: int>>)")
-    found = [search(block) for block in item_blocks(benchmark, least_chars, block_chars)]
+    found = [search(block) for block in item_blocks(benchmark, block_chars)]
     return docs.withColumn("leaks", F.concat(none, *found))
 
 
@@ -146,7 +149,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, **limits: float) -> DataFr
     ``docs(doc_id, text)`` contains with at most ``error_rate`` edits per character.
 
     Other columns are ignored. Case and white space don't matter; ``edits`` is the least
-    distance found. Items of fewer than ``least_chars`` characters and NULL items are not
-    searched for, and NULL texts contain nothing. Repeated rows give repeated results.
+    distance found. Items of fewer than ``least_chars`` characters count only where they stand
+    unchanged between characters that are neither letters nor digits. Empty and NULL items are
+    not searched for, and NULL texts contain nothing. Repeated rows give repeated results.
     """
     return with_leaks(docs.select("doc_id", "text"), benchmark, **limits).select("doc_id", F.inline("leaks"))

@@ -32,7 +32,7 @@ from feedmerge.llm.urls import host_and_path
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|svg|iframe|textarea|select|button)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)/?>"
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:=\s*(?:\"[^\"]*\"|'[^']*')|[^<>])*+)>"  # quotes count after = only
     r"|<[!?][^>]*>",
     re.S | re.I,
 )
@@ -58,6 +58,8 @@ BOILERPLATE_NAME = re.compile(
     r"|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|topbar)(?:$|[\s_-])",
     re.I,
 )
+#: Names that say what an article is about, such as "category-social".
+TOPIC_NAME = re.compile(r"(?:^|(?<=\s))(?:category|cat|tag|topic)[_-]\S+", re.I)
 HEADER_NAME = re.compile(r"(?:^|\s)(?:site|page|top)?[_-]?header(?:$|\s)", re.I)
 
 #: Longest group of blocks whose repetition is recognized.
@@ -112,6 +114,7 @@ def text_blocks(html: str) -> Iterator[tuple[str, str, str]]:
                     del path[len(path) - 1 - path[::-1].index(name) :]
                 continue
             named = " ".join(a or b or c for a, b, c in NAMES.findall(attributes)) if "=" in attributes else ""
+            named = TOPIC_NAME.sub("", named)
             page_header = (name == "header" or HEADER_NAME.search(named)) and "article" not in path and "main" not in path
             by_name = named and name not in ("html", "body", "main", "hr") and BOILERPLATE_NAME.search(named)
             if page_header or by_name or name in BOILERPLATE and name != "header":

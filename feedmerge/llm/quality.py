@@ -44,9 +44,14 @@ COMMON_WORDS = 100
 #: Words that a task counts before it passes the counts on.
 COUNTED_WORDS = 500_000
 
-#: Fewer words than this, in a document or its language's reference, say too little about a distribution.
+#: A document of fewer words says too little about a distribution.
 LEAST_WORDS = 50
-LEAST_REFERENCE_WORDS = 10_000
+
+#: A language of few documents borrows what it lacks: its reference starts with so many
+#: characters in the classes of the whole corpus, and with so many words as the document at
+#: hand has them, since no other language can stand in for its words.
+BORROWED_CHARACTERS = 50_000
+BORROWED_WORDS = 2_000
 
 #: Distances beyond which a document is rejected. Short texts stray further from any
 #: reference by chance alone, so the limits rise by CHANCE / sqrt(words).
@@ -102,8 +107,8 @@ def distance(counts: np.ndarray, reference: np.ndarray) -> float:
 def language_references(docs: DataFrame, common: int = COMMON_WORDS) -> DataFrame:
     """(lang, reference) for each language of ``docs(text, lang)``, from all of its documents.
 
-    ``reference`` is JSON: n_words, classes (count of each character class), common (the most
-    frequent words, lower-cased) and counts (how often each occurs).
+    ``reference`` is JSON: n_words, classes (count of each character class, with the borrowed
+    ones), common (the most frequent words, lower-cased) and counts (how often each occurs).
     """
     schema = pa.schema([("lang", pa.string()), ("class", pa.int32()), ("word", pa.string()), ("n", pa.int64())])
 
@@ -135,6 +140,9 @@ def language_references(docs: DataFrame, common: int = COMMON_WORDS) -> DataFram
         .agg(F.sum("n").alias("n")),
         "word_counts",
     )
+    by_class = dict(counts.where("class is not null").groupBy("class").agg(F.sum("n")).collect())
+    all_characters = max(sum(by_class.values()), 1)
+    borrowed = F.array(*(F.lit(BORROWED_CHARACTERS * by_class.get(k, 0) / all_characters) for k in range(CLASSES)))
     most = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
     frequent = (
         counts.where("class is null").withColumn("nth", F.row_number().over(most)).where(F.col("nth") <= common)
@@ -150,7 +158,7 @@ def language_references(docs: DataFrame, common: int = COMMON_WORDS) -> DataFram
             F.to_json(
                 F.struct(
                     "n_words",
-                    F.col("classes.n").alias("classes"),
+                    F.zip_with("classes.n", borrowed, lambda own, lent: own + lent).alias("classes"),
                     F.col("top.word").alias("common"),
                     F.col("top.n").alias("counts"),
                 )
@@ -164,10 +172,11 @@ def divergence(words: list[bytes], histogram: np.ndarray, reference: dict) -> tu
     """Distances of a text from its language: by character classes, by common words."""
     counts = Counter(words)
     common = [counts[word] for word in reference["common"]]
-    other = reference["n_words"] - sum(reference["counts"])
+    own = np.array([*common, len(words) - sum(common)])
+    language = np.array([*reference["counts"], reference["n_words"] - sum(reference["counts"])])
     return (
         distance(_classes(histogram), np.array(reference["classes"])),
-        distance(np.array([*common, len(words) - sum(common)]), np.array([*reference["counts"], other])),
+        distance(own, language + own * (BORROWED_WORDS / len(words))),
     )
 
 
@@ -189,7 +198,7 @@ def with_quality(docs: DataFrame) -> DataFrame:
                     known[packed] = {"counts": []} | reference | {"common": common}
                 reference, words, histogram = known[packed], text.split(), _histogram(text)
                 distances: tuple = (None, None)
-                if len(words) >= LEAST_WORDS and reference["n_words"] >= LEAST_REFERENCE_WORDS:
+                if len(words) >= LEAST_WORDS:
                     distances = divergence(text.lower().split(), histogram, reference)
                 yield *signals(text, words, histogram), *distances
 
@@ -215,7 +224,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     n_repeat_words, character_distance, word_distance, base_failed, kept. A text fails at once
     with fewer than 50 words or when more than half of its words stand in 3-word windows that
     it repeats. Others are rejected when they diverge from their language. The distances are
-    NULL, and reject nothing, for texts or languages with too few words to tell. NULL text has
-    no words; documents without a language form one of their own.
+    NULL, and reject nothing, for texts with too few words to tell. NULL text has no words;
+    documents without a language form one of their own.
     """
     return with_quality(docs.select("doc_id", "text", "lang")).select("doc_id", "quality.*")
