@@ -38,10 +38,11 @@ CLASSES = (
 )
 
 #: Tokens that look random and are no secrets: UUIDs, placeholders, runs of one character,
-#: numbers, and words or numbers joined by dashes, underscores or slashes.
+#: numbers, and words or numbers joined by dashes, underscores or slashes. Placeholders are short;
+#: in a long token such letters meet by chance.
 ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-    r"(?i)example|placeholder|changeme|xxxx",
+    r"(?i)^(?=.{1,200}$).*(?:example|placeholder|changeme|xxxx)",
     r"(.)\1{7}",
     r"^[0-9+/_=-]+$",
     r"^(?:[A-Za-z]++|[0-9]++)(?:[-_/=+]++(?:[A-Za-z]++|[0-9]++))*+$",
@@ -68,7 +69,12 @@ def _peak_entropy(token: Column, window: int) -> Column:
     log2(w) - sum(n(c) * log2(n(c))) / w. When the window moves by one, only the counts of
     the character that leaves and of the one that enters change, and so do their terms.
     """
-    characters = F.split(token, "")
+    # As a lambda's argument, the characters are split once and not at each use.
+    return F.get(F.transform(F.array(F.split(token, "")), lambda characters: _least_even(characters, window)), F.lit(0))
+
+
+def _least_even(characters: Column, window: int) -> Column:
+    """The same for an array of characters."""
 
     def term(count: Column) -> Column:
         return F.when(count > 1, count * F.log2(count)).otherwise(F.lit(0.0))

@@ -63,15 +63,20 @@ def _number(*parts: Column) -> Column:
 def _redraw(text: Column, key: Column) -> Column:
     """Each letter and digit of ``text`` replaced by another of its alphabet, or by itself."""
 
-    def other(character: Column, at: Column) -> Column:
+    def other(seed: Column, character: Column, at: Column) -> Column:
         replaced = character
         for alphabet in ALPHABETS:
-            drawn = _number(key, text, at.cast("string")) % len(alphabet) + 1
+            drawn = _number(seed, at.cast("string")) % len(alphabet) + 1
             inside = F.instr(F.lit(alphabet), character) > 0
             replaced = F.when(inside, F.substring(F.lit(alphabet), drawn.cast("int"), F.lit(1))).otherwise(replaced)
         return replaced
 
-    return F.array_join(F.transform(F.split(text, ""), other), "")
+    def redrawn(seed: Column) -> Column:
+        return F.array_join(F.transform(F.split(text, ""), lambda character, at: other(seed, character, at)), "")
+
+    # The text is hashed once, as a lambda's argument, and not for each of its characters.
+    seeds = F.array(F.sha2(F.concat_ws("\u0000", key, text), 256))
+    return F.get(F.transform(seeds, redrawn), F.lit(0))
 
 
 def _person(entity: Column, key: Column) -> Column:

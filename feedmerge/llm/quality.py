@@ -51,7 +51,7 @@ LEAST_WORDS = 50
 #: characters in the classes of the whole corpus, and with so many words as the document at
 #: hand has them, since no other language can stand in for its words.
 BORROWED_CHARACTERS = 50_000
-BORROWED_WORDS = 2_000
+BORROWED_WORDS = 500
 
 #: Distances beyond which a document is rejected. Short texts stray further from any
 #: reference by chance alone, so the limits rise by CHANCE / sqrt(words).
