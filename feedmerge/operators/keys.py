@@ -1,29 +1,40 @@
 """Find all minimal sets of columns that identify the rows of a table.
 
-Sets are searched by size. A set that holds a key is no minimal key. A set whose number of
-different rows can't be large enough is left out as well: it has at most as many as one of its
-columns times the rest of the set, whose number is known from the size before. What remains is
-counted among a part of the rows first: rows that repeat there repeat in the whole table too, which
-rules out most sets for certain. Only sets that are left are counted among all rows.
+A set with too few possible values is no key: it has at most as many different rows as the
+numbers of values of its columns multiplied. The others are judged by partition refinement. Rows
+are dealt into blocks by the value of the set's column with the most values, so that rows which
+agree in the set meet, and each block counts how many of its rows repeat, for all sets at once.
+The sum never exceeds the repeats in the whole table, even where a frequent value is split over
+several blocks, so it rules sets out for certain. The few that are left are counted among all
+rows, from small sets to large ones, as a set that holds a key is no minimal key.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from itertools import combinations
+from math import prod
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmerge.session import reuse
 
-#: Sets counted in one pass; more are dealt to several.
-SETS_A_PASS = 2000
+#: Rows in a block, on average.
+BLOCK_ROWS = 20_000
 
-#: Sets of columns are counted among every 64th row, then every 8th, then all.
-SHARES = (64, 8, 1)
+#: Sets counted among all rows in one pass; more are dealt to several.
+SETS_A_PASS = 500
 
+#: Repeats are first looked for among every 8th value, which is enough for most sets.
+SHARES = (8, 1)
 
-def _distinct_counts(rows: DataFrame, sets: list[tuple[int, ...]]) -> dict[tuple[int, ...], int]:
+Columns = tuple[int, ...]
+
+
+def _distinct_counts(rows: DataFrame, sets: list[Columns]) -> dict[Columns, int]:
     """The number of different rows in each set of columns, from ``rows(a, b)``: hashes of the values."""
     counts = {}
     for first in range(0, len(sets), SETS_A_PASS):
@@ -38,17 +49,46 @@ def _distinct_counts(rows: DataFrame, sets: list[tuple[int, ...]]) -> dict[tuple
     return counts
 
 
+def _repeats_in_blocks(rows: DataFrame, n_rows: int, sets: dict[int, list[Columns]], share: int) -> dict[Columns, int]:
+    """For each set of columns a number of repeated rows that the whole table has at least.
+
+    ``sets`` has them by the column that deals the rows; one in ``share`` of its values is used.
+    """
+    value = F.get("a", F.col("column"))
+    dealt = rows.select("a", F.explode(F.lit(list(sets))).alias("column")).withColumn("value", value)
+    dealt = dealt.where(F.pmod(F.xxhash64("value"), F.lit(share)) == 0)
+    frequent = dealt.groupBy("column", "value").count().where(F.col("count") > BLOCK_ROWS)
+    spread = F.when(F.col("count").isNotNull(), F.pmod(F.xxhash64("a"), F.ceil(F.col("count") / BLOCK_ROWS)))
+    block = F.pmod(F.xxhash64("value", spread, F.lit("block")), F.lit(n_rows // share // BLOCK_ROWS + 1))
+    blocks = dealt.join(frequent, ["column", "value"], "left").select("column", block.alias("block"), "a")
+
+    def repeats(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
+        hashes = block["a"].combine_chunks().flatten().to_numpy().reshape(block.num_rows, -1).T.copy()
+        found = []
+        for one in sets[key[0].as_py()]:
+            together = hashes[list(one)].sum(axis=0)
+            together.sort()
+            found.append(np.count_nonzero(together[1:] == together[:-1]))
+        return pa.table({"column": [key[0].as_py()] * len(found), "nth": range(len(found)), "repeats": pa.array(found, pa.int64())})
+
+    found = blocks.groupBy("column", "block").applyInArrow(repeats, "column long, nth long, repeats long")
+    sums = found.groupBy("column", "nth").agg(F.sum("repeats").alias("repeats")).collect()
+    return {sets[row["column"]][row["nth"]]: row["repeats"] for row in sums}
+
+
 def minimal_keys(df: DataFrame, columns: list[str], most_columns: int = 5, most_repeats: float = 0.01) -> list[tuple[list[str], float]]:
     """(columns, repeat share) of every minimal key of the distinct rows of ``df`` in ``columns``.
 
     The repeat share is the share of rows that must go until no two agree in the whole set. A
     set is a key if it is at most ``most_repeats``, and minimal if no smaller set in it is a key.
-    An empty table has no keys.
+    An empty table has no keys. All sets of up to ``most_columns`` columns are listed on the
+    driver: 12,615 for five of 18 columns.
     """
     rows = df.select(*(F.col(f"`{c}`") for c in columns)).distinct()
 
     def hashes(seed: int) -> Column:
-        return F.array(*(F.xxhash64(F.lit(seed), F.col(f"`{c}`").isNull(), F.col(f"`{c}`")) for c in columns))
+        # The column's number is hashed as well, as the hashes of a set are added up.
+        return F.array(*(F.xxhash64(F.lit(seed), F.lit(at), F.col(f"`{c}`").isNull(), F.col(f"`{c}`")) for at, c in enumerate(columns)))
 
     # Two hashes of 64 bits stand for a value, so that long texts aren't shuffled for each set.
     rows = reuse(rows.select(hashes(1).alias("a"), hashes(2).alias("b")))
@@ -56,28 +96,24 @@ def minimal_keys(df: DataFrame, columns: list[str], most_columns: int = 5, most_
     if not n_rows:
         return []
 
-    def is_key(count: int) -> bool:
-        return n_rows - count <= most_repeats * n_rows
-
-    keys: list[tuple[tuple[int, ...], int]] = []
-    single: dict[tuple[int, ...], int] = {}
-    before: dict[tuple[int, ...], int] = {(): 1}
-    for size in range(1, min(most_columns, len(columns)) + 1):
-        found_keys = [set(one) for one, _ in keys]
-        most: dict[tuple[int, ...], int] = {}  # different rows that a set can have
-        for one in combinations(range(len(columns)), size):
-            if not any(key <= set(one) for key in found_keys):
-                most[one] = min(n_rows, *(before[one[:at] + one[at + 1 :]] * single.get((one[at],), n_rows) for at in range(size)))
-        # Small sets are counted in full all the same, for the bounds of larger ones.
-        small = size <= 2
-        still_open = [one for one in most if small or is_key(most[one])]
-        for share in (1,) if small else SHARES:
-            some = rows.where(F.pmod(F.xxhash64("a"), F.lit(share)) == 0)
-            n_some = n_rows if share == 1 else some.count()
-            for one, count in _distinct_counts(some, still_open).items():
-                most[one] = min(most[one], n_rows - (n_some - count))
-            still_open = [one for one in still_open if is_key(most[one])]
-        keys += [(one, most[one]) for one in still_open]
-        before = most
-        single = single or most
-    return [([columns[at] for at in one], 1 - count / n_rows) for one, count in keys]
+    def can_be_key(repeats: int) -> bool:
+        return repeats <= most_repeats * n_rows
+
+    sizes = range(1, min(most_columns, len(columns)) + 1)
+    values = _distinct_counts(rows, [(at,) for at in range(len(columns))])
+    left = [one for size in sizes for one in combinations(range(len(columns)), size)]
+    left = [one for one in left if can_be_key(n_rows - prod(values[at,] for at in one))]
+    for share in SHARES:
+        by_column: dict[int, list[Columns]] = defaultdict(list)
+        for one in left:
+            by_column[max(one, key=lambda at: values[at,])].append(one)
+        if left:
+            least = _repeats_in_blocks(rows, n_rows, dict(by_column), share)
+            left = [one for one in left if can_be_key(least.get(one, 0))]
+
+    keys: dict[Columns, int] = {}
+    for size in sizes:
+        minimal = [one for one in left if len(one) == size and not any(set(key) <= set(one) for key in keys)]
+        counts = _distinct_counts(rows, minimal)
+        keys |= {one: counts[one] for one in minimal if can_be_key(n_rows - counts[one])}
+    return [([columns[at] for at in one], 1 - count / n_rows) for one, count in keys.items()]
