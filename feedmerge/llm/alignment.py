@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmerge.llm.common import rows, write_once
-from feedmerge.llm.packing import TokenIds, token_bytes
+from feedmerge.llm.packing import CACHED_WORDS, TokenIds, token_bytes
 
 #: Links after which a task closes a chunk of documents.
 CHUNK_LINKS = 4_000_000
@@ -37,20 +37,21 @@ def stretches(a: list[int], b: list[int]) -> Iterator[tuple[int, int, int, int,
     each token is a group with its counterpart; otherwise all are one group.
     """
     i = j = 0
-    while i < len(a):
+    count = len(a)
+    while i < count:
         first, other = i, j
         step, growing = 1, True
         while step:
-            if i < len(a) and a[i : i + step] == b[j : j + step]:
+            if i < count and a[i : i + step] == b[j : j + step]:
                 i, j = i + step, j + step
                 step = step * 2 if growing else step // 2
             else:
                 growing = False
                 step //= 2
-        i, j = min(i, len(a)), min(j, len(b))
+        i, j = min(i, count), min(j, len(b))
         if i > first:
             yield first, i, other, j, True
-        if i == len(a):
+        if i == count:
             return
         first, other = i, j
         end, other_end = a[i], b[j]
@@ -67,28 +68,61 @@ def stretches(a: list[int], b: list[int]) -> Iterator[tuple[int, int, int, int,
 
 def overlapping(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of tokens whose bytes overlap. Cut at all ends, each piece belongs to one token of each."""
-    ends = np.union1d(a_ends, b_ends)
-    return np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends)
+    ends_at = np.zeros((2, a_ends[-1] + 1), bool)
+    ends_at[0, a_ends] = ends_at[1, b_ends] = True
+    of_a, of_b = ends_at[:, ends_at[0] | ends_at[1]]
+    return np.cumsum(of_a) - of_a, np.cumsum(of_b) - of_b
+
+
+class PieceIds(dict):
+    """Ids of a piece tokenizer, as little-endian 32-bit numbers, with a cache of words.
+
+    Where no piece holds a space after another character, none reaches across the space
+    before a word, so the ids of a text are those of its words. Other models, and texts with
+    several spaces in a row, are encoded whole.
+    """
+
+    def __init__(self, model: bytes):
+        from sentencepiece import SentencePieceProcessor
+
+        self.model = SentencePieceProcessor(model_proto=model)
+        pieces = map(self.model.id_to_piece, range(self.model.get_piece_size()))
+        self.by_word = not any("▁" in piece.lstrip("▁") for piece in pieces)
+
+    def _encode(self, text: str) -> bytes:
+        return np.array(self.model.encode(text), "<u4").tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        ids = self._encode(word)
+        if len(word) < 100:
+            self[word] = ids
+        return ids
+
+    def of(self, text: str) -> bytes:
+        words = text.split(" ")
+        if self.by_word and "" not in words:
+            return b"".join(map(self.__getitem__, words))
+        return self._encode(text)
 
 
 class Aligner:
     """Tokenizes texts with a byte-level and a piece tokenizer, and aligns the tokens."""
 
     def __init__(self, byte_level_json: str, piece_model: bytes):
-        from sentencepiece import SentencePieceProcessor
-
         self.byte_level = TokenIds(byte_level_json, plain=True)
-        self.pieces = SentencePieceProcessor(model_proto=piece_model)
+        self.pieces = PieceIds(piece_model)
         of_id = {number: token for token, number in self.byte_level.tokenizer.get_vocab().items()}
         self.a_bytes = [token_bytes(of_id.get(number, "")) for number in range(max(of_id) + 1)]
-        self.b_bytes = [self._piece_bytes(number) for number in range(self.pieces.get_piece_size())]
+        self.b_bytes = [self._piece_bytes(number) for number in range(self.pieces.model.get_piece_size())]
         self.a_sizes = np.array([len(token) for token in self.a_bytes])
         self.b_sizes = np.array([len(token) for token in self.b_bytes])
         self.names = [str(number) for number in range(max(len(self.a_bytes), len(self.b_bytes)))]
 
     def _piece_bytes(self, number: int) -> bytes:
-        piece = self.pieces.id_to_piece(number)
-        if self.pieces.is_byte(number):
+        piece = self.pieces.model.id_to_piece(number)
+        if self.pieces.model.is_byte(number):
             return bytes([int(piece[3:5], 16)])
         return piece.replace("▁", " ").encode()
 
@@ -98,12 +132,11 @@ class Aligner:
         if not text:
             return nothing
         a_ids = np.frombuffer(self.byte_level.of(" " + text), "<u4")
-        b_list = self.pieces.encode(text)
-        a_list = a_ids.tolist()
+        b_ids = np.frombuffer(self.pieces.of(text), "<u4")
+        a_list, b_list = a_ids.tolist(), b_ids.tolist()
         whole = b" " + text.encode()
         if b"".join(map(self.a_bytes.__getitem__, a_list)) != whole or b"".join(map(self.b_bytes.__getitem__, b_list)) != whole:
             return nothing
-        b_ids = np.array(b_list, np.int64)
         a_names, b_names = ([*map(self.names.__getitem__, ids)] for ids in (a_list, b_list))
         a_ends, b_ends = np.cumsum(self.a_sizes[a_ids]), np.cumsum(self.b_sizes[b_ids])
         groups: list[str] = []
@@ -113,7 +146,7 @@ class Aligner:
             else:
                 groups.append(",".join(a_names[first:end]) + "|" + ",".join(b_names[other:other_end]))
         a_links, b_links = overlapping(a_ends, b_ends)
-        linked = (a_ids[a_links].astype(np.int64) << 32) | b_ids[b_links]
+        linked = (a_ids[a_links].astype(np.int64) << 32) | b_ids[b_links].astype(np.int64)
         return len(a_list), len(b_list), len(groups), linked, ";".join(groups)
 
 
