@@ -18,6 +18,7 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -107,6 +108,24 @@ class PieceIds(dict):
         return self._encode(text)
 
 
+class Spellings:
+    """The bytes of all tokens of a vocabulary, in one array."""
+
+    def __init__(self, tokens: list[bytes]):
+        self.joined = np.frombuffer(b"".join(tokens), np.uint8)
+        self.sizes = np.array([len(token) for token in tokens])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
+    def ends(self, ids: np.ndarray, text: np.ndarray) -> np.ndarray | None:
+        """Where each token ends in the text, or None if the tokens don't spell the text."""
+        sizes = self.sizes[ids]
+        ends = np.cumsum(sizes)
+        if sizes.sum() != len(text):
+            return None
+        places = np.arange(len(text)) + np.repeat(self.starts[ids] - ends + sizes, sizes)
+        return ends if np.array_equal(self.joined[places], text) else None
+
+
 class Aligner:
     """Tokenizes texts with a byte-level and a piece tokenizer, and aligns the tokens."""
 
@@ -114,11 +133,9 @@ class Aligner:
         self.byte_level = TokenIds(byte_level_json, plain=True)
         self.pieces = PieceIds(piece_model)
         of_id = {number: token for token, number in self.byte_level.tokenizer.get_vocab().items()}
-        self.a_bytes = [token_bytes(of_id.get(number, "")) for number in range(max(of_id) + 1)]
-        self.b_bytes = [self._piece_bytes(number) for number in range(self.pieces.model.get_piece_size())]
-        self.a_sizes = np.array([len(token) for token in self.a_bytes])
-        self.b_sizes = np.array([len(token) for token in self.b_bytes])
-        self.names = [str(number) for number in range(max(len(self.a_bytes), len(self.b_bytes)))]
+        self.a_spellings = Spellings([token_bytes(of_id.get(number, "")) for number in range(max(of_id) + 1)])
+        self.b_spellings = Spellings([self._piece_bytes(number) for number in range(self.pieces.model.get_piece_size())])
+        self.names = [str(number) for number in range(max(len(self.a_spellings.sizes), len(self.b_spellings.sizes)))]
 
     def _piece_bytes(self, number: int) -> bytes:
         piece = self.pieces.model.id_to_piece(number)
@@ -133,12 +150,11 @@ class Aligner:
             return nothing
         a_ids = np.frombuffer(self.byte_level.of(" " + text), "<u4")
         b_ids = np.frombuffer(self.pieces.of(text), "<u4")
-        a_list, b_list = a_ids.tolist(), b_ids.tolist()
-        whole = b" " + text.encode()
-        if b"".join(map(self.a_bytes.__getitem__, a_list)) != whole or b"".join(map(self.b_bytes.__getitem__, b_list)) != whole:
+        whole = np.frombuffer(b" " + text.encode(), np.uint8)
+        a_ends, b_ends = self.a_spellings.ends(a_ids, whole), self.b_spellings.ends(b_ids, whole)
+        if a_ends is None or b_ends is None:
             return nothing
-        a_names, b_names = ([*map(self.names.__getitem__, ids)] for ids in (a_list, b_list))
-        a_ends, b_ends = np.cumsum(self.a_sizes[a_ids]), np.cumsum(self.b_sizes[b_ids])
+        a_names, b_names = ([*map(self.names.__getitem__, ids.tolist())] for ids in (a_ids, b_ids))
         groups: list[str] = []
         for first, end, other, other_end, one_to_one in stretches(a_ends.tolist(), b_ends.tolist()):
             if one_to_one:
@@ -147,7 +163,7 @@ class Aligner:
                 groups.append(",".join(a_names[first:end]) + "|" + ",".join(b_names[other:other_end]))
         a_links, b_links = overlapping(a_ends, b_ends)
         linked = (a_ids[a_links].astype(np.int64) << 32) | b_ids[b_links].astype(np.int64)
-        return len(a_list), len(b_list), len(groups), linked, ";".join(groups)
+        return len(a_ids), len(b_ids), len(groups), linked, ";".join(groups)
 
 
 _LOADED: dict[tuple[str, bytes], Aligner] = {}
@@ -167,7 +183,8 @@ def _chunk(number: int, documents: list[tuple], links: list[np.ndarray]) -> pa.R
     A document's links are places in the list of pairs. Their low 16 bits and the rest are
     kept apart, as the rest is mostly zeros and compresses well.
     """
-    pairs, places, counts = np.unique(np.concatenate(links), return_inverse=True, return_counts=True)
+    places, pairs = pd.factorize(np.concatenate(links))
+    counts = np.bincount(places, minlength=len(pairs))
     order = np.argsort(-counts, kind="stable")
     rank = np.empty(len(order), np.uint32)
     rank[order] = np.arange(len(order))

@@ -21,6 +21,13 @@ def model():
         return file.read()
 
 
+def test_pieces_of_words_are_those_of_the_whole_text(model, texts):
+    pieces = alignment.PieceIds(model)
+    odd = ["a  b", " a", "a ", "\u2581 x", "a\u2581b c", "<s> </s> <0x41>", "a\x00 b\u3000c", "\n \n", "x" * 5000 + " y"]
+    for text in [text for _, text in texts if text] + odd:
+        assert np.frombuffer(pieces.of(text), "<u4").tolist() == pieces.model.encode(text), text[:40]
+
+
 def test_stretches_cut_at_every_common_end():
     for seed in range(300):
         draw = random.Random(seed)
