@@ -9,6 +9,7 @@ shuffle instead of landing whole in one task.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from feedmerge.functions.text import (
 from feedmerge.operators.normalize import code_table
 from feedmerge.operators.partitioning import repeat_rows
 from feedmerge.operators.reshape import earliest_value, pivot_discovered
-from feedmerge.session import new_work_dir
+from feedmerge.session import new_work_dir, reuse
 from feedmerge.sources.stages import StageStore
 from feedmerge.sources.tables import read_color_codes, read_feed, read_feed_files
 from feedmerge.spec import CAR_LISTINGS, FeedSpec
@@ -222,10 +223,34 @@ def unmapped_colors(feed: DataFrame, codes: DataFrame, spec: FeedSpec = SPEC) ->
 # ------------------------------------------------------------- files and lines
 
 
+#: What identifies a line of a delivered file.
+LINE = ["file_name", "line_no"]
+
+#: So many lines that follow each other in a file are compared in one task.
+BLOCK_LINES = 100_000
+
+
+def _by_block(feed: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """``feed`` with its lines' ``block``, dealt so that a block lies in one partition, and
+    undealt the rows of blocks that hold very many copies (None if there are none).
+
+    Neighbouring lines have most of their columns in common. Shuffled and written together,
+    they take a fraction of the space that rows dealt by single lines need.
+    """
+    at = ["file_name", "block"]
+    rows = feed.withColumn("block", F.floor(F.col("line_no") / F.lit(BLOCK_LINES)))
+    crowded = reuse(rows.groupBy(*at).count().where(F.col("count") > 2 * BLOCK_LINES).select(*at))
+    if crowded.isEmpty():
+        return rows.repartition(*at), None
+    few = F.broadcast(crowded)  # at most one row for 200,000 of the feed
+    return rows.join(few, at, "left_anti").repartition(*at), rows.join(few, at, "left_semi")
+
+
 def dedupe_feed_rows(feed: DataFrame) -> DataFrame:
     """One row per (file_name, line_no); copies of a line are identical."""
-    line = ["file_name", "line_no"]
-    return feed.dropDuplicates(line).select(*FEED_COLUMNS)
+    dealt, crowded = _by_block(feed)
+    parts = [rows.dropDuplicates([*LINE, "block"]).select(*FEED_COLUMNS) for rows in (dealt, crowded) if rows is not None]
+    return reduce(DataFrame.unionByName, parts)
 
 
 QUARANTINE_REASONS = (
@@ -260,32 +285,36 @@ def judge_feed_rows(feed: DataFrame, seen: DataFrame | None = None) -> DataFrame
     Rows equal in (file_name, line_no) are copies of one line: the first copy
     is judged by the rules and every further copy is a 'repeated_line'; with
     ``seen`` (lines judged earlier, for example by earlier stream batches) all
-    copies of those lines are repeated. Copies are collapsed by one aggregation
-    per line that combines map-side, so a line delivered very many times never
-    sits whole in one task; the repeated copies are then regenerated in chunks
-    spread over tasks. Pass a scan (optionally filtered) as ``feed``.
+    copies of those lines are repeated. Lines are compared in blocks of neighbours.
+    Copies in crowded blocks are collapsed by an aggregation that combines map-side,
+    so a line delivered very many times never sits whole in one task; its repeated
+    copies are then regenerated in chunks spread over tasks. Pass a scan
+    (optionally filtered) as ``feed``.
     """
-    line = ["file_name", "line_no"]
-    others = [c for c in FEED_COLUMNS if c not in line]
-    per_line = feed.groupBy(*line).agg(
-        F.count(F.lit(1)).alias("__n"), F.min(F.struct(*[F.col(c) for c in others])).alias("__row")
-    )
-    first_here = F.lit(True)
+    rows = feed.select(*FEED_COLUMNS, F.lit(False).alias("seen"))
     if seen is not None:
-        earlier = seen.select(*line).distinct().withColumn("__seen", F.lit(True))
-        per_line = per_line.join(earlier, line, "left")
-        first_here = ~F.coalesce(F.col("__seen"), F.lit(False))
-    rows = per_line.select(
-        *[F.col(f"__row.{c}").alias(c) if c in others else F.col(c) for c in FEED_COLUMNS],
-        "__n",
-        first_here.alias("__is_first"),
-    )
-    judged = rows.where("__is_first").select(*FEED_COLUMNS, judge_reason(F.lit(False)).alias("reason"))
-    copies = rows.select(
-        *FEED_COLUMNS, (F.col("__n") - F.when(F.col("__is_first"), 1).otherwise(0)).alias("__copies")
+        rows = rows.unionByName(seen.select(*LINE, F.lit(True).alias("seen")), allowMissingColumns=True)
+    dealt, crowded = _by_block(rows)
+    copies = _collapse_lines(dealt).withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "n")))
+    judged = copies.select(*FEED_COLUMNS, judge_reason(F.col("seen") | (F.col("copy") > 1)).alias("reason"))
+    if crowded is None:
+        return judged
+    lines = reuse(_collapse_lines(crowded))
+    first = lines.where(~F.col("seen")).select(*FEED_COLUMNS, judge_reason(F.lit(False)).alias("reason"))
+    further = lines.select(*FEED_COLUMNS, (F.col("n") - F.when(F.col("seen"), 0).otherwise(1)).alias("n"))
+    repeated = repeat_rows(further, "n", LINE).withColumn("reason", F.lit("repeated_line"))
+    return judged.unionByName(first).unionByName(repeated)
+
+
+def _collapse_lines(rows: DataFrame) -> DataFrame:
+    """One row for each line that the feed holds, with the number ``n`` of its copies and whether
+    it was ``seen`` before."""
+    others = [c for c in FEED_COLUMNS if c not in LINE]
+    fresh = ~F.col("seen")
+    lines = rows.groupBy("file_name", "block", "line_no").agg(
+        F.count_if(fresh).alias("n"), F.max("seen").alias("seen"), F.min(F.when(fresh, F.struct(*others))).alias("row")
     )
-    repeated = repeat_rows(copies, "__copies", line).withColumn("reason", F.lit("repeated_line"))
-    return judged.unionByName(repeated)
+    return lines.where("n > 0").select(*LINE, "row.*", "n", "seen")
 
 
 def split_quarantine(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
