@@ -52,8 +52,12 @@ def comparable(cars: DataFrame) -> DataFrame:
 
 
 def _pairs(listings: DataFrame, rows: DataFrame, on: list[str]) -> DataFrame:
-    """Listings beside the rows that agree in ``on``, whose columns are named ``row_...``."""
-    renamed = rows.select(*(F.col(c).alias(f"row_{c}") for c in rows.columns))
+    """Listings beside the rows that agree in ``on``, whose columns are named ``row_...``.
+
+    Both sides are shuffled. Spark's estimate doesn't count the keys that a row is repeated for,
+    so it would take rows of gigabytes for a table small enough to broadcast.
+    """
+    renamed = rows.select(*(F.col(c).alias(f"row_{c}") for c in rows.columns)).hint("merge")
     return listings.join(renamed, reduce(lambda a, b: a & b, (F.col(c) == F.col(f"row_{c}") for c in on)))
 
 

@@ -78,3 +78,10 @@ def test_cars_without_mileage_and_city_or_year(spark, tables_and_reviews):
     assert {r.listing_id: r.sheet_row for r in got.collect()} == {
         "no city": 2, "no year": 2, "row without year": 3, "each lacks one": 4, "both mileages": None, "other year": None
     }
+
+
+def test_rows_repeated_by_key_are_not_broadcast(spark):
+    cars = spark.createDataFrame([("S", "1", "a"), ("S", "2", "b")], "supplier string, listing_id string, key string")
+    pairs = match_scores._pairs(cars, cars, ["key"])
+    assert pairs.count() == 2
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
