@@ -23,6 +23,8 @@ key set, at run time.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -98,11 +100,22 @@ def merge_into_target(
 
     inserted = source.join(target_keys, keys, "left_anti").select(*columns, F.lit("insert").alias(action_column))
 
-    # Only matched rows with the sentinel go on to meet the source's fill values.
+    # Only matched rows with the sentinel go on to meet the source's fill values. Each different
+    # one does so once, hence no filled row comes twice and their large number is never compared.
     flagged = reuse(flag_target_rows(target, source_keys, keys, fill, sentinel, action_column))
     kept = flagged.where(~F.col(_FILL)).drop(_FILL)
-    filled = flagged.where(_FILL).join(pairs, keys).withColumn(fill, F.col(_NEW)).select(*columns, action_column)
-    return union_all(inserted, kept, filled).distinct()
+    waiting = reuse(flagged.where(_FILL).drop(fill, _FILL).distinct())
+    filled = waiting.join(pairs, keys).withColumn(fill, F.col(_NEW)).select(*columns, action_column)
+    return union_all(inserted, kept).subtract(_also_filled(kept, waiting, pairs, keys, fill)).unionByName(filled)
+
+
+def _also_filled(kept: DataFrame, waiting: DataFrame, pairs: DataFrame, keys: Sequence[str], fill: str) -> DataFrame:
+    """Rows of ``kept`` that equal a row of ``waiting`` with a fill value of its key."""
+    k, w, p = kept.alias("k"), waiting.alias("w"), pairs.alias("p")
+    same_fill = F.col(f"k.{fill}").eqNullSafe(F.col(f"p.{_NEW}"))
+    same_row = (F.col(f"k.{c}").eqNullSafe(F.col(f"w.{c}")) for c in waiting.columns)
+    found = k.join(p, reduce(and_, (F.col(f"k.{c}") == F.col(f"p.{c}") for c in keys), same_fill), "left_semi")
+    return found.join(w, reduce(and_, same_row), "left_semi")
 
 
 def union_all(*dfs: DataFrame) -> DataFrame:

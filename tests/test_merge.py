@@ -61,3 +61,14 @@ def test_merge_keeps_every_target_key(spark, tables):
     kept = {tuple(r)[:18] for r in merged.where("action <> 'insert'").collect()}
     keyed_target = {r for r in target_rows if r[9] != "0.0"}
     assert keyed_target <= kept
+
+
+def test_alike_rows_meet_the_fill_values_once(spark):
+    """Rows that differ in nothing but the sentinel aren't multiplied with every fill value, and
+    a row that already has a fill value isn't doubled by one that gets it."""
+    source = [("a", "s", str(n)) for n in range(20)] + [("a", "s", None)]
+    target = [("a", "t", "0.0")] * 50 + [("a", "t", "7"), ("a", "t", None), ("a", None, "7"), ("a", None, "0.0"), ("a", "u", "7")]
+    merged = merge_into_target(spark.createDataFrame(source, COLUMNS), spark.createDataFrame(target, COLUMNS), ["key"], "mileage", "0.0")
+    assert Counter(tuple(r) for r in merged.collect()) == literal_merge(source, target)
+    plan = merged._jdf.queryExecution().optimizedPlan().toString()
+    assert not plan.lstrip().startswith("Aggregate")  # filled rows are different without a comparison
