@@ -24,6 +24,7 @@ def test_copies_in_crowded_and_other_blocks(spark, monkeypatch, block_lines):
     later = Counter((r.line_no, r.reason) for r in feed_checks.judge_feed_rows(_feed(spark), seen).collect())
     assert later == once | {(1, "repeated_line"): 1, (5, None): 1, (5, "repeated_line"): 8, (6, "repeated_line"): 2}
     assert sorted(r.line_no for r in feed_checks.dedupe_feed_rows(_feed(spark)).collect()) == list(range(1, 9))
+    assert sorted(r.line_no for r in feed_checks.dedupe_feed_rows(_feed(spark), seen).collect()) == [2, 3, 4, 5, 7, 8]
 
 
 @pytest.mark.parametrize("job", [feed_checks.judge_feed_rows, feed_checks.dedupe_feed_rows])
