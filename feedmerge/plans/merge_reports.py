@@ -93,10 +93,10 @@ def field_map_coverage(inputs: FeedInputs, spec: FeedSpec = SPEC) -> DataFrame:
     """How filled each target column is after conforming (one global aggregate)."""
     mappings = field_mappings(inputs.field_map)
     conformed = conformed_rows(inputs, spec=spec)
-    counts = conformed.agg(
+    counts = reuse(conformed.agg(
         F.count(F.lit(1)).alias("__n"),
         *[F.count(F.col(f"`{m.target}`")).alias(f"__f{i}") for i, m in enumerate(mappings)],
-    )
+    ))
     rows = F.array(
         *[
             F.struct(

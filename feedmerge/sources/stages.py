@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from feedmerge.session import create_marker, delete_path, list_names
+from feedmerge.session import create_marker, delete_path, list_names, small_splits
 
 
 class StageStore:
@@ -53,7 +53,8 @@ class StageStore:
         attempt = uuid.uuid4().hex
         folder = f"{self.root}/{name}/attempt={attempt}"
         try:
-            df.write.mode("errorifexists").partitionBy(*partition_by).parquet(folder)
+            with small_splits(df.sparkSession):
+                df.write.mode("errorifexists").partitionBy(*partition_by).parquet(folder)
         except Exception:
             delete_path(self.spark, folder)
             raise
