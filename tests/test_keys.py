@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 
+from feedmerge.operators import keys
 from feedmerge.operators.keys import minimal_keys
 from feedmerge.plans.integrate import prepare_master
 from feedmerge.sources.tables import read_master_table
@@ -12,14 +13,30 @@ from feedmerge.spec import CAR_LISTINGS
 
 
 def plain_keys(rows, columns, most_columns, most_repeats):
-    rows, keys = set(rows), {}
+    rows, found = set(rows), {}
     for size in range(1, most_columns + 1):
         for one in combinations(range(len(columns)), size):
-            if rows and not any(set(key) <= set(one) for key in keys):
+            if rows and not any(set(key) <= set(one) for key in found):
                 count = len({tuple(row[at] for at in one) for row in rows})
                 if len(rows) - count <= most_repeats * len(rows):
-                    keys[one] = 1 - count / len(rows)
-    return {tuple(columns[at] for at in one): pytest.approx(share) for one, share in keys.items()}
+                    found[one] = 1 - count / len(rows)
+    return {tuple(columns[at] for at in one): pytest.approx(share) for one, share in found.items()}
+
+
+@pytest.mark.parametrize("block_rows", [3, 20_000])
+def test_keys_with_frequent_values(spark, monkeypatch, block_rows):
+    # Made-up rows: half of them share the value 'hot' in the column with the most values.
+    monkeypatch.setattr(keys, "BLOCK_ROWS", block_rows)
+    counted = []
+    exact = keys._distinct_counts
+    monkeypatch.setattr(keys, "_distinct_counts", lambda rows, sets: counted.append((rows.count(), len(sets))) or exact(rows, sets))
+    rows = [("hot" if n % 2 else str(n), str(n % 41), str(n % 7), None) for n in range(120)]
+    df = spark.createDataFrame(rows, "a string, b string, c string, d string")
+    for most_repeats in (0.0, 0.2):
+        found = {tuple(key): share for key, share in minimal_keys(df, list("abcd"), 3, most_repeats)}
+        assert found and found == plain_keys(rows, list("abcd"), 3, most_repeats)
+    # After the single columns, only rows with a frequent value are counted anew.
+    assert all(n_rows < 120 for n_rows, n_sets in counted if n_sets != 4)
 
 
 @pytest.mark.parametrize("seed", range(4))
