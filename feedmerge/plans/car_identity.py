@@ -24,8 +24,8 @@ from feedmerge.plans.integrate import (
     conform_cleaned,
     conformed_clean_ctes,
     conformed_rows,
-    feed_to_listings,
     prepare_master,
+    stored_listings,
 )
 from feedmerge.plans.listing_state import ID, NAMED_LISTING_STATE_SQL, merged_columns, state_delta, state_values
 from feedmerge.session import new_work_dir, reuse
@@ -99,7 +99,7 @@ def match_key_accuracy(inputs: FeedInputs, reviews: DataFrame) -> DataFrame:
     some row of the listing equal those of the master row, none being NULL.
     """
     keys = list(SPEC.match_keys)
-    listings = conform_cleaned(_identity(feed_to_listings(inputs.feed)), inputs.codes, inputs.field_map, ("listing",))
+    listings = conform_cleaned(_identity(stored_listings(inputs.feed)), inputs.codes, inputs.field_map, ("listing",))
     met = reuse(listings.select("listing.*", *keys).dropna().distinct()).withColumn("meets", F.lit(True))
     master = clean_master(inputs.master, SPEC.decimal_suffix_columns).select("workbook", "sheet_row", *keys)
     pairs = reviews.where(F.col("same_car").isNotNull()).join(master, ["workbook", "sheet_row"], "left")

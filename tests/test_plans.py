@@ -27,6 +27,11 @@ def test_conformed_rows_run_without_python(spark, tables):
     assert "BroadcastHashJoin" in plan
 
 
+def test_filters_on_conformed_rows_dont_clean_every_feed_row(spark, tables):
+    plan = _plan(conformed_rows(FeedInputs.from_tables(spark, tables)).where("make is not null"))
+    assert "attribute_value" not in plan
+
+
 def test_top_lists_limit_each_group_before_the_shuffle(spark, tables):
     from feedmerge.plans import listing_analytics as L
 
