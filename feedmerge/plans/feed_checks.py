@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -230,26 +231,49 @@ LINE = ["file_name", "line_no"]
 BLOCK_LINES = 100_000
 
 
-def _by_block(feed: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """``feed`` with its lines' ``block``, dealt so that a block lies in one partition, and
-    undealt the rows of blocks that hold very many copies (None if there are none).
+def _copied_blocks(rows: DataFrame) -> DataFrame:
+    """The blocks of ``rows`` in which a line occurs twice, and whether they hold very many copies.
+
+    Lines are counted as bits, so that a few hundred bytes of a block are shuffled, not its lines.
+    """
+    lines = F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position("line_no")))
+    in_buckets = rows.groupBy("file_name", "block", F.bitmap_bucket_number("line_no").alias("bucket")).agg(
+        F.count(F.lit(1)).alias("n"), lines.alias("n_lines")
+    )
+    counts = in_buckets.groupBy("file_name", "block").agg(F.sum("n").alias("n"), F.sum("n_lines").alias("n_lines"))
+    copied = counts.where("n > n_lines").select("file_name", "block", (F.col("n") > 2 * BLOCK_LINES).alias("crowded"))
+    # A table has a known size, so Spark broadcasts it where that is small.
+    return StageStore(rows.sparkSession, new_work_dir(rows.sparkSession, "copied_blocks")).materialize("copied", copied)
+
+
+def _by_block(feed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame | None]:
+    """``feed`` with its lines' ``block``, in three parts: blocks without copies of a line, which
+    stay where they are; blocks with copies, dealt so that each lies in one partition; and,
+    undealt, those that hold very many copies (None if there are none).
 
     Neighbouring lines have most of their columns in common. Shuffled and written together,
     they take a fraction of the space that rows dealt by single lines need.
     """
-    at = ["file_name", "block"]
     rows = feed.withColumn("block", F.floor(F.col("line_no") / F.lit(BLOCK_LINES)))
-    crowded = reuse(rows.groupBy(*at).count().where(F.col("count") > 2 * BLOCK_LINES).select(*at))
-    if crowded.isEmpty():
-        return rows.repartition(*at), None
-    few = F.broadcast(crowded)  # at most one row for 200,000 of the feed
-    return rows.join(few, at, "left_anti").repartition(*at), rows.join(few, at, "left_semi")
+    copied = _copied_blocks(rows)
+
+    def of(blocks: DataFrame, how: str) -> DataFrame:
+        same = [rows[c].eqNullSafe(blocks[c]) for c in ("file_name", "block")]
+        return rows.join(blocks, reduce(and_, same), how)
+
+    crowded = copied.where("crowded")
+    return (
+        of(copied, "left_anti"),
+        of(copied.where("not crowded"), "left_semi").repartition("file_name", "block"),
+        None if crowded.isEmpty() else of(crowded, "left_semi"),
+    )
 
 
 def dedupe_feed_rows(feed: DataFrame, seen: DataFrame | None = None) -> DataFrame:
     """One row per (file_name, line_no), without the lines of ``seen``; copies of a line are identical."""
-    parts = (_collapse_lines(rows) for rows in _by_block(_with_seen(feed, seen)) if rows is not None)
-    return reduce(DataFrame.unionByName, parts).where(~F.col("seen")).select(*FEED_COLUMNS)
+    single, *copied = _by_block(_with_seen(feed, seen))
+    parts = [single, *(_collapse_lines(rows) for rows in copied if rows is not None)]
+    return reduce(DataFrame.unionByName, (rows.where(~F.col("seen")).select(*FEED_COLUMNS) for rows in parts))
 
 
 QUARANTINE_REASONS = (
@@ -284,15 +308,17 @@ def judge_feed_rows(feed: DataFrame, seen: DataFrame | None = None) -> DataFrame
     Rows equal in (file_name, line_no) are copies of one line: the first copy
     is judged by the rules and every further copy is a 'repeated_line'; with
     ``seen`` (lines judged earlier, for example by earlier stream batches) all
-    copies of those lines are repeated. Lines are compared in blocks of neighbours.
+    copies of those lines are repeated. Lines are compared in blocks of neighbours, and
+    only in blocks that hold copies.
     Copies in crowded blocks are collapsed by an aggregation that combines map-side,
     so a line delivered very many times never sits whole in one task; its repeated
     copies are then regenerated in chunks spread over tasks. Pass a scan
     (optionally filtered) as ``feed``.
     """
-    dealt, crowded = _by_block(_with_seen(feed, seen))
+    single, dealt, crowded = _by_block(_with_seen(feed, seen))
+    alone = single.where(~F.col("seen")).select(*FEED_COLUMNS, judge_reason(F.lit(False)).alias("reason"))
     copies = _collapse_lines(dealt).withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "n")))
-    judged = copies.select(*FEED_COLUMNS, judge_reason(F.col("seen") | (F.col("copy") > 1)).alias("reason"))
+    judged = alone.unionByName(copies.select(*FEED_COLUMNS, judge_reason(F.col("seen") | (F.col("copy") > 1)).alias("reason")))
     if crowded is None:
         return judged
     lines = reuse(_collapse_lines(crowded))
