@@ -25,10 +25,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmerge.llm.common import rows, write_once
-from feedmerge.llm.packing import CACHED_WORDS, TokenIds, token_bytes
+from feedmerge.llm.packing import TokenIds, token_bytes
 
 #: Links after which a task closes a chunk of documents.
-CHUNK_LINKS = 4_000_000
+CHUNK_LINKS = 2_000_000
+
+#: Words whose pieces a worker remembers.
+CACHED_PIECES = 200_000
 
 
 def stretches(a: list[int], b: list[int]) -> Iterator[tuple[int, int, int, int, bool]]:
@@ -94,7 +97,7 @@ class PieceIds(dict):
         return np.array(self.model.encode(text), "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= CACHED_WORDS:
+        if len(self) >= CACHED_PIECES:
             self.clear()
         ids = self._encode(word)
         if len(word) < 100:
