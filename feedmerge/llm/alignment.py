@@ -34,40 +34,23 @@ CHUNK_LINKS = 2_000_000
 CACHED_PIECES = 200_000
 
 
+def group_ends(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each token is the last of its group: it ends where one of the other tokenizer does."""
+    ends_at = np.zeros((2, a_ends[-1] + 1), bool)
+    ends_at[0, a_ends] = ends_at[1, b_ends] = True
+    return ends_at[1, a_ends], ends_at[0, b_ends]
+
+
 def stretches(a: list[int], b: list[int]) -> Iterator[tuple[int, int, int, int, bool]]:
     """Cut two rising lists of token ends, which have the same last element, into groups.
 
-    Yields (first, end, first, end, one_to_one): tokens of ``a`` and tokens of ``b``. One to one,
-    each token is a group with its counterpart; otherwise all are one group.
+    Yields (first, end, first, end, one_to_one): tokens of ``a`` and tokens of ``b``, and whether
+    it is one of each.
     """
-    i = j = 0
-    count = len(a)
-    while i < count:
-        first, other = i, j
-        step, growing = 1, True
-        while step:
-            if i < count and a[i : i + step] == b[j : j + step]:
-                i, j = i + step, j + step
-                step = step * 2 if growing else step // 2
-            else:
-                growing = False
-                step //= 2
-        i, j = min(i, count), min(j, len(b))
-        if i > first:
-            yield first, i, other, j, True
-        if i == count:
-            return
-        first, other = i, j
-        end, other_end = a[i], b[j]
-        while end != other_end:
-            if end < other_end:
-                i += 1
-                end = a[i]
-            else:
-                j += 1
-                other_end = b[j]
-        i, j = i + 1, j + 1
-        yield first, i, other, j, False
+    first = other = 0
+    for end, other_end in zip(*((np.flatnonzero(last) + 1).tolist() for last in group_ends(np.array(a), np.array(b)))):
+        yield first, end, other, other_end, end - first == other_end - other == 1
+        first, other = end, other_end
 
 
 def overlapping(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -138,7 +121,9 @@ class Aligner:
         of_id = {number: token for token, number in self.byte_level.tokenizer.get_vocab().items()}
         self.a_spellings = Spellings([token_bytes(of_id.get(number, "")) for number in range(max(of_id) + 1)])
         self.b_spellings = Spellings([self._piece_bytes(number) for number in range(self.pieces.model.get_piece_size())])
-        self.names = [str(number) for number in range(max(len(self.a_spellings.sizes), len(self.b_spellings.sizes)))]
+        self.size = max(len(self.a_spellings.sizes), len(self.b_spellings.sizes))
+        # Each id as it is written inside a group, as the last of A in it and as the last of B.
+        self.names = np.array([f"{number}{mark}" for mark in ",|;" for number in range(self.size)], object)
 
     def _piece_bytes(self, number: int) -> bytes:
         piece = self.pieces.model.id_to_piece(number)
@@ -157,16 +142,22 @@ class Aligner:
         a_ends, b_ends = self.a_spellings.ends(a_ids, whole), self.b_spellings.ends(b_ids, whole)
         if a_ends is None or b_ends is None:
             return nothing
-        a_names, b_names = ([*map(self.names.__getitem__, ids.tolist())] for ids in (a_ids, b_ids))
-        groups: list[str] = []
-        for first, end, other, other_end, one_to_one in stretches(a_ends.tolist(), b_ends.tolist()):
-            if one_to_one:
-                groups += map("|".join, zip(a_names[first:end], b_names[other:other_end]))
-            else:
-                groups.append(",".join(a_names[first:end]) + "|" + ",".join(b_names[other:other_end]))
+        a_last, b_last = group_ends(a_ends, b_ends)
+        groups = self._written(a_ids, b_ids, a_last, b_last)
         a_links, b_links = overlapping(a_ends, b_ends)
         linked = (a_ids[a_links].astype(np.int64) << 32) | b_ids[b_links].astype(np.int64)
-        return len(a_ids), len(b_ids), len(groups), linked, ";".join(groups)
+        return len(a_ids), len(b_ids), int(a_last.sum()), linked, groups
+
+    def _written(self, a_ids: np.ndarray, b_ids: np.ndarray, a_last: np.ndarray, b_last: np.ndarray) -> str:
+        """The groups as text. Before a token come those before it and the other tokenizer's: for A
+        of all earlier groups, for B of its own group too."""
+        a_ends, b_ends = np.flatnonzero(a_last) + 1, np.flatnonzero(b_last) + 1
+        a_places = np.arange(len(a_ids)) + np.append(0, b_ends)[np.cumsum(a_last) - a_last]
+        b_places = np.arange(len(b_ids)) + a_ends[np.cumsum(b_last) - b_last]
+        names = np.empty(len(a_ids) + len(b_ids), np.int64)
+        names[a_places] = a_ids + self.size * a_last
+        names[b_places] = b_ids + 2 * self.size * b_last
+        return "".join(self.names[names].tolist())[:-1]
 
 
 _LOADED: dict[tuple[str, bytes], Aligner] = {}
