@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from feedmerge.operators.reshape import latest_value
 from feedmerge.operators.stats import utc_date
-from feedmerge.session import checkpoint_root, input_fingerprint, reuse
+from feedmerge.session import checkpoint_root, input_fingerprint, new_work_dir, reuse
 from feedmerge.sources.stages import StageStore
 from feedmerge.sources.tables import read_feed, table_path
 from feedmerge.spec import CAR_LISTINGS, FeedSpec
@@ -282,12 +282,17 @@ class ListingsTable:
 # ------------------------------------------------------------- queries
 
 
+def stored_state(spark: SparkSession, state: DataFrame) -> DataFrame:
+    """``state``, written as a table: its tasks sort all rows that they read, so these must be few."""
+    return StageStore(spark, new_work_dir(spark, "listing_state")).materialize("state", state)
+
+
 def run_listing_latest_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return listing_state(read_feed(spark, tables_dir))
+    return stored_state(spark, listing_state(read_feed(spark, tables_dir)))
 
 
 def run_listing_state_as_of(spark: SparkSession, tables_dir: str, moment: dt.datetime = AS_OF) -> DataFrame:
-    return state_as_of(read_feed(spark, tables_dir), moment)
+    return stored_state(spark, state_as_of(read_feed(spark, tables_dir), moment))
 
 
 def run_attribute_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -300,7 +305,7 @@ def run_listing_changes(
     t1: dt.datetime = CHANGES_FROM,
     t2: dt.datetime = CHANGES_TO,
 ) -> DataFrame:
-    return listing_changes(read_feed(spark, tables_dir), t1, t2)
+    return stored_state(spark, listing_changes(read_feed(spark, tables_dir), t1, t2))
 
 
 def run_upsert_listings_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -309,7 +314,7 @@ def run_upsert_listings_table(spark: SparkSession, tables_dir: str) -> DataFrame
     key = input_fingerprint(spark, [table_path(tables_dir, "supplier_feed")])
     table = ListingsTable(spark, f"{checkpoint_root(spark)}/feedmerge/upsert_listings_table/{key}")
     table.upsert_new_files(read_feed(spark, tables_dir))
-    return table.table()
+    return stored_state(spark, table.table())
 
 
 # ------------------------------------------------------- reference SQL (DuckDB)
