@@ -11,7 +11,8 @@ from feedmerge.operators.keys import minimal_keys
 from feedmerge.operators.normalize import code_table
 from feedmerge.plans.integrate import extract_consumption, normalize_listings, prepare_master
 from feedmerge.plans.listing_state import ID, state_delta, state_values
-from feedmerge.session import reuse
+from feedmerge.session import new_work_dir
+from feedmerge.sources.stages import StageStore
 from feedmerge.sources.tables import read_color_codes, read_feed, read_master_table, table_path
 from feedmerge.spec import CAR_LISTINGS, KEYED_MASTER_SCHEMA
 
@@ -74,7 +75,9 @@ def propose_field_map(inputs: DataFrame, master: DataFrame) -> DataFrame:
 
 def run_propose_field_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     master = spark.read.schema(KEYED_MASTER_SCHEMA).parquet(table_path(tables_dir, "keyed_master"))
-    return propose_field_map(reuse(listing_inputs(read_feed(spark, tables_dir), read_color_codes(spark, tables_dir))), master)
+    inputs = listing_inputs(read_feed(spark, tables_dir), read_color_codes(spark, tables_dir))
+    # A table is compressed, unlike a checkpoint, and there are some thirty inputs for each listing.
+    return propose_field_map(StageStore(spark, new_work_dir(spark, "propose_field_map")).materialize("inputs", inputs), master)
 
 
 def run_discover_match_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
