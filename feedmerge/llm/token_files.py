@@ -21,6 +21,7 @@ and a lost executor leaves no half file.
 from __future__ import annotations
 
 import json
+import re
 import unicodedata
 from array import array
 from collections.abc import Iterator
@@ -38,8 +39,15 @@ FILE_BYTES = 32_000_000
 BLOCK_IDS = 1_000_000
 FILE_BLOCKS = 100
 
-#: Most words whose ids a Python worker keeps.
-CACHED_WORDS = 1_000_000
+#: Most words or parts of words whose ids a Python worker keeps, about 200 bytes each.
+CACHED_WORDS = 500_000
+
+#: Characters below this one belong to scripts whose letters all versions of Unicode agree on.
+PLAIN = 0x530
+
+#: Among them, combining marks and letters that may become other characters when texts are
+#: normalized and lower-cased, and the capital sigma, whose lower case depends on its place.
+CHANGING = "\u0300-\u036fȺȾΣ"
 
 #: Most ids that a vocabulary may have: the ids in use are sent to every task.
 MOST_IDS = 2_000_000
@@ -109,23 +117,33 @@ class PartIds(dict):
         return found
 
 
+def _plain_pattern(pattern: str) -> re.Pattern:
+    """A pattern with classes such as ``\\p{L}``, for texts of characters below ``PLAIN`` only, where
+    the classes can be spelled out for the faster standard module."""
+    import regex
+
+    for name in (r"\p{L}", r"\p{N}", r"\s"):
+        members = "".join(re.escape(char) for char in map(chr, range(PLAIN)) if regex.match(name, char))
+        pattern = pattern.replace(f"[{name}]", f"[{members}]").replace(name, members)
+    return re.compile(pattern)
+
+
 class WordIds(dict):
     """Token ids of texts as little-endian 32-bit numbers, with a cache of words.
 
     A tokenizer that drops white space encodes each word by itself. For any other, whole texts
     are encoded. Byte-level tokenizers that lower-case and mark the ends of words have a faster
-    encoder with the same result.
+    encoder with the same result, for texts in plain scripts.
     """
 
     def __init__(self, tokenizer_json: str):
-        import regex
         import tiktoken
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         one, two, both = self._encode(["a", "b", "a b"])
         self.by_word = both == one + two
-        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         parts = json.loads(tokenizer_json)
         steps = [step["type"] for name in ("normalizer", "pre_tokenizer") for step in (parts[name] or {}).get(f"{name}s", [{"type": None}])]
         self.parts = self.merges = None
@@ -133,38 +151,35 @@ class WordIds(dict):
         if mark and steps[:3] == ["NFC", "Replace", "Lowercase"]:
             ranks = {}
             for token, rank in self.tokenizer.get_vocab(with_added_tokens=False).items():
-                if token not in self.special:
+                if token not in special:
                     word = token.removesuffix(mark)
                     ranks[token_bytes(word) + (PartIds.END if word != token else b"")] = rank
-            self.parts = regex.compile(parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+            self.parts = _plain_pattern(parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
             self.merges = tiktoken.Encoding("words", pat_str=r"\S+", mergeable_ranks=ranks, special_tokens={})
             self.part_ids = PartIds(self.merges)
+            self.unusual = re.compile("|".join([f"[{CHANGING}{chr(PLAIN)}-\U0010ffff]", *map(re.escape, special)]))
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
         return [np.array(one.ids, "<u4").tobytes() for one in found]
 
+    def _plain(self, text: str) -> bytes:
+        normal = text if text.isascii() else unicodedata.normalize("NFC", text)
+        return b"".join(map(self.part_ids.__getitem__, self.parts.findall(normal.lower())))
+
     def __missing__(self, word: str) -> bytes:
-        if word.isascii() and word.isalpha() and self.merges:
-            self[word] = found = self.part_ids[word.lower()]
-            return found
-        # Only scripts whose letters all versions of Unicode agree on, and no letter whose lower
-        # case depends on its place.
-        plain = word.isascii() or (max(word) < "\u0590" and "Σ" not in word)
-        if self.merges and plain and not any(token in word for token in self.special):
-            normal = word if word.isascii() else unicodedata.normalize("NFC", word)
-            found = b"".join(map(self.part_ids.__getitem__, self.parts.findall(normal.lower())))
-        else:
-            found = self._encode([word])[0]
+        found = self._plain(word) if self.merges and not self.unusual.search(word) else self._encode([word])[0]
         if len(word) < 100:
             self[word] = found
         return found
 
     def of(self, text: str) -> bytes:
-        if len(self) > CACHED_WORDS:
+        if len(self) + (len(self.part_ids) if self.merges else 0) > CACHED_WORDS:
             self.clear()
             if self.merges:
                 self.part_ids.clear()
+        if self.merges and not self.unusual.search(text):
+            return self._plain(text)
         return b"".join(map(self.__getitem__, text.split(" "))) if self.by_word else self._encode([text])[0]
 
 

@@ -39,6 +39,20 @@ def test_words_give_the_tokenizers_ids(tokenizer):
         assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_every_letter_gives_the_tokenizers_ids(tokenizer):
+    encoder = WordIds(tokenizer_file("word_bpe_49k.json"))
+    for char in map(chr, range(0x590)):
+        text = f"{char}a{char}9 a{char}'s"
+        assert np.frombuffer(encoder.of(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
+def test_words_with_and_without_signs_are_kept_once():
+    """Each different word takes memory once, however it is written and whatever stands next to it."""
+    encoder = WordIds(tokenizer_file("word_bpe_49k.json"))
+    encoder.of("Tree tree tree, (tree) TREE.\ntree")
+    assert len(encoder) + len(encoder.part_ids) <= len(["tree", ",", "(", ")", "."])
+
+
 def test_files_hold_every_document_in_order(spark, docs, no_docs, texts, tokenizer, tmp_path):
     write_token_files(docs.repartition(5), tokenizer_file("word_bpe_49k.json"), str(tmp_path / "files"))
     rows = read_token_files(spark, str(tmp_path / "files")).orderBy("start").collect()
