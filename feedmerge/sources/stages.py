@@ -53,7 +53,7 @@ class StageStore:
         attempt = uuid.uuid4().hex
         folder = f"{self.root}/{name}/attempt={attempt}"
         try:
-            with small_splits(df.sparkSession):
+            with small_splits(df.sparkSession, shuffles=True):
                 df.write.mode("errorifexists").partitionBy(*partition_by).parquet(folder)
         except Exception:
             delete_path(self.spark, folder)
