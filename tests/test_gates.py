@@ -1,9 +1,14 @@
 """The gates before a load store every feed row in one place."""
 
-from feedmerge.plans.integrate import FeedInputs
+import pytest
+from pyspark.sql import functions as F
+
+from feedmerge.plans.integrate import FeedInputs, PhaseError
 from feedmerge.plans.loads import guarded_integration
 from feedmerge.sources.stages import StageStore
 from feedmerge.sources.tables import read_feed_files
+from feedmerge.spec import CODE_TABLE_SCHEMA, FEED_FILES_SCHEMA, FIELD_MAP_SCHEMA, MASTER_SCHEMA
+from helpers import feed_rows, ts
 
 
 def test_each_feed_row_is_stored_once(spark, tables, tmp_path):
@@ -13,3 +18,39 @@ def test_each_feed_row_is_stored_once(spark, tables, tmp_path):
     stored = {name: gates.read(name).count() for name in gates.published() if name != "files"}
     assert set(stored) == {"held_back", "quarantined", "loaded"}
     assert sum(stored.values()) == inputs.feed.count()
+
+
+def test_gates_read_the_feed_four_times(spark, tmp_path):
+    # Made-up deliveries: line 2 of f1 came twice and line 3 has no id; f2 was announced with more lines.
+    rows = [("f1", 1, "1"), ("f1", 2, "1"), ("f1", 2, "1"), ("f1", 3, None), ("f2", 1, "2")]
+    feed = feed_rows(spark, [("S1", listing, "BMW", "Km", "10", file, line, 0, 1) for file, line, listing in rows])
+    manifest = spark.createDataFrame(
+        [("f1", "S1", ts(0), ts(0), 3, "json"), ("f2", "S1", ts(0), ts(0), 9, "json")], FEED_FILES_SCHEMA
+    )
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(_):
+        read.add(1)
+        return True
+
+    each_row = F.udf(counted, "boolean").asNondeterministic()  # no join filters rows before it
+    empty = [spark.createDataFrame([], schema) for schema in (CODE_TABLE_SCHEMA, FIELD_MAP_SCHEMA, MASTER_SCHEMA)]
+    with pytest.raises(PhaseError):  # the field map is empty, so the job ends after its gates
+        guarded_integration(spark, FeedInputs(feed.where(each_row("file_name")), *empty), manifest, str(tmp_path))
+    gates = StageStore(spark, f"{tmp_path}/gates")
+    assert [(r.file_name, r.status) for r in gates.read("held_back").collect()] == [("f2", "short")]
+    assert {(r.line_no, r.reason) for r in gates.read("quarantined").collect()} == {(2, "repeated_line"), (3, "missing_id")}
+    assert sorted(r.line_no for r in gates.read("loaded").collect()) == [1, 2]
+    assert read.value <= 4 * len(rows)
+
+
+def test_split_stages_are_complete_together(spark, tmp_path):
+    rows = spark.range(4).withColumn("stage", F.when(F.col("id") > 0, "some").otherwise("one"))
+    store = StageStore(spark, str(tmp_path))
+    stored = store.materialize_split(rows, ["one", "some", "none"])
+    assert [sorted(r.id for r in table.collect()) for table in stored] == [[0], [1, 2, 3], []]
+    again = StageStore(spark, str(tmp_path))
+    assert [table.count() for table in again.materialize_split(rows.limit(0), ["one", "some", "none"])] == [1, 3, 0]
+    assert again.reused == ["one", "some", "none"]
+    nothing = StageStore(spark, str(tmp_path / "nothing")).materialize_split(rows.limit(0), ["one", "some"])
+    assert [(table.count(), table.columns) for table in nothing] == [(0, ["id"])] * 2
