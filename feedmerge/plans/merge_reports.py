Don't shuffle the result of mileage_updates

Symptom: The updates of mileage_updates were shuffled and compared with each other. Their number grows with master rows times mileages of a key: ten times the feed and master rows gave 46 times the updates.
Evidence: On 9.8 million feed rows, all 108,264 updates went through that shuffle and none was a repeat. One can only occur twice if its master row does.
Fix: The placeholder rows of the master are written once and checked for repeated rows. Updates are compared only if there are some.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 959 -> 888 s, shuffle 2.68 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 5836 -> 4558 s, shuffle 19.58 -> 15.02 GB, spill 2.70 -> 0.00 GB, read 4.05 -> 4.05 GB, longest task 46 -> 25 s, peak JVM execution memory of a task 1780 -> 277 MB; with hot keys, at 1 GB of input CPU 893 -> 944 s, shuffle 2.96 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -160,12 +160,12 @@ def mileage_updates(inputs: FeedInputs, spec: FeedSpec = SPEC) -> DataFrame:
         .where(~F.col("new_mileage").eqNullSafe(F.lit(spec.sentinel)))
         .distinct()
     )
-    return (
-        _sentinel_master(inputs, spec)
-        .join(reuse(candidates), keys, "inner")
-        .select("workbook", "sheet_row", "new_mileage")
-        .distinct()
-    )
+    rows = reuse(_sentinel_master(inputs, spec).select("workbook", "sheet_row", *keys))
+    updates = rows.join(reuse(candidates), keys, "inner").select("workbook", "sheet_row", "new_mileage")
+    # Updates grow with master rows times mileages of a key, so they are only compared where a
+    # master row occurs twice. Else no update can.
+    twice = rows.groupBy("workbook", "sheet_row").count().where("count > 1")
+    return updates if twice.isEmpty() else updates.distinct()
 
 
 def merged_master_by_make_city(inputs: FeedInputs, spec: FeedSpec = SPEC) -> DataFrame:

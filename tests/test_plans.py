@@ -2,6 +2,7 @@
 
 from feedmerge.plans.integrate import FeedInputs, conformed_rows, feed_to_listings
 from feedmerge.plans.loads import SLICE_SUPPLIER
+from feedmerge.plans.merge_reports import mileage_updates
 from feedmerge.sources.tables import read_feed
 from pyspark.sql import functions as F
 
@@ -32,6 +33,19 @@ def test_filters_on_conformed_rows_dont_clean_every_feed_row(spark, tables):
     assert "attribute_value" not in plan
 
 
+def test_mileage_updates_are_compared_only_if_a_master_row_occurs_twice(spark, tables):
+    inputs = FeedInputs.from_tables(spark, tables)
+    updates = mileage_updates(inputs)
+    assert "Join" in _plan(updates) and "Aggregate" not in _plan(updates)
+    # Made-up repeats: each master row again, and once more with the keys of its neighbour.
+    moved = inputs.master.withColumn("sheet_row", F.col("sheet_row") + 1)
+    repeated = inputs.master.unionByName(inputs.master).unionByName(moved)
+    found = mileage_updates(FeedInputs(inputs.feed, inputs.codes, inputs.field_map, repeated)).collect()
+    expected = {tuple(r) for r in updates.collect()}
+    expected |= {(workbook, row + 1, mileage) for workbook, row, mileage in expected}
+    assert expected and sorted(map(tuple, found), key=repr) == sorted(expected, key=repr)
+
+
 def test_top_lists_limit_each_group_before_the_shuffle(spark, tables):
     from feedmerge.plans import listing_analytics as L
 
